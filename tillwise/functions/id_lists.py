@@ -2,6 +2,8 @@
 
 The digits of each comma-separated item make its id, so ' 7' and '#7' both mean 7. An item has no
 id if it holds a dot, holds no digit or is too large for a bigint. Lists may have any length.
+
+No function here takes a lambda, since one would cost the stage its generated code.
 """
 
 from __future__ import annotations
@@ -9,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ColumnOrName
-from tillwise.functions.parsing import is_blank, parse_integer
+from tillwise.functions.columns import ColumnOrName, as_column
+from tillwise.functions.parsing import is_blank
 
 SEPARATOR = ","
 
-# What is stripped from one item, and from a whole list, before ids are read.
-ITEM_NOISE = "[^0-9.]+"
-_LIST_NOISE = "[^0-9.,]+"
+# Nearly all lists are just short numbers with commas between them, and need no cleaning.
+_TIDY_LIST = r"\A[0-9]{1,18}(?:, ?[0-9]{1,18})*+\z"
+_NOISE = "[^0-9.,]+"
 _ITEM_OF_DIGITS = "(?<![^,])[0-9]+(?![^,])"
 
 
@@ -26,28 +28,36 @@ def list_items(text: ColumnOrName) -> Column:
 
 
 def list_item(text: ColumnOrName, slot: Column | int) -> Column:
-    """The raw item in a slot, counted from 1; '' past the end of the list."""
-    return F.split_part(text, F.lit(SEPARATOR), F.lit(slot))
+    """The raw item in a slot, counted from 1; '' past the end of the list.
 
+    This equals `split_part`, which is slower because it compiles a pattern for every row.
+    """
+    return F.when(F.isnotnull(text), F.coalesce(F.get(list_items(text), slot - 1), F.lit("")))
 
-def item_id(item: ColumnOrName) -> Column:
-    """The id of one raw item, or null."""
-    return parse_integer(F.regexp_replace(item, ITEM_NOISE, ""))
+
+def join_ids(ids: ColumnOrName, separator: str = SEPARATOR) -> Column:
+    """An array of ids as list text, skipping nulls."""
+    return F.concat_ws(separator, as_column(ids).cast("array<string>"))
+
+
+def _tidied(text: ColumnOrName) -> Column:
+    """The list with nothing in it but its ids; '' if it has none."""
+    text = as_column(text)
+    items = F.regexp_extract_all(F.regexp_replace(text, _NOISE, ""), F.lit(_ITEM_OF_DIGITS), 0)
+    cleaned = join_ids(items.try_cast("array<bigint>"))
+    return F.when(is_blank(text), "").when(text.rlike(_TIDY_LIST), text).otherwise(cleaned)
 
 
 def id_list(text: ColumnOrName) -> Column:
     """The ids of a list in order, repeats kept. The array is never null and holds no null."""
-    items = F.regexp_extract_all(F.regexp_replace(text, _LIST_NOISE, ""), F.lit(_ITEM_OF_DIGITS), 0)
-    ids = F.array_compact(items.try_cast("array<bigint>"))
-    # Most lists are blank, and the test spares them both regular expressions.
-    return F.when(~is_blank(text), ids).otherwise(F.array())
+    return F.array_remove(list_items(_tidied(text)), "").cast("array<bigint>")
 
 
 def has_id(text: ColumnOrName) -> Column:
     """Whether a list holds at least one id; never null."""
-    return F.size(id_list(text)) > 0
+    return _tidied(text) != ""
 
 
-def join_ids(ids: ColumnOrName, separator: str = SEPARATOR) -> Column:
-    """An array of ids as list text."""
-    return F.concat_ws(separator, ids)
+def item_id(item: ColumnOrName) -> Column:
+    """The id of one raw item, or null."""
+    return F.nullif(_tidied(item), F.lit("")).try_cast("bigint")

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
-# Below this size a number of thousandths is exact as a double.
-_EXACT_RATIO_LIMIT = 9e12
-
 
 def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Integer division, truncated toward zero."""
@@ -21,18 +18,17 @@ def wide_sum(value: ColumnOrName) -> Column:
     return F.sum(as_column(value).cast("decimal(22,2)"))
 
 
-def rounded_ratio(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """`amount / divisor` as a double, rounded to 2 decimals with halves away from zero.
+def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """`amount / count` as a double, rounded to 2 decimals with halves away from zero.
 
-    Both inputs are integers or decimals. Rounding a floating-point quotient would turn 11.7 / 20
-    into 0.58, so the quotient is cut to whole thousandths first, which cannot cross a half.
-    The result is null if the divisor is 0.
+    The amount has at most 2 decimals, and the count is an integer; if it is 0, the result is null.
+    Rounding a floating-point quotient would turn 11.7 / 20 into 0.58, so this counts whole halves
+    of a hundredth. Only an amount too large for that takes the far slower decimal division.
     """
-    amount = as_column(amount)
-    estimate = F.try_divide(amount.cast("double"), divisor)
-    thousandths = whole_quotient(amount * 1000, divisor)
-    exact = F.round(thousandths, -1) / 1000.0
-    return F.when(F.abs(estimate) < _EXACT_RATIO_LIMIT, exact).otherwise(F.round(estimate, 2))
+    amount, count = as_column(amount), F.nullifzero(as_column(count))
+    halves = whole_quotient(F.try_multiply(amount, F.lit(200)).try_cast("bigint"), count)
+    hundredths = halves - whole_quotient(halves, F.lit(2))
+    return F.coalesce(hundredths / 100.0, F.round(amount / count, 2).cast("double"))
 
 
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:

@@ -27,7 +27,8 @@ _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 
 def _cast_exact_form(text: ColumnOrName, form: str, data_type: str) -> Column:
-    return F.regexp_substr(text, F.lit(rf"\A{form}\z")).try_cast(data_type)
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -57,8 +58,11 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 def parse_km(text: ColumnOrName) -> Column:
     """A distance such as '5.5km' or '7 KM' as decimal(12,2). '3,5 km' is unreadable."""
-    number = F.trim(F.regexp_replace(text, DISTANCE_UNITS, ""))
-    return _cast_exact_form(number, _DECIMAL, "decimal(12,2)")
+    # One match finds the number in the usual case, where any unit follows it.
+    leading = F.regexp_substr(text, F.lit(rf"\A{_DECIMAL}(?=[a-zA-Z ]*+\z)"))
+    stripped = F.trim(F.regexp_replace(text, DISTANCE_UNITS, ""))
+    anywhere = F.regexp_substr(stripped, F.lit(rf"\A{_DECIMAL}\z"))
+    return F.coalesce(leading, anywhere).try_cast("decimal(12,2)")
 
 
 def parse_minutes(text: ColumnOrName) -> Column:

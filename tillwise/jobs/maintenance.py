@@ -16,6 +16,7 @@ from tillwise.functions.parsing import (
     parse_minutes,
     parse_timestamp,
 )
+from tillwise.operators.evaluation import spread_if_small
 from tillwise.plans.delivery.runners import is_valid_rating
 from tillwise.plans.delivery.tickets import CHANGE_SLOTS, with_change_slots
 from tillwise.plans.restaurant.membership import enrolment_spans
@@ -89,6 +90,6 @@ def update_and_retype_slots(
 ) -> DataFrame:
     """Store the lines with a column per list slot, then clean those and make them integers."""
     table = Dataset.for_output(spark, output_dir).table(LINE_SLOTS)
-    table.replace(with_change_slots(read_table(spark, data_dir, LINES)))
+    table.replace(with_change_slots(spread_if_small(read_table(spark, data_dir, LINES))))
     table.update({name: item_id(name) for name in CHANGE_SLOTS})
     return table.retype(dict.fromkeys(CHANGE_SLOTS, "bigint"))

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import clamp
 from tillwise.models.linear import LinearModel, indicators
-from tillwise.operators.joins import without_nulls
-from tillwise.plans.delivery.runs import delivered_runs
 from tillwise.sources.stored_table import StoredTable
 
 FEATURES = {
@@ -30,14 +28,8 @@ MAX_RESIDUAL = 0.7
 LOG_MINUTES_RANGE = (0.0, 20.0)
 
 
-def measured_trips(runs: DataFrame) -> DataFrame:
-    """The runs that the model can score: those with a real pickup time and a positive distance."""
-    trips = without_nulls(delivered_runs(runs), "pickup_at").where(F.col("km") > 0)
-    return trips.select("order_id", "runner_id", "pickup_at", "km", "minutes")
-
-
 def fit(trips: DataFrame) -> LinearModel:
-    """Learn from those of the `measured_trips` that took a positive time."""
+    """Learn from those of the `runs.measured_trips` that took a positive time."""
     timed = trips.where(F.col("minutes") > 0).withColumn("label", F.log("minutes"))
     model = LinearModel.fit(LinearRegression(solver="normal", regParam=1e-4), timed, FEATURES)
     residual = clamp(F.col("label") - F.col("score"), -MAX_RESIDUAL, MAX_RESIDUAL)

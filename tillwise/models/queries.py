@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import date_literal, day_of
 from tillwise.models import cancellation, demand, duration, ratings, recommendations, segments
+from tillwise.plans.delivery.runs import measured_trips
 from tillwise.scratch import materialize
 from tillwise.sources.dataset import Dataset, read_table, read_tables
 from tillwise.sources.schemas import LINES, MENU, RATINGS, RUNS, SALES
@@ -62,7 +63,7 @@ def delivery_duration_model(
     cutoff: datetime.date = CUTOFF,
 ) -> DataFrame:
     """Fit and save the model of delivery times; returns the later runs as it scores them."""
-    trips = materialize(duration.measured_trips(read_table(spark, data_dir, RUNS)), "trips")
+    trips = materialize(measured_trips(read_table(spark, data_dir, RUNS)), "trips")
     past, later = _split(trips, "pickup_at", cutoff)
     table = Dataset.for_output(spark, output_dir).table(DURATION_MODEL)
     duration.fit(past).save(table)

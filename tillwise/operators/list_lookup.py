@@ -18,37 +18,40 @@ INLINE_CHARACTERS = 1_000_000
 
 
 def lookup_lists(rows: DataFrame, catalogue: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
-    """For each array of ids in `lists`, add an array of (id, name) under the given column name.
+    """For each array of ids in `lists`, add the array of their names under the given column name.
 
     `catalogue` has two columns, a unique id and its name. Order and repeats are kept, and ids
-    that the catalogue lacks are skipped. A small catalogue needs no shuffle. A larger one is
-    joined to the distinct lists, and those are joined back.
+    without a name are skipped. A small catalogue needs no shuffle. A larger one is joined to the
+    distinct lists, and those are joined back.
     """
-    entries = without_nulls(catalogue.toDF("id", "name"), "id")
+    entries = without_nulls(catalogue.toDF("id", "name"), "id", "name")
     by_id = _constant_map(entries)
+    rows = rows.withColumns(dict(lists))
     if by_id is not None:
-        return rows.withColumns(
-            {
-                name: F.array_compact(F.transform(ids, lambda each: F.try_element_at(by_id, each)))
-                for name, ids in lists.items()
-            }
-        )
-    for name, ids in lists.items():
-        rows = _join_entries(rows.withColumn("_ids", ids), entries, name).drop("_ids")
+        return rows.withColumns({column: _map_ids(column, by_id) for column in lists})
+    for column in lists:
+        rows = _join_ids(rows, column, entries)
     return rows
 
 
 def _constant_map(entries: DataFrame) -> Column | None:
-    setting = entries.sparkSession.conf.get(INLINE_ENTRIES_SETTING, str(DEFAULT_INLINE_ENTRIES))
-    head = entries.take(int(setting) + 1)
-    if len(head) > int(setting) or sum(len(row.name or "") for row in head) > INLINE_CHARACTERS:
+    limit = int(entries.sparkSession.conf.get(INLINE_ENTRIES_SETTING, str(DEFAULT_INLINE_ENTRIES)))
+    head = dict(entries.take(limit + 1))
+    if len(head) > limit or sum(map(len, head.values())) > INLINE_CHARACTERS:
         return None
-    constants = array_literal([row.asDict() for row in head], "struct<id:bigint,name:string>")
-    return F.map_from_arrays(constants["id"], constants)
+    ids, names = array_literal(list(head), "bigint"), array_literal(list(head.values()), "string")
+    return F.map_from_arrays(ids, names)
 
 
-def _join_entries(rows: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-    slots = rows.select("_ids").distinct().select("_ids", F.posexplode("_ids").alias("slot", "id"))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", F.struct("id", "name").alias("entry"))))
-    found = lookup(slots, entries, "id").groupBy("_ids").agg(in_order["entry"].alias(name))
-    return lookup(rows, found, "_ids", "left").withColumn(name, F.coalesce(name, F.array()))
+def _map_ids(column: str, by_id: Column) -> Column:
+    names = F.array_compact(F.transform(column, lambda each: F.try_element_at(by_id, each)))
+    # Lambdas are interpreted, and most lists are empty.
+    return F.when(F.size(column) > 0, names).otherwise(F.array())
+
+
+def _join_ids(rows: DataFrame, column: str, entries: DataFrame) -> DataFrame:
+    slots = rows.select(column).distinct().select(column, F.posexplode(column).alias("slot", "id"))
+    names = F.sort_array(F.collect_list(F.struct("slot", "name")))["name"]
+    found = lookup(slots, entries, "id").groupBy(column).agg(names.alias("_names"))
+    named = lookup(rows, found, column, "left")
+    return named.withColumn(column, F.coalesce("_names", F.array())).drop("_names")

@@ -9,18 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import array_literal
 from tillwise.operators.joins import lookup
+from tillwise.operators.skew import route_by_load, shuffle_partitions
 from tillwise.scratch import checkpoint
 
-# A task is overloaded if it would get more rows than this setting, and more than
-# OVERLOAD_FACTOR times its fair share.
-HOT_TASK_ROWS_SETTING = "spark.tillwise.hotTaskRows"
-DEFAULT_HOT_TASK_ROWS = 50_000
-OVERLOAD_FACTOR = 2
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def number_all_rows(
     rows: DataFrame, order: Sequence[Column], name: str, max_slices: int | None = None
@@ -31,7 +22,7 @@ def number_all_rows(
     it. The slices are checkpointed, since their bounds could differ in a second evaluation.
     The result keeps them: its partitions, taken in turn, hold the rows in order.
     """
-    slices = min(_shuffle_partitions(rows), max_slices or float("inf"))
+    slices = min(shuffle_partitions(rows), max_slices or float("inf"))
     # The partition of origin parts equal rows, and a retried task assigns the same one again.
     ordered = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -50,45 +41,29 @@ def number_all_rows(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's place in `order` within its group, from 1; null is a key like any other.
 
-    One pass over the keys counts the rows that each task of a window would get. Tasks with a
-    fair load run that window. The groups of overloaded tasks are sorted across the cluster.
+    Ordinary groups go through a window. Hot ones are sorted across the cluster, and each row
+    counts from the place where its group starts. See `route_by_load` for `sized_by`.
     """
-    task = F.pmod(F.hash(*keys), F.lit(_shuffle_partitions(rows)))
-    overloaded = _overloaded_tasks(rows, task)
-    if not overloaded:
-        return _number_by_window(rows, keys, order, name)
-    hot = task.isin(overloaded)
-    return _number_by_window(rows.where(~hot), keys, order, name).unionByName(
-        _number_by_ranges(rows.where(hot), keys, order, name)
-    )
-
 
-def _overloaded_tasks(rows: DataFrame, task: Column) -> list[int]:
-    loads = dict(rows.groupBy(task).count().collect())
-    fair_share = sum(loads.values()) / _shuffle_partitions(rows)
-    floor = int(rows.sparkSession.conf.get(HOT_TASK_ROWS_SETTING, str(DEFAULT_HOT_TASK_ROWS)))
-    limit = max(floor, OVERLOAD_FACTOR * fair_share)
-    return [index for index, load in loads.items() if load > limit]
+    def by_window(groups: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return groups.withColumn(name, number.cast("bigint"))
 
+    def by_ranges(groups: DataFrame) -> DataFrame:
+        placed = number_all_rows(groups, [*map(F.asc, keys), *order], "_place")
+        starts = placed.groupBy(*keys).agg(F.min("_place").alias("_start"))
+        return (
+            lookup(placed, starts, keys, match_nulls=True)
+            .withColumn(name, F.col("_place") - F.col("_start") + 1)
+            .drop("_place", "_start")
+        )
 
-def _number_by_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, number.cast("bigint"))
-
-
-def _number_by_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    placed = number_all_rows(rows, [*map(F.asc, keys), *order], "_place")
-    starts = placed.groupBy(*keys).agg(F.min("_place").alias("_start"))
-    return (
-        lookup(placed, starts, keys, match_nulls=True)
-        .withColumn(name, F.col("_place") - F.col("_start") + 1)
-        .drop("_place", "_start")
-    )
+    return route_by_load(rows, keys, by_window, by_ranges, sized_by)

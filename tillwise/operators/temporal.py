@@ -6,16 +6,18 @@ every right row of it. Here the work grows with the sum of the two sides, not th
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillwise.functions.times import day_of
 from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.skew import route_by_load
 
 
 class Side(Enum):
@@ -36,34 +38,61 @@ class Side(Enum):
         return Side.BEFORE if self.looks_back else Side.AFTER
 
 
-def _add_known(one: Column, other: Column) -> Column:
-    return F.coalesce(one + other, one, other)
+@dataclass(frozen=True)
+class Running(ABC):
+    """A value drawn from one column of the events on one side of a moment; null without any."""
 
+    column: str
+    side: Side
 
-# For each kind of running aggregate: how to take it over rows, and how to merge two results.
-_AGGREGATES = {"sum": (F.sum, _add_known), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    @abstractmethod
+    def at_moment(self) -> Column:
+        """The aggregate of events that happen at the same time."""
 
+    @abstractmethod
+    def along(self, moments: str) -> Column:
+        """The window function over moments that are sorted from the farthest to the nearest."""
 
-@dataclass(frozen=True)
-class Running:
-    """The 'sum', 'min' or 'max' of a column over one side of a moment; null if that is empty."""
+    @abstractmethod
+    def of_day(self, moments: str, time: str) -> Column:
+        """The aggregate of a day's moments, as seen from another day."""
 
-    kind: str
-    column: str
-    side: Side
+    @abstractmethod
+    def merge(self, nearer: Column, farther: Column) -> Column:
+        """The value over two adjoining stretches of time."""
+
+
+class Total(Running):
+    """The sum of the column."""
 
-    def aggregate(self, column: str) -> Column:
-        return _AGGREGATES[self.kind][0](column)
+    def at_moment(self) -> Column:
+        return F.sum(self.column)
 
-    def merge(self, one: Column, other: Column) -> Column:
-        return _AGGREGATES[self.kind][1](one, other)
+    def along(self, moments: str) -> Column:
+        return F.sum(moments)
 
+    def of_day(self, moments: str, time: str) -> Column:
+        return F.sum(moments)
 
-def _frame(keys: Sequence[str], time: str, side: Side) -> Window:
-    # A frame that only grows is evaluated in linear time, so looking ahead sorts backwards.
-    order = F.asc(time) if side.looks_back else F.desc(time)
-    last = -1 if side is side.strict else Window.currentRow
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+    def merge(self, nearer: Column, farther: Column) -> Column:
+        return F.coalesce(nearer + farther, nearer, farther)
+
+
+class Nearest(Running):
+    """The column's non-null value that is nearest in time; of several, the lowest."""
+
+    def at_moment(self) -> Column:
+        return F.min(self.column)
+
+    def along(self, moments: str) -> Column:
+        return F.last(moments, ignorenulls=True)
+
+    def of_day(self, moments: str, time: str) -> Column:
+        nearest_by = F.max_by if self.side.looks_back else F.min_by
+        return nearest_by(moments, F.when(F.isnotnull(moments), F.col(time)))
+
+    def merge(self, nearer: Column, farther: Column) -> Column:
+        return F.coalesce(nearer, farther)
 
 
 def running_aggregates(
@@ -71,51 +100,59 @@ def running_aggregates(
     keys: Sequence[str],
     time: str,
     measures: Mapping[str, Running],
-    totals: Sequence[str] = (),
+    tallies: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and moment of `events`, with each measure as seen from that moment.
 
-    The columns in `totals` are summed over the moment alone. Null keys and times are left out.
+    The columns in `tallies` are summed over the moment alone. Null keys and times are left out.
 
-    Events are first reduced to moments, so a key has at most one row per date. If `time` is a
-    timestamp, each day is scanned apart and then merged with the totals of the other days, so a
-    hot key is spread over as many tasks as it has days.
+    Events are first reduced to moments. If `time` is a date, that leaves even a hot key no more
+    rows than the calendar has days. With timestamps, each day of a hot key is scanned by a task
+    of its own and then merged with a summary of the other days.
     """
-    at_once = [each.aggregate(each.column).alias(name) for name, each in measures.items()]
-    moments = (
-        without_nulls(events, *keys, time)
-        .groupBy(*keys, time)
-        .agg(*at_once, *(F.sum(name).alias(name) for name in totals))
+
+    def moments(rows: DataFrame) -> DataFrame:
+        values = [each.at_moment().alias(name) for name, each in measures.items()]
+        return rows.groupBy(*keys, time).agg(*values, *(F.sum(n).alias(n) for n in tallies))
+
+    timed = without_nulls(events, *keys, time)
+    if isinstance(events.schema[time].dataType, DateType):
+        return _scan(moments(timed), keys, time, measures)
+    return route_by_load(
+        timed,
+        keys,
+        usual=lambda rows: _scan(moments(rows.repartition(*keys)), keys, time, measures),
+        hot=lambda rows: _scan_by_day(moments(rows), keys, time, measures),
     )
-    if isinstance(moments.schema[time].dataType, DateType):
-        return _scan(moments, keys, time, measures)
-    return _scan_by_day(moments.withColumn("_day", day_of(time)), keys, time, measures).drop("_day")
 
 
 def _scan(
     moments: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Running]
 ) -> DataFrame:
+    def frame(side: Side) -> WindowSpec:
+        # A frame that only grows is evaluated in linear time, so looking ahead sorts backwards.
+        order = F.asc(time) if side.looks_back else F.desc(time)
+        last = -1 if side is side.strict else Window.currentRow
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+
     return moments.withColumns(
-        {
-            name: each.aggregate(name).over(_frame(keys, time, each.side))
-            for name, each in measures.items()
-        }
+        {name: each.along(name).over(frame(each.side)) for name, each in measures.items()}
     )
 
 
 def _scan_by_day(
     moments: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Running]
 ) -> DataFrame:
-    day_keys = [*keys, "_day"]
-    day_totals, other_days, merged = [], {}, {}
+    dated, day_keys = moments.withColumn("_day", day_of(time)), [*keys, "_day"]
+    summaries, other_days, merged = [], {}, {}
     for name, each in measures.items():
         other = f"_other_{name}"
-        day_totals.append(each.aggregate(name).alias(other))
-        other_days[other] = Running(each.kind, other, each.side.strict)
+        summaries.append(each.of_day(name, time).alias(other))
+        other_days[other] = replace(each, side=each.side.strict)
         merged[name] = each.merge(F.col(name), F.col(other))
-    days = _scan(moments.groupBy(*day_keys).agg(*day_totals), keys, "_day", other_days)
-    same_day = _scan(moments, day_keys, time, measures)
-    return same_day.join(days, day_keys).withColumns(merged).drop(*other_days)
+    days = _scan(dated.groupBy(*day_keys).agg(*summaries), keys, "_day", other_days)
+    same_day = _scan(dated, day_keys, time, measures)
+    return same_day.join(days, day_keys).withColumns(merged).drop("_day", *other_days)
 
 
 def inequality_join(
@@ -126,17 +163,18 @@ def inequality_join(
     right_time: str,
     measures: Mapping[str, Running],
 ) -> DataFrame:
-    """Add to every left row aggregates over the earlier, or later, right rows of its key.
+    """Add to every left row measures of the earlier, or later, right rows of its key.
 
     The two time columns have the same type. A null key or time matches nothing.
     """
     measured = dict.fromkeys([*keys, *(each.column for each in measures.values())])
     events = stack(
         right.select(*measured, F.col(right_time).alias("_time")),
-        left.select(*keys, F.col(left_time).alias("_time")),
+        left.select(*keys, F.col(left_time).alias("_time"), F.lit(1).alias("_asked")),
     )
-    seen = running_aggregates(events, keys, "_time", measures)
-    return lookup(left, seen.withColumnRenamed("_time", left_time), [*keys, left_time], "left")
+    timeline = running_aggregates(events, keys, "_time", measures, tallies=["_asked"])
+    seen = without_nulls(timeline, "_asked").select(*keys, F.col("_time").alias(left_time), *measures)
+    return lookup(left, seen, [*keys, left_time], "left")
 
 
 def asof_join(
@@ -153,8 +191,8 @@ def asof_join(
     All right rows at the nearest time are kept. To get one, reduce `right` to one row per key
     and time first. The two sides share no column but the keys.
     """
-    nearest = Running("max" if side.looks_back else "min", right_time, side)
-    matched = inequality_join(left, right, keys, left_time, right_time, {right_time: nearest})
+    nearest = {right_time: Nearest(right_time, side)}
+    matched = inequality_join(left, right, keys, left_time, right_time, nearest)
     return lookup(matched, right, [*keys, right_time], how)
 
 

@@ -10,7 +10,7 @@ from tillwise.functions.id_lists import item_id
 from tillwise.functions.times import day_of
 from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.operators.ranking import groupwise_max
-from tillwise.operators.temporal import Running, Side, asof_join, inequality_join, interval_join
+from tillwise.operators.temporal import Side, Total, asof_join, inequality_join, interval_join
 from tillwise.plans.delivery.runs import delivered_runs, order_headers
 from tillwise.plans.delivery.tickets import CHANGE_SLOTS, topping_catalogue, with_change_slots
 from tillwise.plans.quality.missing import HAND_TYPED_COLUMNS
@@ -66,8 +66,8 @@ def sales_around_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each enrolment, the customer's number of sales before that day and from it on."""
     members, sales = read_tables(spark, data_dir, MEMBERS, SALES)
     measures = {
-        "sales_before": Running("sum", "sale", Side.BEFORE),
-        "sales_since": Running("sum", "sale", Side.FROM),
+        "sales_before": Total("sale", Side.BEFORE),
+        "sales_since": Total("sale", Side.FROM),
     }
     sold = sales.withColumn("sale", F.lit(1))
     counted = inequality_join(members, sold, _CUSTOMER, "join_date", "order_date", measures)

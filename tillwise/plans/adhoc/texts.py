@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.id_lists import ITEM_NOISE, id_list, join_ids, list_items
+from tillwise.functions.id_lists import id_list, join_ids, list_items
 from tillwise.functions.parsing import DISTANCE_UNITS, DURATION_UNITS, NULL_TEXT, blank_to_null
 from tillwise.plans.delivery.tickets import CHANGE_SLOTS, with_change_slots
 from tillwise.sources.dataset import read_table
@@ -26,7 +26,7 @@ def stripped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id",
         F.regexp_replace("distance", DISTANCE_UNITS, "").alias("distance_text"),
         F.regexp_replace("duration", DURATION_UNITS, "").alias("duration_digits"),
-        F.regexp_replace("duration", ITEM_NOISE, "").alias("duration_number"),
+        F.regexp_replace("duration", "[^0-9.]", "").alias("duration_number"),
     )
 
 

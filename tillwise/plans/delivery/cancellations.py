@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup, without_nulls
-from tillwise.operators.temporal import Running, Side, inequality_join
+from tillwise.operators.temporal import Nearest, Side, Total, inequality_join
 from tillwise.plans.delivery.runs import run_outcomes
 from tillwise.scratch import materialize
 
@@ -22,29 +22,22 @@ def orders_around_cancellation(lines: DataFrame, runs: DataFrame) -> DataFrame:
     are neither before nor after each other, and among them the lowest id stands for all.
     """
     orders = materialize(_customer_orders(lines, runs), "customer-orders")
-    # The complement reverses the order of ids without overflow, so a maximum picks the lowest.
-    history = orders.select(
-        "customer_id",
-        "order_time",
-        F.struct("order_time", F.bitwise_not("order_id"), "order_id").alias("earlier"),
-        F.struct("order_time", "order_id").alias("later"),
-        F.lit(1).alias("orders"),
-    )
+    history = orders.withColumn("orders", F.lit(1))
     # The history is looked at twice per cancellation: at the order and at the end of the week.
     moments = F.explode(F.array("order_time", F.col("order_time") + F.lit(FOLLOW_UP)))
     looks = orders.where("cancelled").select("*", moments.alias("moment"))
     measures = {
-        "previous": Running("max", "earlier", Side.BEFORE),
-        "next": Running("min", "later", Side.AFTER),
-        "orders_so_far": Running("sum", "orders", Side.UP_TO),
+        "previous": Nearest("order_id", Side.BEFORE),
+        "next": Nearest("order_id", Side.AFTER),
+        "orders_so_far": Total("orders", Side.UP_TO),
     }
     at_order = F.col("moment") == F.col("order_time")
     return (
         inequality_join(looks, history, ["customer_id"], "moment", "order_time", measures)
         .groupBy("customer_id", "order_id", "order_time")
         .agg(
-            F.max(F.when(at_order, F.col("previous.order_id"))).alias("previous_order_id"),
-            F.max(F.when(at_order, F.col("next.order_id"))).alias("next_order_id"),
+            F.max(F.when(at_order, F.col("previous"))).alias("previous_order_id"),
+            F.max(F.when(at_order, F.col("next"))).alias("next_order_id"),
             (F.max("orders_so_far") - F.min("orders_so_far")).alias("orders_within_week"),
         )
     )

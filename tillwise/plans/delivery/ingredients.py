@@ -3,6 +3,9 @@
 A line takes the toppings of all its pizza's recipes plus its extras, repeats included, less every
 copy of a topping that it excludes. Unknown toppings are dropped. A line's toppings are worked out
 inside its own row, so nothing is shuffled at the size of lines times toppings.
+
+Spark interprets lambdas, which makes them many times slower than its other array functions. Each
+one here therefore sits behind a test that most lines fail.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.id_lists import id_list
 from tillwise.functions.times import day_of
-from tillwise.operators.joins import lookup
+from tillwise.operators.evaluation import computed_once
+from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.plans.delivery.recipes import listed_toppings
 from tillwise.plans.delivery.runs import weigh_by_deliveries
@@ -23,72 +27,78 @@ TITLE_SEPARATOR = ": "
 INGREDIENT_SEPARATOR = " , "
 TIMES = "x"
 
+# Toppings named '' are not ingredients, which frees '' to stand for "no name" inside arrays.
+_NAMELESS = ""
+
 
 def recipe_portions(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """One row per pizza and known topping of its recipes, with its name and its `copies`."""
-    counted = (
-        listed_toppings(recipes, "toppings", "pizza_id")
-        .groupBy("pizza_id", "topping_id")
-        .agg(F.count("*").alias("copies"))
-    )
-    return lookup(counted, topping_catalogue(toppings), "topping_id")
+    """One row for each time that a recipe lists a known topping, with the topping's name."""
+    listed = listed_toppings(recipes, "toppings", "pizza_id")
+    return lookup(listed, topping_catalogue(toppings), "topping_id")
 
 
-def _portion(topping_id: Column, name: Column, copies: Column) -> Column:
-    return F.struct(topping_id.alias("id"), name.alias("name"), copies.alias("copies"))
+def _ingredient_name() -> Column:
+    """The name under which a topping counts as an ingredient; null if it does not count."""
+    name = F.col("topping_name")
+    return F.when(name.isNull(), _NAMELESS).when(name != "", name)
 
 
-def _with_recipe(lines: DataFrame, portions: DataFrame) -> DataFrame:
-    """Add `recipe`, an array with at most one portion per known topping; null if it has none."""
-    portion = _portion(F.col("topping_id"), F.col("topping_name"), F.col("copies"))
-    recipes = portions.groupBy("pizza_id").agg(F.collect_list(portion).alias("recipe"))
-    return lookup(lines, recipes, "pizza_id", "left")
+def _alphabetical(name: Column, payload: Column) -> Column:
+    return F.struct(F.lower(name).alias("key"), name.alias("name"), payload.alias("payload"))
 
 
-def with_ingredients(lines: DataFrame, portions: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Add `ingredients`: one (name, copies) per distinct name on the line.
+def _copies(name: Column) -> Column:
+    return F.size("ingredients") - F.size(F.array_remove("ingredients", name))
 
-    Toppings named '' are dropped. If the pizza has no usable recipe, one nameless ingredient
-    stands in for it, so that the line does not vanish from the counts.
-    """
-    listed = lookup_lists(
-        _with_recipe(lines, portions).withColumn("excluded", id_list("exclusions")),
-        topping_catalogue(toppings),
-        {"added": id_list("extras")},
-    )
-    stand_in = F.array(_portion(F.lit(None), F.lit(None), F.lit(1)))
-    added = F.transform("added", lambda entry: _portion(entry["id"], entry["name"], F.lit(1)))
 
-    def is_wanted(portion: Column) -> Column:
-        unwanted = F.array_contains("excluded", portion["id"]) | (portion["name"] == "")
-        return ~unwanted.eqNullSafe(True)
+def _less_excluded(values: str, ids: str) -> Column:
+    """The array `values` without the places at which the array `ids` holds an excluded id."""
 
-    used = F.filter(F.concat(F.coalesce("recipe", stand_in), added), is_wanted)
-    return listed.withColumn("used", used).select(
-        *lines.columns, _merge_by_name(F.col("used")).alias("ingredients")
-    )
+    def is_wanted(_value: Column, index: Column) -> Column:
+        return ~F.array_contains("excluded_ids", F.get(ids, index))
 
+    affected = F.arrays_overlap(ids, "excluded_ids")
+    return F.when(affected, F.filter(values, is_wanted)).otherwise(F.col(values))
 
-def _merge_by_name(portions: Column) -> Column:
-    def merged(name: Column) -> Column:
-        def add(total: Column, portion: Column) -> Column:
-            return total + F.when(portion["name"].eqNullSafe(name), portion["copies"]).otherwise(0)
 
-        return _portion(F.lit(None), name, F.aggregate(portions, F.lit(0).cast("bigint"), add))
+def _with_ingredients(lines: DataFrame, portions: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Add `ingredients`, a name per copy, and `in_order` if they are sorted and without repeats.
 
-    names = F.array_distinct(portions["name"])
-    # On most lines no name repeats, and then there is nothing to add up.
-    return F.when(F.size(names) == F.size(portions), portions).otherwise(F.transform(names, merged))
+    If the pizza has no recipe with a known topping, one nameless ingredient stands in for it, so
+    that the line does not vanish.
+    """
+    name = _ingredient_name()
+    entry = F.when(name.isNotNull(), _alphabetical(name, F.col("topping_id")))
+    recipe = F.sort_array(F.collect_list(entry))
+    recipes = portions.groupBy("pizza_id").agg(
+        recipe["name"].alias("recipe"),
+        recipe["payload"].alias("recipe_ids"),
+        (F.size(F.collect_set(name)) == F.count(name)).alias("in_order"),
+    )
+    changed = lookup(lines, recipes, "pizza_id", "left").withColumns(
+        {"excluded_ids": id_list("exclusions"), "extra_ids": id_list("extras")}
+    )
+    catalogue = topping_catalogue(toppings).select("topping_id", name)
+    named = lookup_lists(changed, catalogue, {"added": _less_excluded("extra_ids", "extra_ids")})
+    standard = F.coalesce(_less_excluded("recipe", "recipe_ids"), F.array(F.lit(_NAMELESS)))
+    in_order = F.col("in_order") & (F.size("added") == 0)
+    return named.withColumns({"ingredients": F.concat(standard, "added"), "in_order": in_order})
 
 
 def line_ingredient_counts(lines: DataFrame, portions: DataFrame, toppings: DataFrame) -> DataFrame:
-    """One row per line and ingredient. `lines` carry `rnum` and `pizza_name`."""
-    line = ["order_id", "customer_id", "rnum", "pizza_name"]
+    """One row per line and ingredient name. `lines` carry `rnum` and `pizza_name`."""
+    name = F.col("name")
     return (
-        with_ingredients(lines, portions, toppings)
-        .select(*line, F.inline_outer("ingredients"))
-        .where(F.isnotnull("copies"))
-        .select(*line, F.col("name").alias("mod_topping"), F.col("copies").alias("quantity"))
+        _with_ingredients(lines, portions, toppings)
+        .withColumn("name", F.explode(F.array_distinct("ingredients")))
+        .select(
+            "order_id",
+            "customer_id",
+            "rnum",
+            "pizza_name",
+            F.nullif(name, F.lit(_NAMELESS)).alias("mod_topping"),
+            _copies(name).cast("bigint").alias("quantity"),
+        )
     )
 
 
@@ -98,20 +108,20 @@ def line_ingredient_lists(lines: DataFrame, portions: DataFrame, toppings: DataF
     `lines` carry `pizza_name`. Names are in alphabetical order, whatever their case.
     """
 
-    def entry(ingredient: Column) -> Column:
-        name, copies = ingredient["name"], ingredient["copies"]
-        label = F.when(copies > 1, F.concat(copies, F.lit(TIMES), name)).otherwise(name)
-        return F.struct(F.lower(name), name, label.alias("label"))
+    def entry(name: Column) -> Column:
+        label = F.when(_copies(name) > 1, F.concat(_copies(name), F.lit(TIMES), name))
+        return _alphabetical(name, label.otherwise(name))
 
-    labels = F.sort_array(F.transform("ingredients", entry))["label"]
+    names = F.array_remove("ingredients", _NAMELESS)
+    reworked = F.sort_array(F.transform(F.array_distinct(names), entry))["payload"]
+    labels = F.when(F.col("in_order"), names).otherwise(reworked)
     text = F.concat_ws(
         "", "pizza_name", F.lit(TITLE_SEPARATOR), F.concat_ws(INGREDIENT_SEPARATOR, labels)
     )
-    # A filter on the array would make Spark build it twice; exploding drops empty lines for free.
-    unless_empty = F.explode(F.when(F.size("ingredients") > 0, F.array(text)))
-    return with_ingredients(lines, portions, toppings).select(
-        "order_id", "customer_id", unless_empty.alias("ingredient_list")
+    lists = _with_ingredients(lines, portions, toppings).select(
+        "order_id", "customer_id", F.when(F.size("ingredients") > 0, text).alias("ingredient_list")
     )
+    return without_nulls(computed_once(lists, "ingredient_list"), "ingredient_list")
 
 
 def ingredient_usage(counts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -130,16 +140,16 @@ def most_used_first(usage: DataFrame) -> DataFrame:
 
 def daily_topping_demand(lines: DataFrame, portions: DataFrame, toppings: DataFrame) -> DataFrame:
     """The copies of each known topping id that each day's lines need. `lines` may be a stream."""
-    added = F.transform(id_list("extras"), lambda each: _portion(each, F.lit(None), F.lit(1)))
+    recipes = portions.groupBy("pizza_id").agg(F.collect_list("topping_id").alias("recipe_ids"))
+    listed = F.concat(F.coalesce("recipe_ids", F.array()), id_list("extras"))
     needed = (
-        _with_recipe(lines, portions)
-        .withColumns({"order_date": day_of("order_time"), "excluded": id_list("exclusions")})
-        .select("order_date", "excluded", F.inline(F.concat(F.coalesce("recipe", F.array()), added)))
-        .where(~F.array_contains("excluded", F.col("id")))
-        .withColumnRenamed("id", "topping_id")
+        lookup(lines, recipes, "pizza_id", "left")
+        .withColumns({"order_date": day_of("order_time"), "excluded_ids": id_list("exclusions")})
+        .select("order_date", "excluded_ids", F.explode(listed).alias("topping_id"))
+        .where(~F.array_contains("excluded_ids", F.col("topping_id")))
     )
     return (
         lookup(needed, toppings.select("topping_id"), "topping_id", "left_semi")
         .groupBy("order_date", "topping_id")
-        .agg(F.sum("copies").alias("quantity"))
+        .agg(F.count("*").alias("quantity"))
     )

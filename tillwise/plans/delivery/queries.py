@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.id_lists import has_id
+from tillwise.operators.evaluation import spread_if_small
 from tillwise.plans.delivery import (
     cancellations,
     estimates,
@@ -259,8 +260,8 @@ def line_ingredient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alphabetical ingredient list of every ordered pizza."""
-    standard, toppings = read_tables(spark, data_dir, RECIPES, TOPPINGS)
-    lines = tickets.with_pizza_name(*read_tables(spark, data_dir, LINES, PIZZA_NAMES))
+    names, standard, toppings = read_tables(spark, data_dir, PIZZA_NAMES, RECIPES, TOPPINGS)
+    lines = tickets.with_pizza_name(spread_if_small(read_table(spark, data_dir, LINES)), names)
     portions = ingredients.recipe_portions(standard, toppings)
     return ingredients.line_ingredient_lists(lines, portions, toppings)
 

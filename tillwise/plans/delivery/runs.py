@@ -12,6 +12,7 @@ from tillwise.functions.parsing import (
     parse_minutes,
     parse_timestamp,
 )
+from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 
 
@@ -36,6 +37,13 @@ def delivered_runs(runs: DataFrame) -> DataFrame:
     return parsed_runs(runs.where(is_delivered()))
 
 
+def measured_trips(runs: DataFrame) -> DataFrame:
+    """The runs with a real pickup time and a positive distance, as ids and parsed values."""
+    parsed = ("pickup_at", "km", "minutes")
+    trips = computed_once(delivered_runs(runs).select("order_id", "runner_id", *parsed), *parsed)
+    return without_nulls(trips, "pickup_at").where(F.col("km") > 0)
+
+
 def deliveries_per_order(runs: DataFrame) -> DataFrame:
     """The number of `deliveries` of each order that has any."""
     delivered = without_nulls(runs, "order_id").where(is_delivered())

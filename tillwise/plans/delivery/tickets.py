@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nulls_last
 from tillwise.functions.id_lists import id_list, item_id, list_item, list_items
 from tillwise.functions.parsing import blank_to_null
+from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.operators.numbering import number_rows
@@ -61,7 +62,7 @@ def named_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     """Add the pizza's name, and the names of its exclusions and extras in list order."""
     lists = {"exclusion_name": id_list("exclusions"), "extras_name": id_list("extras")}
     found = lookup_lists(with_pizza_name(lines, names), topping_catalogue(toppings), lists)
-    return found.withColumns({name: F.concat_ws(NAME_SEPARATOR, f"{name}.name") for name in lists})
+    return found.withColumns({name: F.concat_ws(NAME_SEPARATOR, name) for name in lists})
 
 
 def enriched_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -95,4 +96,4 @@ def line_changes(numbered: DataFrame) -> DataFrame:
         "pizza_id",
         item_id("item").alias("topping_id"),
     )
-    return without_nulls(changes, "topping_id")
+    return without_nulls(computed_once(changes, "topping_id"), "topping_id")

@@ -10,7 +10,7 @@ from tillwise.functions.numbers import rounded_ratio, wide_sum
 from tillwise.functions.times import elapsed_minutes, minute_field
 from tillwise.operators.joins import lookup, merge_summaries, without_nulls
 from tillwise.operators.numbering import number_rows
-from tillwise.plans.delivery.runs import delivered_runs, order_headers
+from tillwise.plans.delivery.runs import delivered_runs, measured_trips, order_headers
 
 # A slope below this size is floating-point noise.
 FLAT_SLOPE = 1e-12
@@ -66,16 +66,12 @@ def delivery_speed(runs: DataFrame) -> DataFrame:
 
 def runner_speed_trend(runs: DataFrame) -> DataFrame:
     """Each runner's mean speed, and its least-squares change from one delivery to the next."""
-    sequence = ["pickup_at", "order_id", "km", "minutes"]
-    measured = (
-        without_nulls(delivered_runs(runs), "runner_id", "pickup_at")
-        .where((F.col("km") > 0) & (F.col("minutes") > 0))
-        .select("runner_id", *sequence)
-    )
+    timed = without_nulls(measured_trips(runs), "runner_id").where(F.col("minutes") > 0)
+    sequence = nulls_last("pickup_at", "order_id", "km", "minutes")
     speed = F.col("km").cast("double") / F.col("minutes")
     slope = F.regr_slope(speed, "delivery_no")
     return (
-        number_rows(measured, ["runner_id"], nulls_last(*sequence), "delivery_no")
+        number_rows(timed, ["runner_id"], sequence, "delivery_no", sized_by=runs)
         .groupBy("runner_id")
         .agg(
             F.count("*").alias("deliveries"),

@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.id_lists import join_ids
+from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.scratch import materialize
 
@@ -26,58 +26,42 @@ def frequent_product_sets(
     min_baskets: int = 2,
     max_size: int = 4,
 ) -> DataFrame:
-    """Sets of products found in enough baskets; a basket is what a customer bought on one day."""
-    sold = without_nulls(sales, *_BASKET, "product_id").select(*_BASKET, "product_id")
-    contents = materialize(sold.distinct(), "basket-contents")
-    total = contents.select(*_BASKET).distinct().count()
-    enough = F.col("baskets") >= max(min_baskets, math.ceil(min_support * total))
-
-    products = contents.groupBy("product_id").agg(F.count("*").alias("baskets")).where(enough)
-    levels = [materialize(products.withColumn("prefix", _no_products()), "frequent-products")]
-    tails = materialize(_frequent_baskets(contents, levels[0]), "baskets")
-    for size in range(2, max_size + 1):
-        tails = _extend(tails)
-        levels.append(materialize(_count_next_products(tails).where(enough), "frequent-sets"))
-        if size == max_size or levels[-1].isEmpty():
-            break
-        tails = _keep_frequent(tails, levels[-1])
-
-    ids = F.array_append("prefix", F.col("product_id"))
-    return stack(*levels).select(
-        join_ids(ids).alias("product_ids"),
-        F.size(ids).alias("set_size"),
-        "baskets",
-        (F.col("baskets") / total).alias("support"),
-    )
+    """Sets of products found in enough baskets; a basket is what a customer bought on one day.
+
+    The search works on rows of a frequent `prefix` and the `tail` of a basket that holds it: those
+    of its products that could still extend the prefix. Such rows are never stored or shuffled for
+    counting; each level streams them from the baskets into a partial aggregate.
+    """
+    sold = without_nulls(sales, *_BASKET, "product_id")
+    total = sold.select(*_BASKET).distinct().count()
+    needed = max(min_baskets, math.ceil(min_support * total))
+    tails = materialize(_baskets(sold, needed), "baskets")
+    levels: list[DataFrame] = []
+    for size in range(1, max_size + 1):
+        if levels:
+            tails = _extend(_keep_frequent(tails, levels[-1]))
+        frequent = _count_next_products(tails).where(F.col("baskets") >= needed)
+        levels.append(materialize(frequent.withColumn("set_size", F.lit(size)), "frequent-sets"))
+    support = (F.col("baskets") / total).alias("support")
+    return stack(*levels).select(_extended().alias("product_ids"), "set_size", "baskets", support)
 
 
-def _no_products():
-    return F.array().cast("array<bigint>")
+def _extended() -> Column:
+    return F.concat_ws(",", "prefix", "product_id")
 
 
-def _frequent_baskets(contents: DataFrame, products: DataFrame) -> DataFrame:
-    """Baskets as an empty `prefix` and a sorted `tail`, with the number of equal `baskets`.
+def _baskets(sold: DataFrame, needed: int) -> DataFrame:
+    """Each distinct basket as a sorted `tail` without a prefix, with the number of such `baskets`.
 
-    Rare products go first, which bounds a tail by the number of frequent ones.
+    Products with too few sales go first, which bounds the size of a basket.
     """
+    popular = sold.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")
     return (
-        lookup(contents, products.select("product_id"), "product_id")
+        lookup(sold, materialize(popular, "popular-products"), "product_id")
         .groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
-        .where(F.size("tail") > 1)
+        .agg(F.sort_array(F.collect_set("product_id")).alias("tail"))
         .groupBy("tail")
-        .agg(F.count("*").alias("baskets"))
-        .withColumn("prefix", _no_products())
-    )
-
-
-def _extend(tails: DataFrame) -> DataFrame:
-    """Move each product but the last from the tail to the prefix, keeping the later ones."""
-    movable = F.slice("tail", 1, F.size("tail") - 1)
-    return tails.select("*", F.posexplode(movable).alias("index", "product_id")).select(
-        F.array_append("prefix", F.col("product_id")).alias("prefix"),
-        F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
-        "baskets",
+        .agg(F.count("*").alias("baskets"), F.lit(None).cast("string").alias("prefix"))
     )
 
 
@@ -91,9 +75,18 @@ def _count_next_products(tails: DataFrame) -> DataFrame:
 
 def _keep_frequent(tails: DataFrame, level: DataFrame) -> DataFrame:
     """Narrow each tail to the products that make a frequent set with its prefix."""
+    can_grow = F.size("tail") > 1
     frequent = level.groupBy("prefix").agg(F.collect_list("product_id").alias("frequent"))
-    return (
-        lookup(tails.where(F.size("tail") > 1), frequent, "prefix")
-        .select("prefix", F.sort_array(F.array_intersect("tail", "frequent")).alias("tail"), "baskets")
-        .where(F.size("tail") > 1)
+    narrowed = lookup(tails.where(can_grow), frequent, "prefix", match_nulls=True).select(
+        "prefix", F.sort_array(F.array_intersect("frequent", "tail")).alias("tail"), "baskets"
+    )
+    return computed_once(narrowed, "tail").where(can_grow)
+
+
+def _extend(tails: DataFrame) -> DataFrame:
+    """Move each product but the last from the tail to the prefix, keeping the later ones."""
+    movable = F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("index", "product_id")
+    later = F.slice("tail", F.col("index") + 2, F.size("tail"))
+    return tails.select("*", movable).select(
+        _extended().alias("prefix"), later.alias("tail"), "baskets"
     )

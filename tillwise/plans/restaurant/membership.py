@@ -13,7 +13,7 @@ from tillwise.functions.columns import or_zero
 from tillwise.functions.times import month_start, months_apart
 from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.operators.ranking import first_per_group, last_per_group
-from tillwise.operators.temporal import Running, Side, running_aggregates
+from tillwise.operators.temporal import Side, Total, running_aggregates
 from tillwise.plans.restaurant.purchases import first_purchase, on_menu
 
 
@@ -81,11 +81,8 @@ def premember_totals(purchases: DataFrame, members: DataFrame) -> DataFrame:
         on_menu(purchases).select("customer_id", F.col("order_date").alias("date"), "items", "spent"),
         members.select("customer_id", F.col("join_date").alias("date"), F.lit(1).alias("joins")),
     )
-    measures = {
-        "items": Running("sum", "items", Side.BEFORE),
-        "spent": Running("sum", "spent", Side.BEFORE),
-    }
-    timeline = running_aggregates(events, ["customer_id"], "date", measures, totals=["joins"])
+    earlier = {name: Total(name, Side.BEFORE) for name in ("items", "spent")}
+    timeline = running_aggregates(events, ["customer_id"], "date", earlier, tallies=["joins"])
     return (
         without_nulls(timeline, "joins", "items")
         .groupBy("customer_id")
