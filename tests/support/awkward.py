@@ -110,7 +110,7 @@ TOPPINGS = [
 class _Dice(random.Random):
     def key(self, count: int):
         """An id below `count`; often 1, which is the hot key, and sometimes null."""
-        return self.choices([1, None, self.randrange(count)], [2, 1, 12])[0]
+        return self.choices([1, None, self.randrange(count)], [4, 1, 12])[0]
 
     def order_id(self):
         return self.choice([-BIGGEST - 1, BIGGEST]) if self.random() < 0.02 else self.key(90)

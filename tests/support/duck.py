@@ -33,13 +33,19 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_matches_sql(
-    result: DataFrame, statement: str, data_dir: str, in_order: bool = False
-) -> None:
-    """Both give the same column names, column types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table, in_order: bool = False) -> None:
+    """Both have the same column names, column types and rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    both = [rows if in_order else sorted(rows, key=_sort_key) for rows in map(tuples, (actual, expected))]
+    both = [tuples(actual), tuples(expected)]
+    if not in_order:
+        both = [sorted(rows, key=_sort_key) for rows in both]
     for got, wanted in zip(*both, strict=True):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
+
+
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, in_order: bool = False
+) -> None:
+    """The result is what the statement gives on the dataset."""
+    assert_same_table(result.toArrow(), run_sql(statement, data_dir), in_order)

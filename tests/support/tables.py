@@ -36,7 +36,10 @@ def write_parquet(path: Path, table: str, rows: Sequence[Sequence]) -> None:
     schema = to_arrow_schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(path)
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:

@@ -31,6 +31,21 @@ def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
     return F.coalesce(hundredths / 100.0, F.round(amount / count, 2).cast("double"))
 
 
+def slope_per_step(value: Column, step: ColumnOrName) -> Column:
+    """An aggregate: the least-squares slope of values whose `step` runs from 1 to their number.
+
+    It is null for a single value. Whole and fractional parts are summed apart, so that, unlike in
+    `regr_slope`, one mistyped huge value does not wipe out the digits of the others.
+    """
+    count, fraction = F.count(value).cast("double"), value % 1
+
+    def moment(part: Column) -> Column:
+        return F.sum(part * as_column(step)) - F.sum(part) * (count + 1) / 2
+
+    spread = count * (count * count - 1) / 12
+    return F.try_divide(moment(value - fraction) + moment(fraction), spread)
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """A non-null value, moved to the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

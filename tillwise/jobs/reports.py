@@ -44,11 +44,15 @@ def loyalty_report(
         "favourite_products": purchases.favourite_products(sales),
         "first_member_purchase": membership.first_member_purchase(visits, members, menu),
         "last_premember_purchases": membership.last_premember_purchases(sales, members, menu),
-        "last_premember_purchase": membership.last_premember_purchase_one(visits, members, menu),
+        "last_premember_purchase_one": membership.last_premember_purchase_one(
+            visits, members, menu
+        ),
         "premember_totals": membership.premember_totals(visits, members),
         "loyalty_points": points.loyalty_points(visits, scheme),
         "member_statement": points.member_statement(visits, members, as_of, scheme),
-        "legacy_points": points.legacy_promo_points(visits, members, excluded_customer, scheme),
+        "legacy_promo_points": points.legacy_promo_points(
+            visits, members, excluded_customer, scheme
+        ),
     }
     return output.publish(answers)["customer_summary"]
 
@@ -65,9 +69,7 @@ def order_metrics_report(
         "runner_deliveries": runners.runner_deliveries(runs),
         "modified_item_counts": orders.modified_item_counts(lines, runs),
         "legacy_modified_item_counts": orders.modified_item_counts(lines, runs, legacy_rule),
-        "items_with_both_changes": orders.items_with_both_changes(
-            lines, runs, items=has_id, legacy_items=legacy_rule
-        ),
+        "both_changes_by_rule": orders.both_changes_by_rule(lines, runs),
         "hourly_volume": orders.hourly_volume(lines),
         "hour_of_day_volume": orders.hour_of_day_volume(lines),
         "weekday_volume": orders.weekday_volume(lines),

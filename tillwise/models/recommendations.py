@@ -8,12 +8,12 @@ No customer is compared with another, and no array is longer than the menu.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
+from tillwise.models.clustering import Clustering
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.scratch import materialize
 
@@ -48,10 +48,10 @@ def _with_taste(histories: DataFrame, groups: int, seed: int) -> DataFrame:
         HashingTF(inputCol="tried", outputCol="dishes", numFeatures=TASTE_DIMENSIONS, binary=True),
         IDF(inputCol="dishes", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, predictionCol="taste", seed=seed, maxIter=15, tol=1e-2),
     ]
-    tasted = Pipeline(stages=stages).fit(histories).transform(histories)
-    return tasted.select(*histories.columns, "taste")
+    points = Pipeline(stages=stages).fit(histories).transform(histories)
+    clusters = Clustering.fit(points, groups, seed=seed, maxIter=15, tol=0.01)
+    return clusters.assign(points, "taste").select(*histories.columns, "taste")
 
 
 def _rankings(customers: DataFrame, products: DataFrame, groups: int) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.models.clustering import Clustering
 from tillwise.operators.joins import without_nulls
 from tillwise.scratch import materialize
 
@@ -35,13 +35,9 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if activity.isEmpty():
         return activity.withColumn("segment", F.lit(0))
     point = _standard_point(activity)
-    points = activity.groupBy(*MEASURES).count().withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-2).fit(points)
-    centres = model.clusterCenters()
-    by_volume = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
-    segment = F.get(F.lit([by_volume.index(each) for each in range(len(centres))]), "prediction")
-    assigned = model.transform(activity.withColumn("features", point))
-    return assigned.select(*activity.columns, segment.alias("segment"))
+    points = materialize(activity.groupBy(*MEASURES).count(), "points").withColumn("features", point)
+    clusters = Clustering.fit(points, segments, weightCol="count", seed=seed, maxIter=100, tol=0.01)
+    return clusters.assign(activity.withColumn("features", point), "segment").drop("features")
 
 
 def _standard_point(activity: DataFrame) -> Column:

@@ -99,6 +99,11 @@ def items_with_both_changes(lines: DataFrame, runs: DataFrame, **rules: ChangeRu
     return weigh_by_deliveries(lines.select("order_id", *flags), runs).agg(*counts)
 
 
+def both_changes_by_rule(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row: that count by the legacy rule as `items`, and by listed ids as `items_asked`."""
+    return items_with_both_changes(lines, runs, items=legacy_change_rule, items_asked=has_id)
+
+
 def _volume(lines: DataFrame, period: Column) -> DataFrame:
     return lines.groupBy(period).agg(F.count("pizza_id").alias("items"))
 

@@ -87,10 +87,7 @@ def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_changes_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered pizzas with both kinds of change, by the old rule and by listed toppings."""
-    lines, runs = read_tables(spark, data_dir, LINES, RUNS)
-    return orders.items_with_both_changes(
-        lines, runs, items=orders.legacy_change_rule, items_asked=has_id
-    )
+    return orders.both_changes_by_rule(*read_tables(spark, data_dir, LINES, RUNS))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nulls_last
-from tillwise.functions.numbers import rounded_ratio, wide_sum
+from tillwise.functions.numbers import rounded_ratio, slope_per_step, wide_sum
 from tillwise.functions.times import elapsed_minutes, minute_field
 from tillwise.operators.joins import lookup, merge_summaries, without_nulls
 from tillwise.operators.numbering import number_rows
@@ -69,7 +69,7 @@ def runner_speed_trend(runs: DataFrame) -> DataFrame:
     timed = without_nulls(measured_trips(runs), "runner_id").where(F.col("minutes") > 0)
     sequence = nulls_last("pickup_at", "order_id", "km", "minutes")
     speed = F.col("km").cast("double") / F.col("minutes")
-    slope = F.regr_slope(speed, "delivery_no")
+    slope = slope_per_step(speed, "delivery_no")
     return (
         number_rows(timed, ["runner_id"], sequence, "delivery_no", sized_by=runs)
         .groupBy("runner_id")
