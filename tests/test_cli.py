@@ -31,6 +31,14 @@ def test_a_job_says_where_its_tables_are(awkward, awkward_dir, output, capsys):
     assert output.read(RATINGS).count() == len(awkward[RATINGS])
 
 
+def test_sql_sees_stored_and_plain_tables(spark, output, capsys):
+    output.table("stored").replace(spark.range(300))
+    spark.range(21).write.parquet(output.plain_path("plain"))
+    statement = "SELECT count(*) FROM (TABLE stored UNION ALL TABLE plain)"
+    cli.main(["sql", statement, "--data", output.folder])
+    assert "321" in capsys.readouterr().out
+
+
 def test_options_take_the_type_of_their_defaults():
     prices = [("prices.extra_fee", "2"), ("prices.pay_per_km", "0.45")]
     assert cli.read_options(reports.revenue_and_profit_report, prices) == {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import date, frame, rows_of, time
 from tillwise.functions import times
 from tillwise.functions.id_lists import has_id, id_list, item_id, list_item
-from tillwise.functions.numbers import rounded_ratio, wide_sum
+from tillwise.functions.numbers import in_hundredths, rounded_mean, rounded_ratio, slope_per_step
 from tillwise.functions.parsing import (
     parse_date,
     parse_integer,
@@ -113,11 +113,21 @@ def test_ratios_round_halves_away_from_zero(spark):
         assert result == math.copysign(hundredths, amount) / 100
 
 
-def test_ratios_survive_zero_and_huge_sums(spark):
+def test_ratios_and_means_survive_zero_and_huge_values(spark):
     table = frame(spark, "minutes bigint", [(BIGGEST,), (BIGGEST,)])
-    total = wide_sum("minutes")
-    means = table.agg(rounded_ratio(total, F.count("*")), rounded_ratio(total, F.lit(0)))
-    assert rows_of(means) == [(float(BIGGEST), None)]
+    total, zero = F.sum(in_hundredths("minutes")), F.lit(0)
+    means = table.agg(rounded_mean(total, F.count("*")), rounded_mean(total, zero))
+    ratios = table.select(rounded_ratio("minutes", F.lit(1)), rounded_ratio("minutes", zero))
+    assert set(rows_of(means)) == set(rows_of(ratios)) == {(float(BIGGEST), None)}
+
+
+@pytest.mark.parametrize(
+    ("values", "slope"),
+    [([1.5], None), ([3.0, 2.5, 2.0], -0.5), ([0.1, 1e12, 0.3], pytest.approx(0.1, rel=1e-12))],
+)
+def test_slope_is_not_blurred_by_a_huge_value(spark, values, slope):
+    table = frame(spark, "step bigint, value double", list(enumerate(values, 1)))
+    assert rows_of(table.agg(slope_per_step(F.col("value"), "step"))) == [(slope,)]
 
 
 def test_calendar_functions_over_several_years(spark):

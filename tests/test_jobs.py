@@ -36,10 +36,6 @@ def files_of(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
-def table_names(dataset):
-    return {path.name for path in Path(dataset.folder).iterdir()}
-
-
 def run_of(order_id, pickup=PICKUP):
     return (order_id, 7, pickup, "10km", "20", None)
 
@@ -182,8 +178,8 @@ def test_menu_items_add_up_in_the_stored_tables(spark, tmp_path, output):
 )
 def test_published_answers_equal_the_single_questions(spark, awkward_dir, output, report, own_tables):
     report(spark, awkward_dir, output.folder)
-    assert own_tables < table_names(output)
-    for name in table_names(output) - own_tables:
+    assert own_tables < set(output.table_names())
+    for name in set(output.table_names()) - own_tables:
         assert_matches_sql(output.read(name), sql_spec(entry_points()[name]), awkward_dir)
 
 

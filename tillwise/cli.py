@@ -1,4 +1,4 @@
-"""The command line: list the questions and jobs, or run one on a dataset."""
+"""The command line: list the questions and jobs, run one on a dataset, or query it in SQL."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tillwise import catalog
 from tillwise.session import build_session
 from tillwise.sources.dataset import Dataset
 
+_CELL_WIDTH = 60
 _READERS = {str: str, int: int, Decimal: Decimal, datetime.date: datetime.date.fromisoformat}
 
 
@@ -21,7 +22,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         print(_listing())
-        return
+    elif arguments.command == "sql":
+        spark = build_session(arguments.master, dict(arguments.conf))
+        Dataset(spark, arguments.data).create_views()
+        spark.sql(arguments.statement).show(arguments.rows, _CELL_WIDTH)
+    else:
+        _run(parser, arguments)
+
+
+def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     entry_point = catalog.entry_points().get(arguments.name)
     if entry_point is None:
         parser.error(f"nothing is named {arguments.name!r}; see 'tillwise list'")
@@ -39,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = entry_point(spark, arguments.data, **options)
         if arguments.output:
             result = Dataset(spark, arguments.output).table(arguments.name).replace(result)
-    result.show(arguments.rows, truncate=60)
+    result.show(arguments.rows, _CELL_WIDTH)
 
 
 def read_options(entry_point: catalog.EntryPoint, pairs: Sequence[tuple[str, str]]) -> dict:
@@ -93,16 +102,20 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="the folder of the dataset to read")
+    common.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+    common.add_argument("--conf", help="a Spark setting", **pairs)
+    common.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
+
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show everything that can be run")
-    run = commands.add_parser("run", help="run one question or job")
+    run = commands.add_parser("run", parents=[common], help="run one question or job")
     run.add_argument("name")
-    run.add_argument("--data", required=True, help="the folder of the dataset to read")
     run.add_argument("--output", help="the folder of the dataset to write to")
-    run.add_argument("--master", help="the Spark master, if spark-submit does not give one")
-    run.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
-    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     run.add_argument("--set", help="an option of the job, such as prices.extra_fee=2", **pairs)
-    run.add_argument("--conf", help="a Spark setting", **pairs)
+    sql = commands.add_parser("sql", parents=[common], help="run Spark SQL on the tables")
+    sql.add_argument("statement")
     return parser

@@ -13,11 +13,6 @@ def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.call_function("div", as_column(dividend), as_column(divisor))
 
 
-def wide_sum(value: ColumnOrName) -> Column:
-    """An exact sum to 2 decimals, with room for mistyped values near the limit of a bigint."""
-    return F.sum(as_column(value).cast("decimal(22,2)"))
-
-
 def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """`amount / count` as a double, rounded to 2 decimals with halves away from zero.
 
@@ -31,6 +26,20 @@ def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
     return F.coalesce(hundredths / 100.0, F.round(amount / count, 2).cast("double"))
 
 
+def in_hundredths(value: ColumnOrName) -> Column:
+    """A value with at most 2 decimals as a whole double, for summing before `rounded_mean`.
+
+    Such sums are exact up to 2^53 and cannot overflow, at a fraction of the cost of wide decimals.
+    """
+    return F.rint(as_column(value).cast("double") * 100)
+
+
+def rounded_mean(hundredths: Column, count: Column) -> Column:
+    """The mean of `count` values from the sum of their `in_hundredths`, as in `rounded_ratio`."""
+    exact = rounded_ratio(hundredths.try_cast("bigint"), count * 100)
+    return F.coalesce(exact, F.round(F.try_divide(hundredths, count * 100), 2))
+
+
 def slope_per_step(value: Column, step: ColumnOrName) -> Column:
     """An aggregate: the least-squares slope of values whose `step` runs from 1 to their number.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.numbering import number_all_rows
+from tillwise.operators.skew import shuffle_partitions
 from tillwise.sources.dataset import Dataset, read_table
 from tillwise.sources.schemas import SALES
 
@@ -29,6 +30,7 @@ def sorted_sales_export(
         F.desc_nulls_first("order_date"),
         F.asc_nulls_last("product_id"),
     ]
-    numbered = number_all_rows(sales, order, "row_no", MAX_SORTED_FILES)
+    files = min(shuffle_partitions(sales), MAX_SORTED_FILES)
+    numbered = number_all_rows(sales, order, "row_no", files)
     table = Dataset.for_output(spark, output_dir).table(SORTED_SALES)
     return table.replace(numbered.select("row_no", *sales.columns))

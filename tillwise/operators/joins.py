@@ -31,6 +31,9 @@ def lookup(
     come straight from a shuffle and nothing downstream depends on the join's partitioning. A
     plain join next to an aggregate on the same key meets neither condition. Joining on a
     computed copy of the key always meets both.
+
+    If `table` is small but made from joins or from large inputs, `materialize` it first. Spark
+    would otherwise learn its size only after it had shuffled the facts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_lookup_{key}" for key in keys}

@@ -10,34 +10,17 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import array_literal
 from tillwise.operators.joins import lookup
 from tillwise.operators.skew import route_by_load, shuffle_partitions
-from tillwise.scratch import checkpoint
+from tillwise.scratch import checkpoint, materialize
 
 
 def number_all_rows(
-    rows: DataFrame, order: Sequence[Column], name: str, max_slices: int | None = None
+    rows: DataFrame, order: Sequence[Column], name: str, slices: int | None = None
 ) -> DataFrame:
     """Add each row's place in `order`, from 1 without gaps, as the bigint column `name`.
 
-    The rows are sorted into range slices and each slice is shifted by the sizes of those before
-    it. The slices are checkpointed, since their bounds could differ in a second evaluation.
-    The result keeps them: its partitions, taken in turn, hold the rows in order.
+    The result has up to `slices` partitions which, taken in turn, hold the rows in order.
     """
-    slices = min(shuffle_partitions(rows), max_slices or float("inf"))
-    # The partition of origin parts equal rows, and a retried task assigns the same one again.
-    ordered = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    extents = ordered.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, next_number = [0] * slices, 1
-    for index, first_serial, size in sorted(extents):
-        shifts[index] = next_number - first_serial
-        next_number += size
-    number = F.col("_serial") + F.get(array_literal(shifts, "bigint"), "_slice")
-    return ordered.withColumn(name, number).drop("_slice", "_serial")
+    return _place_in_slices(rows, order, slices).drop("_slice").withColumnRenamed("_place", name)
 
 
 def number_rows(
@@ -58,12 +41,39 @@ def number_rows(
         return groups.withColumn(name, number.cast("bigint"))
 
     def by_ranges(groups: DataFrame) -> DataFrame:
-        placed = number_all_rows(groups, [*map(F.asc, keys), *order], "_place")
-        starts = placed.groupBy(*keys).agg(F.min("_place").alias("_start"))
-        return (
-            lookup(placed, starts, keys, match_nulls=True)
-            .withColumn(name, F.col("_place") - F.col("_start") + 1)
-            .drop("_place", "_start")
-        )
+        placed = _place_in_slices(groups, [*map(F.asc, keys), *order])
+        # The slice salts the join: a group's start is repeated for every slice that it reaches.
+        salted = [*keys, "_slice"]
+        start = F.min(F.min("_place")).over(Window.partitionBy(*keys))
+        starts = materialize(placed.groupBy(*salted).agg(start.alias("_start")), "group-starts")
+        number = F.col("_place") - F.col("_start") + 1
+        joined = lookup(placed, starts, salted, match_nulls=True)
+        return joined.select(*groups.columns, number.alias(name))
 
     return route_by_load(rows, keys, by_window, by_ranges, sized_by)
+
+
+def _place_in_slices(
+    rows: DataFrame, order: Sequence[Column], slices: int | None = None
+) -> DataFrame:
+    """Sort rows into range slices, and add each row's `_slice` and its overall `_place`.
+
+    Each slice is shifted by the sizes of those before it, so one row per slice is collected.
+    The slices are checkpointed, since their bounds could differ in a second evaluation.
+    """
+    slices = slices or shuffle_partitions(rows)
+    # The partition of origin parts equal rows, and a retried task assigns the same one again.
+    ordered = checkpoint(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(slices, *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    extents = ordered.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, next_place = [0] * slices, 1
+    for index, first_serial, size in sorted(extents):
+        shifts[index] = next_place - first_serial
+        next_place += size
+    place = F.col("_serial") + F.get(array_literal(shifts, "bigint"), "_slice")
+    return ordered.withColumn("_place", place).drop("_serial")

@@ -21,6 +21,7 @@ from tillwise.operators.list_lookup import lookup_lists
 from tillwise.plans.delivery.recipes import listed_toppings
 from tillwise.plans.delivery.runs import weigh_by_deliveries
 from tillwise.plans.delivery.tickets import topping_catalogue
+from tillwise.scratch import materialize
 
 # The wording of an ingredient list.
 TITLE_SEPARATOR = ": "
@@ -75,7 +76,7 @@ def _with_ingredients(lines: DataFrame, portions: DataFrame, toppings: DataFrame
         recipe["payload"].alias("recipe_ids"),
         (F.size(F.collect_set(name)) == F.count(name)).alias("in_order"),
     )
-    changed = lookup(lines, recipes, "pizza_id", "left").withColumns(
+    changed = lookup(lines, materialize(recipes, "recipes"), "pizza_id", "left").withColumns(
         {"excluded_ids": id_list("exclusions"), "extra_ids": id_list("extras")}
     )
     catalogue = topping_catalogue(toppings).select("topping_id", name)
@@ -143,7 +144,7 @@ def daily_topping_demand(lines: DataFrame, portions: DataFrame, toppings: DataFr
     recipes = portions.groupBy("pizza_id").agg(F.collect_list("topping_id").alias("recipe_ids"))
     listed = F.concat(F.coalesce("recipe_ids", F.array()), id_list("extras"))
     needed = (
-        lookup(lines, recipes, "pizza_id", "left")
+        lookup(lines, materialize(recipes, "recipes"), "pizza_id", "left")
         .withColumns({"order_date": day_of("order_time"), "excluded_ids": id_list("exclusions")})
         .select("order_date", "excluded_ids", F.explode(listed).alias("topping_id"))
         .where(~F.array_contains("excluded_ids", F.col("topping_id")))

@@ -15,6 +15,7 @@ from tillwise.plans.delivery import (
     pricing,
     recipes,
     runners,
+    service,
     tickets,
     trips,
     waits,
@@ -193,6 +194,28 @@ def delivery_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("time_btw_order_pickup", F.col("elapsed_min")).drop("elapsed_min")
 
 
+# Service
+
+
+def on_time_rates(
+    spark: SparkSession, data_dir: str, *, promised_minutes: int = service.PROMISED_MINUTES
+) -> DataFrame:
+    """At which hours of the week the promised delivery time is kept, and at which it is not."""
+    return service.on_time_rates(*read_tables(spark, data_dir, LINES, RUNS), promised_minutes)
+
+
+def runner_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries each runner had under way at once, day by day."""
+    return service.runner_peak_load(read_table(spark, data_dir, RUNS))
+
+
+def quick_repeat_orders(
+    spark: SparkSession, data_dir: str, *, within_minutes: int = service.REPEAT_MINUTES
+) -> DataFrame:
+    """Which orders came minutes after one of the same customer and size."""
+    return service.quick_repeat_orders(read_table(spark, data_dir, LINES), within_minutes)
+
+
 # Recipes, tickets and ingredients
 
 

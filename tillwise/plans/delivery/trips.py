@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nulls_last
-from tillwise.functions.numbers import rounded_ratio, slope_per_step, wide_sum
+from tillwise.functions.numbers import in_hundredths, rounded_mean, rounded_ratio, slope_per_step
 from tillwise.functions.times import elapsed_minutes, minute_field
-from tillwise.operators.joins import lookup, merge_summaries, without_nulls
+from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.operators.numbering import number_rows
 from tillwise.plans.delivery.runs import delivered_runs, measured_trips, order_headers
 
@@ -26,23 +26,20 @@ def customer_averages(lines: DataFrame, runs: DataFrame, **measures: str) -> Dat
     A value counts once per order and runner, whatever the number of pizzas or resent runs.
     """
     delivered = delivered_runs(runs)
-    totals = [
-        delivered.select("order_id", "runner_id", measure)
-        .distinct()
-        .groupBy("order_id")
-        .agg(wide_sum(measure).alias(f"{name}_total"), F.count(measure).alias(f"{name}_values"))
-        for name, measure in measures.items()
-    ]
-    means = [
-        rounded_ratio(F.sum(f"{name}_total"), F.sum(f"{name}_values")).alias(name)
-        for name in measures
-    ]
-    orders = lines.select("order_id", "customer_id").distinct()
-    return (
-        lookup(orders, merge_summaries(["order_id"], *totals), "order_id")
-        .groupBy("customer_id")
-        .agg(*means)
+    values = stack(
+        *(
+            delivered.select("order_id", "runner_id", measure).distinct()
+            for measure in measures.values()
+        )
     )
+    sums, means = [], []
+    for name, measure in measures.items():
+        total, count = f"{measure}_total", f"{measure}_count"
+        sums += [F.sum(in_hundredths(measure)).alias(total), F.count(measure).alias(count)]
+        means.append(rounded_mean(F.sum(total), F.sum(count)).alias(name))
+    orders = lines.select("order_id", "customer_id").distinct()
+    measured = lookup(orders, values.groupBy("order_id").agg(*sums), "order_id")
+    return measured.groupBy("customer_id").agg(*means)
 
 
 def duration_range(lines: DataFrame, runs: DataFrame) -> DataFrame:

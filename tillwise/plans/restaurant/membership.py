@@ -6,7 +6,7 @@ A customer may have enrolled more than once, so each function says which enrolme
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
@@ -93,6 +93,18 @@ def premember_totals(purchases: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def member_visit_spend(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """How many members made a first, second, ... visit since joining, and what it brought in."""
+    visit_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return (
+        visits.join(enrolment_spans(members), "customer_id")
+        .where(F.col("order_date") >= F.col("join_date"))
+        .withColumn("visit_no", visit_no)
+        .groupBy("visit_no")
+        .agg(F.count("*").alias("members"), or_zero(F.sum("spent")).alias("total_spent"))
+    )
+
+
 def membership_spend_lift(visits: DataFrame, members: DataFrame, days: int = 28) -> DataFrame:
     """Each member's visits and spend in the `days` before their earliest enrolment and from it."""
     offset = F.datediff("order_date", "join_date")

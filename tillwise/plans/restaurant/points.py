@@ -5,18 +5,19 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import date_literal
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.temporal import covered_days
 from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.plans.restaurant.purchases import on_menu
 
 STATEMENT_DATE = datetime.date(2021, 1, 31)
 EXCLUDED_CUSTOMER = ""
+LAPSE_DAYS = 90
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,33 @@ def member_statement(
     return balances.join(members.select("customer_id").distinct(), "customer_id")
 
 
+def points_after_lapses(
+    visits: DataFrame,
+    as_of: datetime.date = STATEMENT_DATE,
+    lapse_days: int = LAPSE_DAYS,
+    scheme: PointsScheme = DEFAULT_SCHEME,
+) -> DataFrame:
+    """Each known customer's regular points on `as_of`, split into `lapsed` and `balance`.
+
+    This prices an expiry rule: all points are lost after more than `lapse_days` without a visit.
+    """
+    today = date_literal(as_of)
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc("order_date"))
+    absence = F.datediff(F.coalesce(F.lag("order_date").over(latest_first), today), "order_date")
+    lost, earned = F.col("longest_absence_since") > lapse_days, scheme.regular_points()
+    return (
+        without_nulls(visits, "customer_id")
+        .where(F.col("order_date") <= today)
+        .withColumn("absence", absence)
+        .withColumn("longest_absence_since", F.max("absence").over(latest_first))
+        .groupBy("customer_id")
+        .agg(
+            or_zero(F.sum(F.when(lost, earned))).alias("lapsed"),
+            or_zero(F.sum(F.when(~lost, earned))).alias("balance"),
+        )
+    )
+
+
 def legacy_promo_points(
     visits: DataFrame,
     members: DataFrame,

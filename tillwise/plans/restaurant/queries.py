@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.restaurant import baskets, membership, points, purchases
@@ -65,6 +67,12 @@ def premember_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.premember_totals(priced_sales(sales, menu), members)
 
 
+def member_visit_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members come back for an n-th visit, and what they spend on it."""
+    sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
+    return membership.member_visit_spend(to_visits(priced_sales(sales, menu)), members)
+
+
 def membership_spend_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether members came and spent more in their first four weeks than in the four before."""
     sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
@@ -87,10 +95,24 @@ def legacy_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.legacy_promo_points(to_visits(priced_sales(sales, menu)), members)
 
 
-def member_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_statement(
+    spark: SparkSession, data_dir: str, *, as_of: datetime.date = points.STATEMENT_DATE
+) -> DataFrame:
     """How many points each member had on the statement date, first-week promotion included."""
     sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
-    return points.member_statement(priced_sales(sales, menu), members)
+    return points.member_statement(priced_sales(sales, menu), members, as_of)
+
+
+def points_after_lapses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime.date = points.STATEMENT_DATE,
+    lapse_days: int = points.LAPSE_DAYS,
+) -> DataFrame:
+    """How many points each customer would lose if a long absence wiped them out."""
+    visits = to_visits(priced_sales(*read_tables(spark, data_dir, SALES, MENU)))
+    return points.points_after_lapses(visits, as_of, lapse_days)
 
 
 def flag_promo_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:

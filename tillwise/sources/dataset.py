@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.scratch import fresh_folder
+from tillwise.sources import files
 from tillwise.sources.schemas import SCHEMAS, SchemaError, schema_problems
 from tillwise.sources.stored_table import StoredTable
 
@@ -37,6 +38,18 @@ class Dataset:
         """Where the table lies if it is a plain Parquet file or folder."""
         return f"{self.folder}/{name}.parquet"
 
+    def table_names(self) -> list[str]:
+        """The tables that can be read."""
+        entries = files.child_names(self.spark, self.folder)
+        plain = {entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")}
+        stored = {entry for entry in entries if "." not in entry and self.table(entry).exists()}
+        return sorted(plain | stored)
+
+    def create_views(self) -> None:
+        """Let Spark SQL in this session query every table, as it is now, by its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(f"`{name}`")
+
     def read(self, name: str) -> DataFrame:
         """A table, in its declared schema if it has one. A stored table hides a plain one."""
         return self._read(name, SCHEMAS.get(name))

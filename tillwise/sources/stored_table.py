@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tillwise.operators import mutations
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.ranking import last_per_group
+from tillwise.scratch import materialize
 from tillwise.sources import files
 
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
@@ -91,7 +92,7 @@ class StoredTable:
         """
         if self.exists():
             stored = self.read(StructType([rows.schema[batch]])).distinct()
-            rows = lookup(rows, stored, batch, "left_anti")
+            rows = lookup(rows, materialize(stored, "stored-batches"), batch, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
