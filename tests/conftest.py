@@ -10,6 +10,9 @@ from tests.support.tables import write_dataset
 from tillwise.session import build_session
 from tillwise.sources.dataset import Dataset
 
+# Tests run thousands of tiny plans once each, for which the JVM's quick compiler is best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Each example is a Spark job over a whole list of values, so a few examples go a long way.
 settings.register_profile(
     "spark",
@@ -30,8 +33,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny plans once each, for which the quick compiler is best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -36,10 +36,12 @@ DURATIONS = [
     *[None, "", "null", "unknown", "0", "20", "32 mins", "8.5 mins", "1h 05m", "-7", "040", "٣"],
     *["15minutes", "40 MIN", "9" * 25],
 ]
-REASONS = [None, "", "null", " Null ", "  ", "NULL", "Flat tyre", "flat tyre ", "étage? 🛵", "null\n"]
+NO_REASONS = [None, "", "null", " Null ", "  ", "NULL"]
+REASONS = [*NO_REASONS, "Flat tyre", "flat tyre ", "étage? 🛵", "null\n"]
+GOOD_IDS = ["1", " 2 ", "+3", "-04", str(BIGGEST), None]
 RAW_TEXT = {
     "string": [None, "", "null", " x ", "a|b", "<NULL>", "1, 2"],
-    "bigint": [*["1", " 2 ", "+3", "-04", str(BIGGEST), None] * 6, "", "1.5", "12x", "\t1", "9" * 19],
+    "bigint": [*GOOD_IDS * 6, "", "1.5", "12x", "\t1", "9" * 19],
     "int": [*["7", " -8", "2147483647", None] * 3, "2147483648", "null", "1e2"],
     "date": [*["2021-01-05", " 2020-02-29 ", None] * 5, "2021-02-29", "2021-1-5", "", "0000-01-01"],
     "timestamp_ntz": [*["2021-03-14 02:30:00", " 2020-01-01 00:00:00 "] * 20, *ODD_PICKUPS],

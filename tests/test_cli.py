@@ -15,12 +15,14 @@ from tillwise.sources.schemas import RATINGS
 
 def test_every_entry_point_is_listed_once_with_its_purpose(capsys):
     cli.main(["list"])
-    entries = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+    lines = capsys.readouterr().out.splitlines()
+    entries = [line.split(maxsplit=1) for line in lines if line.startswith(" ")]
     assert sorted(name for name, _purpose in entries) == sorted(catalog.entry_points())
 
 
 def test_a_question_is_printed_and_stored(awkward_dir, output, capsys):
-    cli.main(["run", "top_spenders", "--data", awkward_dir, "--output", output.folder, "--set=places=2"])
+    folders = ["--data", awkward_dir, "--output", output.folder]
+    cli.main(["run", "top_spenders", *folders, "--set", "places=2"])
     assert "total_spent" in capsys.readouterr().out
     assert len(rows_of(output.read("top_spenders"))) == 2
 

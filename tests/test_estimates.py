@@ -77,13 +77,16 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     baskets = [dice.sample(range(-2, 12), dice.randint(1, 7)) for _ in range(92)]
     # Baskets this full would have billions of frequent subsets if sizes were not limited.
     baskets += [list(range(32))] * 8
-    sales = [(str(card), date("2021-01-01"), n) for card, basket in enumerate(baskets) for n in basket]
+    day = date("2021-01-01")
+    sales = [(str(card), day, n) for card, basket in enumerate(baskets) for n in basket]
     counts = Counter(
         subset
         for basket in baskets
         for size in range(1, 5)
         for subset in combinations(sorted(basket), size)
     )
-    expected = [(",".join(map(str, ids)), len(ids), n, n / 100) for ids, n in counts.items() if n >= 7]
-    rows = frame(spark, SALES, [*sales, *sales[:50], (None, date("2021-01-01"), 1), ("1", None, 1)])
+    expected = [
+        (",".join(map(str, ids)), len(ids), n, n / 100) for ids, n in counts.items() if n >= 7
+    ]
+    rows = frame(spark, SALES, [*sales, *sales[:50], (None, day, 1), ("1", None, 1)])
     assert bag(frequent_product_sets(rows, min_support=Fraction(7, 100))) == bag(expected)

@@ -135,7 +135,7 @@ def test_calendar_functions_over_several_years(spark):
     fridays = [day - datetime.timedelta(days=(day.weekday() - 4) % 7) for day in days]
     weeks = [f"{(day.timetuple().tm_yday - 1) // 7 + 1:02d}" for day in days]
     assert apply(spark, times.week_from_jan1, days, "date") == weeks
-    assert apply(spark, lambda day: times.week_start(day, date("2021-01-01")), days, "date") == fridays
+    assert apply(spark, lambda day: times.week_start(day, fridays[400]), days, "date") == fridays
     assert apply(spark, times.weekday_name, [days[0], days[5], None], "date") == [
         "friday   ",
         "wednesday",
@@ -153,7 +153,8 @@ def test_wall_clock_times_ignore_the_session_zone(session_with, zone):
     session = session_with({"spark.sql.session.timeZone": zone})
     table = frame(session, "start timestamp_ntz, end timestamp_ntz", spans)
     elapsed = times.elapsed_minutes("start", "end")
-    assert rows_of(table.select(times.hour_start("start"), elapsed, times.minute_field(elapsed))) == [
+    result = table.select(times.hour_start("start"), elapsed, times.minute_field(elapsed))
+    assert rows_of(result) == [
         (time("2021-03-14 02:00"), 75, 15),
         (time("2021-03-14 03:00"), -75, -15),
         (time("1969-12-31 23:00"), 0, 0),

@@ -139,7 +139,10 @@ def test_a_refresh_writes_only_the_days_it_touches(spark, tmp_path, output):
     days = {1: time("2021-01-01"), 2: time("2021-01-02"), 3: None, 4: time("2021-01-01")}
     lines = [(order_id, 5, 1, "", "", moment) for order_id, moment in days.items()]
     tables = {LINES: lines, RUNS: [run_of(order_id) for order_id in days]}
-    batches = [[change(1, 1, "delete", 4)], [change(2, 1, "upsert", 1, "null"), change(3, 1, "delete", 3)]]
+    batches = [
+        [change(1, 1, "delete", 4)],
+        [change(2, 1, "upsert", 1, "null"), change(3, 1, "delete", 3)],
+    ]
     for index, batch in enumerate(batches):
         data = write_dataset(tmp_path / f"in{index}", {**tables, RUN_CHANGES: batch})
         result = corrections.refresh_daily_revenue(spark, data, output.folder)
@@ -171,12 +174,12 @@ def test_menu_items_add_up_in_the_stored_tables(spark, tmp_path, output):
     ("report", "own_tables"),
     [
         (reports.loyalty_report, {"visits", "customer_summary"}),
-        (reports.order_metrics_report, {"order_headlines"}),
+        (reports.order_metrics_report, {"customer_changes", "order_headlines"}),
         (reports.runner_experience_report, {"runner_scorecard"}),
     ],
     ids=["loyalty", "orders", "runners"],
 )
-def test_published_answers_equal_the_single_questions(spark, awkward_dir, output, report, own_tables):
+def test_published_answers_equal_their_sql(spark, awkward_dir, output, report, own_tables):
     report(spark, awkward_dir, output.folder)
     assert own_tables < set(output.table_names())
     for name in set(output.table_names()) - own_tables:

@@ -81,14 +81,16 @@ def test_segments_are_tight_and_settled(spark, sample):
 def test_fewer_points_than_segments(spark):
     day, later = date("2021-01-01"), date("2021-01-04")
     sales = [("a", day, 1), ("A", day, None), ("b", later, 1), ("b", later, 1), ("c", None, 1)]
-    result = segments.customer_segments(frame(spark, SALES, [*sales, (None, date("2022-01-01"), 1)]))
+    sales.append((None, date("2022-01-01"), 1))
+    result = segments.customer_segments(frame(spark, SALES, sales))
     assert bag(result) == bag([("a", 1, 1, 3, 0), ("A", 1, 1, 3, 0), ("b", 2, 1, 0, 1)])
 
 
 def test_durations_beat_the_median_and_come_from_the_saved_model(spark, sample, output):
     result = queries.delivery_duration_model(spark, sample, output.folder)
     trips = measured_trips(read_table(spark, sample, RUNS))
-    (median,) = trips.where(f"pickup_at < '{CUTOFF}' AND minutes > 0").agg(F.median("minutes")).first()
+    past = trips.where(f"pickup_at < '{CUTOFF}' AND minutes > 0")
+    (median,) = past.agg(F.median("minutes")).first()
     timed = result.where("actual_min > 0").toArrow().to_pandas()
     error = (timed.actual_min - timed.predicted_min).abs().mean()
     assert error <= 0.4 * (timed.actual_min - median).abs().mean()
@@ -103,8 +105,8 @@ def test_durations_beat_the_median_and_come_from_the_saved_model(spark, sample,
 def test_risks_rank_cancellations_and_are_calibrated(spark, sample):
     result = queries.cancellation_risk_model(spark, sample).toArrow().to_pandas()
     failed, others = result.cancelled.sum(), (~result.cancelled).sum()
-    area = (result.risk.rank()[result.cancelled].sum() - failed * (failed + 1) / 2) / failed / others
-    assert area >= 0.65
+    rightly_ordered_pairs = result.risk.rank()[result.cancelled].sum() - failed * (failed + 1) / 2
+    assert rightly_ordered_pairs / (failed * others) >= 0.65
     assert abs(result.risk.mean() - result.cancelled.mean()) <= 0.02
 
 
@@ -190,10 +192,16 @@ def test_forecast_learns_a_weekly_rhythm_from_the_past_alone(spark):
         return [(1, 1, pizza, "", "", start + datetime.timedelta(days=day))] * count
 
     rhythm = [random.Random(day).randint(1, 9) for day in range(7)]
-    past = [row for day in range(-140, 0) for n in (1, 3) for row in lines(n, day, n * rhythm[day % 7])]
+    past = [
+        line
+        for day in range(-140, 0)
+        for pizza in (1, 3)
+        for line in lines(pizza, day, pizza * rhythm[day % 7])
+    ]
     odd = [*lines(1, -40_000, 1), *lines(None, -1, 50), (1, 1, 1, "", "", None)]
     future = [*lines(1, 0, 500), *lines(7, 3, 5), *lines(1, 28, 5)]
-    result = sorted(rows_of(demand.demand_forecast(frame(spark, LINES, past + odd + future), CUTOFF)))
+    table = frame(spark, LINES, past + odd + future)
+    result = sorted(rows_of(demand.demand_forecast(table, CUTOFF)))
 
     cells = [(pizza, day) for pizza in (1, 3) for day in range(28)]
     assert [row[:3] for row in result] == [

@@ -121,7 +121,11 @@ def test_inequality_join_equals_comparing_all_pairs(routed, kind, moments):
     asked, events = draw(5, 60, moments), draw(6, 90, moments, [None, 1, 2, 3])
     left = frame(routed, f"key int, asked {kind}", asked)
     right = frame(routed, f"key int, seen {kind}, n int", events)
-    measures = {f"{m.__name__}_{side.name}": m("n", side) for side in Side for m in (Total, Nearest)}
+    measures = {
+        f"{measure.__name__}_{side.name}": measure("n", side)
+        for side in Side
+        for measure in (Total, Nearest)
+    }
     valued = [event for event in events if event[2] is not None]
 
     def measured(key, moment):
@@ -149,19 +153,21 @@ def test_asof_join_keeps_ties_and_unmatched_rows(spark, side):
 
 def test_interval_join_includes_both_ends_and_never_multiplies(spark):
     happened, starts = draw(9, 80, DATES), draw(10, 12, DATES)
-    events, anchors = frame(spark, "key int, day date", happened), frame(spark, "key int, s date", starts)
+    events = frame(spark, "key int, day date", happened)
+    anchors = frame(spark, "key int, start date", starts)
     expected = []
     for key, day in happened:
         offsets = [(day - start).days for _, start in on_side(starts, key, day, Side.UP_TO)]
         if inside := [offset for offset in offsets if offset <= 6]:
             expected.append((key, day, len(inside), min(inside)))
-    assert bag(interval_join(events, anchors, ["key"], "day", "s", days=7)) == bag(expected)
+    assert bag(interval_join(events, anchors, ["key"], "day", "start", days=7)) == bag(expected)
 
 
 @pytest.mark.parametrize(("limit", "joins"), [("100", False), ("1", True)])
 def test_list_lookup_is_the_same_inline_and_joined(session_with, limit, joins):
     session = session_with({INLINE_ENTRIES_SETTING: limit})
-    catalogue = frame(session, "id bigint, name string", [(1, 'a"\\'), (2, ""), (3, None), (None, "x")])
+    entries = [(1, 'a"\\'), (2, ""), (3, None), (None, "x")]
+    catalogue = frame(session, "id bigint, name string", entries)
     table = frame(session, "ids array<bigint>", [([2, 1, 9, 3, 1],), ([],), ([9],), ([9],)])
     named = lookup_lists(table, catalogue, {"names": F.col("ids")})
     assert ("Join" in plan_of(named)) == joins

@@ -82,9 +82,9 @@ def test_only_models_estimates_and_the_csv_load_lack_sql():
 
 
 @pytest.mark.parametrize(
-    "other",
-    [{"n": [1, 2, 2]}, {"n": [1, 2]}, {"n": [1, 1, None]}, {"m": [1, 1, 2]}, {"n": [1.0, 1.0, 2.0]}],
+    ("name", "values"),
+    [("n", [1, 2, 2]), ("n", [1, 2]), ("n", [1, 1, None]), ("m", [1, 1, 2]), ("n", [1, 1, 2.0])],
 )
-def test_comparison_notices_differences(other):
+def test_comparison_notices_differences(name, values):
     with pytest.raises(AssertionError):
-        assert_same_table(pa.table({"n": [1, 1, 2]}), pa.table(other))
+        assert_same_table(pa.table({"n": [1, 1, 2]}), pa.table({name: values}))

@@ -9,7 +9,7 @@ import pytest
 from tests.support.duck import assert_matches_sql
 from tests.support.failures import stop_at_write
 from tests.support.tables import bag, rows_of, time, write_parquet
-from tillwise.sources import schemas
+from tillwise.sources import schemas, stored_table
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import LINES, RUNS, SALES
 from tillwise.sql_specs import sql_spec
@@ -94,7 +94,7 @@ def test_a_running_job_follows_an_order_and_writes_only_what_changed(landing, ou
 
 
 def test_many_batches_are_compacted(landing, output, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER_WRITES", 2)
     for order_id, pickup in [(1, "null"), (1, "noon"), (1, "noon"), (2, None), (3, None)]:
         land(landing, RUNS, [(order_id, 7, pickup, None, None, None)])
     job = jobs.start_runner_success(stream_table(landing, RUNS, files_per_batch=1), output)
@@ -104,5 +104,6 @@ def test_many_batches_are_compacted(landing, output, monkeypatch):
 
 def test_a_stream_without_files_gives_no_rows_and_leaves_the_session_alone(landing, output):
     Path(landing.plain_path(RUNS)).mkdir(parents=True)
-    assert rows_of(catch_up.stream_runner_success(landing.spark, landing.folder, output.folder)) == []
+    result = catch_up.stream_runner_success(landing.spark, landing.folder, output.folder)
+    assert rows_of(result) == []
     assert [landing.spark.conf.get(key, None) for key in sinks.STATE_SETTINGS] == [None, None]

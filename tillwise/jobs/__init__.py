@@ -2,5 +2,6 @@
 
 Each entry point reads the dataset in `data_dir`, writes to the dataset in `output_dir` and returns
 its main result from the stored tables. Without an `output_dir` it writes to a new folder under
-`spark.checkpoint.dir`. Inputs are never changed, and any job may be run again after a stop.
+`spark.checkpoint.dir`. Inputs are never changed. A job may be run again, also after a stop, with
+the same outcome; only the menu changes add their rows each time.
 """

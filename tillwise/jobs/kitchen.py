@@ -34,8 +34,9 @@ def ingredient_usage(
             ENRICHED_LINES: tickets.enriched_lines(lines, names, toppings),
         }
     )
-    counts = output.table(LINE_INGREDIENTS).replace(
-        ingredients.line_ingredient_counts(staged[ENRICHED_LINES], staged[RECIPE_PORTIONS], toppings)
+    per_line = ingredients.line_ingredient_counts(
+        staged[ENRICHED_LINES], staged[RECIPE_PORTIONS], toppings
     )
+    counts = output.table(LINE_INGREDIENTS).replace(per_line)
     usage = output.table(INGREDIENT_USAGE).replace(ingredients.ingredient_usage(counts, runs))
     return ingredients.most_used_first(usage)

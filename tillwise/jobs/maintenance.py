@@ -59,7 +59,7 @@ def keep_first_enrolments(
 def normalise_cancelled_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the text 'null' in the stored runs into real nulls, keeping why the pickup is missing."""
+    """Turn the text 'null' in the stored runs into real nulls; a cancelled run keeps a reason."""
     cleared = {
         name: F.nullif(F.col(name), F.lit(NULL_TEXT))
         for name in ("pickup_time", "distance", "duration")

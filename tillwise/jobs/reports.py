@@ -7,7 +7,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.id_lists import has_id
 from tillwise.operators.joins import merge_summaries
 from tillwise.plans.delivery import orders, pricing, runners, trips, waits
 from tillwise.plans.restaurant import membership, points, purchases
@@ -62,19 +61,20 @@ def order_metrics_report(
 ) -> DataFrame:
     """Publish every answer about order volumes; returns the row of headline counts."""
     lines, runs = Dataset(spark, data_dir).read_checked(LINES, RUNS)
-    legacy_rule = orders.legacy_change_rule
+    output = Dataset.for_output(spark, output_dir)
+    changes = output.table("customer_changes").replace(orders.customer_changes(lines, runs))
     answers = {
         "order_headlines": orders.headline_counts(lines, runs),
         "customer_item_counts": orders.customer_item_counts(lines),
         "runner_deliveries": runners.runner_deliveries(runs),
-        "modified_item_counts": orders.modified_item_counts(lines, runs),
-        "legacy_modified_item_counts": orders.modified_item_counts(lines, runs, legacy_rule),
-        "both_changes_by_rule": orders.both_changes_by_rule(lines, runs),
+        "modified_item_counts": orders.modified_item_counts(changes),
+        "legacy_modified_item_counts": orders.modified_item_counts(changes, legacy=True),
+        "both_changes_by_rule": orders.both_changes_by_rule(changes),
         "hourly_volume": orders.hourly_volume(lines),
         "hour_of_day_volume": orders.hour_of_day_volume(lines),
         "weekday_volume": orders.weekday_volume(lines),
     }
-    return Dataset.for_output(spark, output_dir).publish(answers)["order_headlines"]
+    return output.publish(answers)["order_headlines"]
 
 
 def runner_experience_report(

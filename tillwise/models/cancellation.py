@@ -7,7 +7,7 @@ scales the odds by how their own cancellations compare with the number expected
 from __future__ import annotations
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.models.linear import LinearModel, indicators
@@ -54,7 +54,7 @@ def fit(past: DataFrame) -> LinearModel:
     return model
 
 
-def _chance():
+def _chance() -> Column:
     return 1 / (1 + F.exp(-F.col("score")))
 
 

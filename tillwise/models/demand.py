@@ -64,8 +64,9 @@ def _shares(history: DataFrame) -> DataFrame:
 
 def _forecast_totals(history: DataFrame, days: int) -> list[float]:
     spark = history.sparkSession
-    totals = history.where(F.col("day") >= -HISTORY_DAYS).groupBy("day").agg(F.sum("items").alias("n"))
-    # History opens where the first thousandth of it ends, so a stray early date adds no empty years.
+    recent = history.where(F.col("day") >= -HISTORY_DAYS)
+    totals = recent.groupBy("day").agg(F.sum("items").alias("n"))
+    # History opens where its first thousandth ends, so a stray early date adds no empty years.
     opening, peak = totals.agg(F.floor(F.percentile("day", 0.001, F.col("n"))), F.max("n")).first()
     if opening is None:
         return [0.0] * days

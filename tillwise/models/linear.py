@@ -47,7 +47,7 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, str]) -> LinearModel:
-        """Fit a linear MLlib estimator to the `label` of the rows. Without rows, all scores are 0."""
+        """Fit a linear MLlib estimator to the rows' `label`. Without rows, all scores are 0."""
         if rows.isEmpty():
             return cls(features, dict.fromkeys([INTERCEPT, *features], 0.0))
         values = F.expr(f"array({', '.join(f'double({each})' for each in features.values())})")

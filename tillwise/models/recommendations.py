@@ -32,9 +32,10 @@ def recommend_products(
         .agg(F.collect_set("product_id").alias("tried"))
     )
     customers = _with_taste(materialize(histories, "histories"), taste_groups, seed)
+    rankings = materialize(_rankings(customers, products, taste_groups), "rankings")
     best = F.slice(F.array_except("ranking", "tried"), 1, places)
     return (
-        lookup(customers, materialize(_rankings(customers, products, taste_groups), "ranks"), "taste")
+        lookup(customers, rankings, "taste")
         .select("customer_id", F.posexplode(best).alias("index", "product_id"))
         .select("customer_id", (F.col("index") + 1).alias("place"), "product_id")
     )
@@ -56,10 +57,11 @@ def _with_taste(histories: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _rankings(customers: DataFrame, products: DataFrame, groups: int) -> DataFrame:
     """The whole menu in each group's order. Ties go to the dish with more buyers overall."""
+    per_group = F.array(*(F.count_if(F.col("taste") == group) for group in range(groups)))
     buyers = (
         customers.select("taste", F.explode("tried").alias("product_id"))
         .groupBy("product_id")
-        .agg(F.array(*(F.count_if(F.col("taste") == each) for each in range(groups))).alias("counts"))
+        .agg(per_group.alias("counts"))
     )
     counts = F.coalesce("counts", F.array_repeat(F.lit(0), groups))
     everyone = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)

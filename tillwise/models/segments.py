@@ -14,7 +14,7 @@ MEASURES = ("items", "visit_days", "recency_days")
 
 
 def customer_activity(sales: DataFrame) -> DataFrame:
-    """Each known customer's dated sales, visits, and days from their last visit to anyone's last."""
+    """Each known customer's dated sales and visits, and the days from their last to anyone's."""
     dated = without_nulls(sales, "customer_id", "order_date")
     customers = dated.groupBy("customer_id").agg(
         F.count("*").alias("items"),
@@ -35,7 +35,8 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if activity.isEmpty():
         return activity.withColumn("segment", F.lit(0))
     point = _standard_point(activity)
-    points = materialize(activity.groupBy(*MEASURES).count(), "points").withColumn("features", point)
+    weighted = materialize(activity.groupBy(*MEASURES).count(), "points")
+    points = weighted.withColumn("features", point)
     clusters = Clustering.fit(points, segments, weightCol="count", seed=seed, maxIter=100, tol=0.01)
     return clusters.assign(activity.withColumn("features", point), "segment").drop("features")
 

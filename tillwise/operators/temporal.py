@@ -173,7 +173,8 @@ def inequality_join(
         left.select(*keys, F.col(left_time).alias("_time"), F.lit(1).alias("_asked")),
     )
     timeline = running_aggregates(events, keys, "_time", measures, tallies=["_asked"])
-    seen = without_nulls(timeline, "_asked").select(*keys, F.col("_time").alias(left_time), *measures)
+    asked = without_nulls(timeline, "_asked")
+    seen = asked.select(*keys, F.col("_time").alias(left_time), *measures)
     return lookup(left, seen, [*keys, left_time], "left")
 
 

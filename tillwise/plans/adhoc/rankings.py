@@ -33,11 +33,12 @@ def rating_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_by_dish_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's dishes and spend, sorted from the dearest average dish down."""
+    mean_price = F.col("total_spent") / F.col("items")
     return (
         on_menu(priced_sales(*read_tables(spark, data_dir, SALES, MENU)))
         .groupBy("customer_id")
         .agg(F.sum("items").alias("items"), F.sum("spent").alias("total_spent"))
-        .orderBy(F.desc_nulls_last(F.col("total_spent") / F.col("items")), *nulls_last("customer_id"))
+        .orderBy(F.desc_nulls_last(mean_price), F.asc_nulls_last("customer_id"))
     )
 
 

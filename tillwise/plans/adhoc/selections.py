@@ -45,9 +45,9 @@ def dispatch_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_with_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, with the number of toppings that it leaves off and adds."""
-    return read_table(spark, data_dir, LINES).select(
-        "*", F.size(id_list("exclusions")).alias("removed"), F.size(id_list("extras")).alias("added")
-    )
+    removed, added = F.size(id_list("exclusions")), F.size(id_list("extras"))
+    lines = read_table(spark, data_dir, LINES)
+    return lines.select("*", removed.alias("removed"), added.alias("added"))
 
 
 def costly_sales_without_bonus(

@@ -54,7 +54,8 @@ def lists_with_real_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of the raw feed with its fields cast one by one; null marks the misfits."""
     sales = read_table(spark, data_dir, RAW_ROWS).where(F.col("target") == SALES)
-    return sales.select("row_id", *(value.alias(name) for name, value in typed_values(SALES).items()))
+    values = typed_values(SALES)
+    return sales.withColumns(values).select("row_id", *values)
 
 
 def extras_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

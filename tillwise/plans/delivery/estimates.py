@@ -1,11 +1,10 @@
-"""Answers from mergeable sketches: one pass, and a shuffle that does not grow with the rows."""
+"""Questions for which a close answer will do, each answered in one pass over the table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero
 from tillwise.functions.id_lists import id_list, join_ids
 from tillwise.functions.parsing import blank_to_null, is_blank
 from tillwise.functions.times import month_start
@@ -72,7 +71,8 @@ def frequent_customisations(lines: DataFrame, one_in: int = 500) -> DataFrame:
     spellings = (
         without_nulls(lines, "pizza_id")
         .where(~is_blank("exclusions") | ~is_blank("extras"))
-        .groupBy("pizza_id", *(blank_to_null(name).alias(name) for name in ("exclusions", "extras")))
+        .withColumns({name: blank_to_null(name) for name in ("exclusions", "extras")})
+        .groupBy("pizza_id", "exclusions", "extras")
         .count()
     )
     variants = (

@@ -19,7 +19,7 @@ from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.plans.delivery.recipes import listed_toppings
-from tillwise.plans.delivery.runs import weigh_by_deliveries
+from tillwise.plans.delivery.runs import deliveries_per_order
 from tillwise.plans.delivery.tickets import topping_catalogue
 from tillwise.scratch import materialize
 
@@ -127,11 +127,13 @@ def line_ingredient_lists(lines: DataFrame, portions: DataFrame, toppings: DataF
 
 def ingredient_usage(counts: DataFrame, runs: DataFrame) -> DataFrame:
     """Total `line_ingredient_counts` over delivered pizzas."""
-    return (
-        weigh_by_deliveries(counts, runs)
+    # The counts compress so well that, in an inner join, Spark could take them for the small side.
+    totals = (
+        lookup(counts, deliveries_per_order(runs), "order_id", "left")
         .groupBy("mod_topping")
         .agg(F.sum(F.col("quantity") * F.col("deliveries")).alias("quantity"))
     )
+    return without_nulls(totals, "quantity")
 
 
 def most_used_first(usage: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +12,6 @@ from tillwise.functions.times import hour_start, weekday_name
 from tillwise.operators.joins import lookup, merge_summaries
 from tillwise.plans.delivery.runs import deliveries_per_order, is_delivered, weigh_by_deliveries
 
-ChangeRule = Callable[[str], Column]
-
-
-def legacy_change_rule(list_column: str) -> Column:
-    """The old test for a change: anything but '' or 'null', even free text or a real null."""
-    return ~is_blank(list_column).eqNullSafe(True)
-
 
 def order_counts(lines: DataFrame) -> DataFrame:
     """One row: the number of pizzas ordered, and of distinct orders."""
@@ -61,7 +52,7 @@ def customer_item_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("items"))
 
 
-def items_by_name(counts: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
+def _items_by_name(counts: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
     """Regroup `items` from pizza ids to names: once under each name of an id, or under null."""
     aliases = names.groupBy("pizza_id", "pizza_name").agg(F.count("*").alias("copies"))
     return (
@@ -71,37 +62,54 @@ def items_by_name(counts: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def customer_item_name_counts(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Pizzas ordered per customer and pizza name, cancelled orders included."""
+    return _items_by_name(lines.withColumn("items", F.lit(1)), names, "customer_id")
+
+
 def delivered_by_type(lines: DataFrame, runs: DataFrame, names: DataFrame) -> DataFrame:
     """Delivered pizzas per pizza name."""
     delivered = weigh_by_deliveries(lines, runs).groupBy("pizza_id")
-    return items_by_name(delivered.agg(F.sum("deliveries").alias("items")), names)
+    return _items_by_name(delivered.agg(F.sum("deliveries").alias("items")), names)
 
 
-def modified_item_counts(
-    lines: DataFrame, runs: DataFrame, is_change: ChangeRule = has_id
-) -> DataFrame:
-    """Each customer's delivered pizzas with a change in either list, and with none."""
-    changed = is_change("exclusions") | is_change("extras")
-    flagged = lines.select("order_id", "customer_id", changed.alias("changed"))
-    label = F.when(F.col("changed"), "modified").otherwise("unmodified")
-    return (
-        weigh_by_deliveries(flagged, runs)
-        .groupBy("customer_id", "changed")
-        .agg(F.sum("deliveries").alias("items"))
-        .select("customer_id", label.alias("mod"), "items")
-    )
+def _is_legacy_change(list_column: str) -> Column:
+    return ~is_blank(list_column).eqNullSafe(True)
+
+
+def customer_changes(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each customer's delivered `items`, and how many had a change in `any` list and in `both`.
 
+    A change is a listed topping id. `legacy_any` and `legacy_both` follow the old rule, by which
+    anything but '' or 'null' is a change, even free text or a real null.
+    """
+    flags = {}
+    for prefix, is_change in (("", has_id), ("legacy_", _is_legacy_change)):
+        removes, adds = is_change("exclusions"), is_change("extras")
+        flags |= {f"{prefix}any": removes | adds, f"{prefix}both": removes & adds}
+    weight = F.col("deliveries")
+    counts = [F.sum(F.when(F.col(name), weight).otherwise(0)).alias(name) for name in flags]
+    delivered = weigh_by_deliveries(lines.withColumns(flags), runs)
+    return delivered.groupBy("customer_id").agg(F.sum(weight).alias("items"), *counts)
 
-def items_with_both_changes(lines: DataFrame, runs: DataFrame, **rules: ChangeRule) -> DataFrame:
-    """One row: for each named rule, the delivered pizzas with a change in both lists."""
-    flags = [(rule("exclusions") & rule("extras")).alias(name) for name, rule in rules.items()]
-    counts = [or_zero(F.sum(F.when(F.col(name), F.col("deliveries")))).alias(name) for name in rules]
-    return weigh_by_deliveries(lines.select("order_id", *flags), runs).agg(*counts)
 
+def modified_item_counts(changes: DataFrame, legacy: bool = False) -> DataFrame:
+    """`customer_changes` as a row for 'modified' and one for 'unmodified' pizzas, where any are."""
+    modified = F.col("legacy_any" if legacy else "any")
+    kinds = [modified.alias("modified"), (F.col("items") - modified).alias("unmodified")]
+    return changes.unpivot("customer_id", kinds, "mod", "items").where(F.col("items") > 0)
 
-def both_changes_by_rule(lines: DataFrame, runs: DataFrame) -> DataFrame:
+
+def items_with_both_changes(changes: DataFrame) -> DataFrame:
+    """One row: the pizzas of `customer_changes` with a change in both lists."""
+    return changes.agg(or_zero(F.sum("both")).alias("items"))
+
+
+def both_changes_by_rule(changes: DataFrame) -> DataFrame:
     """One row: that count by the legacy rule as `items`, and by listed ids as `items_asked`."""
-    return items_with_both_changes(lines, runs, items=legacy_change_rule, items_asked=has_id)
+    return changes.agg(
+        or_zero(F.sum("legacy_both")).alias("items"), or_zero(F.sum("both")).alias("items_asked")
+    )
 
 
 def _volume(lines: DataFrame, period: Column) -> DataFrame:

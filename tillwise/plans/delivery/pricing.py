@@ -104,9 +104,8 @@ def order_profit(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
     """For each delivered run, its order's base costs less the runner's pay; null without a km."""
-    takings = (
-        with_costs(lines, names, prices).groupBy("order_id").agg(F.sum("base_cost").alias("takings"))
-    )
+    costed = with_costs(lines, names, prices)
+    takings = costed.groupBy("order_id").agg(F.sum("base_cost").alias("takings"))
     profit = F.col("takings") - F.col("km") * F.lit(prices.pay_per_km)
     return lookup(delivered_runs(runs), takings, "order_id").select(
         "order_id", profit.alias("profit")
@@ -118,7 +117,9 @@ def total_profit(profits: DataFrame) -> DataFrame:
     return profits.agg(F.sum("profit").alias("profit"))
 
 
-def daily_revenue(lines: DataFrame, runs: DataFrame, prices: PriceList = DEFAULT_PRICES) -> DataFrame:
+def daily_revenue(
+    lines: DataFrame, runs: DataFrame, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """Pizzas ordered, pizzas delivered and their revenue at list price, per day of ordering."""
     dated = lines.select(
         "order_id", day_of("order_time").alias("order_date"), prices.list_price().alias("price")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.id_lists import has_id
 from tillwise.operators.evaluation import spread_if_small
 from tillwise.plans.delivery import (
     cancellations,
@@ -61,8 +60,7 @@ def customer_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_item_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pizzas of each name every customer ordered."""
-    lines, names = read_tables(spark, data_dir, LINES, PIZZA_NAMES)
-    return orders.items_by_name(lines.withColumn("items", F.lit(1)), names, "customer_id")
+    return orders.customer_item_name_counts(*read_tables(spark, data_dir, LINES, PIZZA_NAMES))
 
 
 def delivered_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,25 +68,28 @@ def delivered_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.delivered_by_type(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
 
 
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_changes(*read_tables(spark, data_dir, LINES, RUNS))
+
+
 def modified_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each customer's delivered pizzas listed a topping to add or leave off."""
-    return orders.modified_item_counts(*read_tables(spark, data_dir, LINES, RUNS))
+    return orders.modified_item_counts(_changes(spark, data_dir))
 
 
 def legacy_modified_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed and unchanged pizzas per customer by the old rule, in which a null is a change."""
-    lines, runs = read_tables(spark, data_dir, LINES, RUNS)
-    return orders.modified_item_counts(lines, runs, orders.legacy_change_rule)
+    return orders.modified_item_counts(_changes(spark, data_dir), legacy=True)
 
 
 def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered pizzas listed both a topping to leave off and one to add."""
-    return orders.items_with_both_changes(*read_tables(spark, data_dir, LINES, RUNS), items=has_id)
+    return orders.items_with_both_changes(_changes(spark, data_dir))
 
 
 def both_changes_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered pizzas with both kinds of change, by the old rule and by listed toppings."""
-    return orders.both_changes_by_rule(*read_tables(spark, data_dir, LINES, RUNS))
+    return orders.both_changes_by_rule(_changes(spark, data_dir))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,9 @@ def topping_change_rates(lines: DataFrame, recipes: DataFrame) -> DataFrame:
         topping = F.explode(F.array_distinct(id_list(list_column))).alias("topping_id")
         return rows.select("pizza_id", topping, F.lit(True).alias(list_column))
 
+    changes = [mentions(lines, name) for name in ("exclusions", "extras")]
     counts = (
-        stack(mentions(recipes, "toppings"), mentions(lines, "exclusions"), mentions(lines, "extras"))
+        stack(mentions(recipes, "toppings"), *changes)
         .groupBy("pizza_id", "topping_id")
         .agg(
             (F.count("toppings") > 0).alias("in_recipe"),

@@ -61,7 +61,7 @@ def runner_peak_load(runs: DataFrame) -> DataFrame:
 
 
 def quick_repeat_orders(lines: DataFrame, within_minutes: int = REPEAT_MINUTES) -> DataFrame:
-    """Orders that closely follow one of the same customer and size, and may have been sent twice."""
+    """Orders that closely follow one of the same customer and size, so may have come twice."""
     sized = (
         without_nulls(lines, "customer_id", "order_id", "order_time")
         .groupBy("customer_id", "order_id")

@@ -18,6 +18,8 @@ def _line_waits(lines: DataFrame, runs: DataFrame, *run_keys: str) -> DataFrame:
     """Each order's waits in `elapsed` minutes, with the number of line and run `pairs` behind each.
 
     Both sides are reduced to their distinct times first, so pizzas and resent runs add no rows.
+    An order gives more than one row only if its lines disagree on the time or it has several
+    pickups; the cost is the product of those two counts.
     """
     ordered = lines.groupBy("order_id", "order_time").agg(F.count("*").alias("lines"))
     picked_up = (

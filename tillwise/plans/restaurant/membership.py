@@ -77,8 +77,9 @@ def last_premember_purchase_one(
 
 def premember_totals(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Dishes bought and money spent before joining, counted once per later enrolment."""
+    bought = on_menu(purchases)
     events = stack(
-        on_menu(purchases).select("customer_id", F.col("order_date").alias("date"), "items", "spent"),
+        bought.select("customer_id", F.col("order_date").alias("date"), "items", "spent"),
         members.select("customer_id", F.col("join_date").alias("date"), F.lit(1).alias("joins")),
     )
     earlier = {name: Total(name, Side.BEFORE) for name in ("items", "spent")}

@@ -38,7 +38,8 @@ class PointsScheme:
 
     def promoted_points(self) -> Column:
         """The points of a purchase that went through `mark_promotions`."""
-        return self.points(F.when(F.col("in_promo"), F.col("spent")).otherwise(F.col("bonus_spent")))
+        multiplied = F.when(F.col("in_promo"), F.col("spent")).otherwise(F.col("bonus_spent"))
+        return self.points(multiplied)
 
 
 DEFAULT_SCHEME = PointsScheme()

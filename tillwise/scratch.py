@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()

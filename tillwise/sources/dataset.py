@@ -51,7 +51,10 @@ class Dataset:
             self.read(name).createOrReplaceTempView(f"`{name}`")
 
     def read(self, name: str) -> DataFrame:
-        """A table, in its declared schema if it has one. A stored table hides a plain one."""
+        """A table, in its declared schema if it has one. A stored table hides a plain one.
+
+        No file is opened yet, so a declared column that the files lack reads as null.
+        """
         return self._read(name, SCHEMAS.get(name))
 
     def read_checked(self, *names: str) -> list[DataFrame]:

@@ -2,8 +2,9 @@
 
 Every change is one Spark write into a new numbered folder:
 
-    runner_orders/00000001-replace/
-    runner_orders/00000002-append/
+    daily_revenue/00000001-replace/
+    daily_revenue/00000002-append/
+    daily_revenue/00000003-upsert-order_date/
 
 A folder counts once Spark has put its `_SUCCESS` marker there. The table is its newest finished
 `replace` and the finished writes after it, so a job that stops midway leaves the old table, and
@@ -27,6 +28,9 @@ from tillwise.operators.ranking import last_per_group
 from tillwise.scratch import materialize
 from tillwise.sources import files
 
+# A reader merges the upserts since the last compaction, so their number is kept below this.
+COMPACT_AFTER_WRITES = 32
+
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 _KEY_SEPARATOR = "-"
 _WRITE_NAME = re.compile(rf"([0-9]+)-({_REPLACE}|{_APPEND}|{_UPSERT}(?:{_KEY_SEPARATOR}\w+)+)")
@@ -96,8 +100,13 @@ class StoredTable:
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let each row, unique by `key`, supersede earlier ones. Only `rows` are written."""
+        """Let each row, unique by `key`, supersede earlier ones.
+
+        Only `rows` are written, except that once in a while the table is compacted.
+        """
         self._write(rows, _KEY_SEPARATOR.join([_UPSERT, *key]))
+        if len(self.current_folders()) > COMPACT_AFTER_WRITES:
+            self.compact()
 
     def compact(self) -> DataFrame:
         """Fold appends and upserts into one write, which is cheaper to read."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.scratch import is_local
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.literals import literal_rows
 from tillwise.sources.stored_table import StoredTable
 
-# A reader merges the upserts since the last compaction, so their number is kept below this.
-COMPACT_AFTER_WRITES = 32
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,11 +71,9 @@ def upsert_stream(
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed, key)
-        if len(table.current_folders()) > COMPACT_AFTER_WRITES:
-            table.compact()
 
     writer = _writer(totals, output, name, interval).outputMode("update").foreachBatch(store)
-    with _defaults(output.spark, STATE_SETTINGS):
+    with _state_defaults(totals.sparkSession):
         return RunningJob(table, totals.schema, (writer.start(),))
 
 
@@ -91,12 +87,18 @@ def append_stream(
 def _writer(rows: DataFrame, output: Dataset, name: str, interval: str | None) -> DataStreamWriter:
     # Progress lies beside the table, so that the two are kept, moved or dropped together.
     writer = rows.writeStream.option("checkpointLocation", f"{output.folder}/_progress/{name}")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those settings that the session leaves open."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition is a state store, and a stream cannot merge Spark's default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -20,7 +20,7 @@ from tillwise.plans.restaurant.purchases import on_menu
 
 
 def hourly_pizza_totals(lines: DataFrame, prices: PriceList = DEFAULT_PRICES) -> DataFrame:
-    """Pizzas ordered and their list value, per calendar hour and pizza; untimed lines are left out."""
+    """Pizzas ordered and their list value per calendar hour and pizza, without untimed lines."""
     return (
         without_nulls(lines, "order_time")
         .groupBy(hour_start("order_time").alias("hour_start"), "pizza_id")
