@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.delivery import ingredients, tickets
+from tillwise.plans.delivery.runs import weigh_by_deliveries
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import LINES, PIZZA_NAMES, RECIPES, RUNS, TOPPINGS
 
@@ -34,9 +35,10 @@ def ingredient_usage(
             ENRICHED_LINES: tickets.enriched_lines(lines, names, toppings),
         }
     )
-    per_line = ingredients.line_ingredient_counts(
-        staged[ENRICHED_LINES], staged[RECIPE_PORTIONS], toppings
+    # The runs are joined while there is still one row per pizza, not one per ingredient.
+    weighed = weigh_by_deliveries(staged[ENRICHED_LINES], runs, "left")
+    counts = output.table(LINE_INGREDIENTS).replace(
+        ingredients.line_ingredient_counts(weighed, staged[RECIPE_PORTIONS], toppings, "deliveries")
     )
-    counts = output.table(LINE_INGREDIENTS).replace(per_line)
-    usage = output.table(INGREDIENT_USAGE).replace(ingredients.ingredient_usage(counts, runs))
+    usage = output.table(INGREDIENT_USAGE).replace(ingredients.ingredient_usage(counts))
     return ingredients.most_used_first(usage)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators.joins import merge_summaries
 from tillwise.plans.delivery import orders, pricing, runners, trips, waits
@@ -118,7 +117,7 @@ def revenue_and_profit_report(
     )
     totals = merge_summaries(
         [],
-        pricing.revenue_totals(stored["priced_lines"], F.lit(1)),
+        pricing.revenue_totals(stored["priced_lines"]),
         pricing.total_profit(stored["order_profit"]),
     )
     return output.table("revenue_and_profit").replace(pricing.as_doubles(totals, "profit"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.id_lists import id_list, join_ids
 from tillwise.functions.parsing import blank_to_null, is_blank
 from tillwise.functions.times import month_start
+from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import stack, without_nulls
 from tillwise.plans.delivery.runs import delivered_runs
 
@@ -75,13 +76,14 @@ def frequent_customisations(lines: DataFrame, one_in: int = 500) -> DataFrame:
         .groupBy("pizza_id", "exclusions", "extras")
         .count()
     )
+    lists = {
+        "excluded_ids": canonical(F.array_distinct(id_list("exclusions"))),
+        "extra_ids": canonical(id_list("extras")),
+    }
     variants = (
-        spellings.groupBy(
-            "pizza_id",
-            canonical(F.array_distinct(id_list("exclusions"))).alias("excluded_ids"),
-            canonical(id_list("extras")).alias("extra_ids"),
-        )
-        .agg(F.sum("count").alias("items"))
+        computed_once(spellings.withColumns(lists), *lists)
         .where((F.col("excluded_ids") != "") | (F.col("extra_ids") != ""))
+        .groupBy("pizza_id", *lists)
+        .agg(F.sum("count").alias("items"))
     )
     return variants.where(F.col("items") * one_in >= variants.agg(F.sum("items")).scalar())

@@ -19,7 +19,6 @@ from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.plans.delivery.recipes import listed_toppings
-from tillwise.plans.delivery.runs import deliveries_per_order
 from tillwise.plans.delivery.tickets import topping_catalogue
 from tillwise.scratch import materialize
 
@@ -86,8 +85,10 @@ def _with_ingredients(lines: DataFrame, portions: DataFrame, toppings: DataFrame
     return named.withColumns({"ingredients": F.concat(standard, "added"), "in_order": in_order})
 
 
-def line_ingredient_counts(lines: DataFrame, portions: DataFrame, toppings: DataFrame) -> DataFrame:
-    """One row per line and ingredient name. `lines` carry `rnum` and `pizza_name`."""
+def line_ingredient_counts(
+    lines: DataFrame, portions: DataFrame, toppings: DataFrame, *keep: str
+) -> DataFrame:
+    """One row per line and ingredient name. `lines` carry `rnum`, `pizza_name` and any `keep`."""
     name = F.col("name")
     return (
         _with_ingredients(lines, portions, toppings)
@@ -99,6 +100,7 @@ def line_ingredient_counts(lines: DataFrame, portions: DataFrame, toppings: Data
             "pizza_name",
             F.nullif(name, F.lit(_NAMELESS)).alias("mod_topping"),
             _copies(name).cast("bigint").alias("quantity"),
+            *keep,
         )
     )
 
@@ -125,15 +127,13 @@ def line_ingredient_lists(lines: DataFrame, portions: DataFrame, toppings: DataF
     return without_nulls(computed_once(lists, "ingredient_list"), "ingredient_list")
 
 
-def ingredient_usage(counts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Total `line_ingredient_counts` over delivered pizzas."""
-    # The counts compress so well that, in an inner join, Spark could take them for the small side.
-    totals = (
-        lookup(counts, deliveries_per_order(runs), "order_id", "left")
+def ingredient_usage(counts: DataFrame) -> DataFrame:
+    """Total `line_ingredient_counts` that carry their order's `deliveries`, null if it has none."""
+    return (
+        without_nulls(counts, "deliveries")
         .groupBy("mod_topping")
         .agg(F.sum(F.col("quantity") * F.col("deliveries")).alias("quantity"))
     )
-    return without_nulls(totals, "quantity")
 
 
 def most_used_first(usage: DataFrame) -> DataFrame:

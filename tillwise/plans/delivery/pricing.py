@@ -16,9 +16,16 @@ from tillwise.functions.columns import or_zero
 from tillwise.functions.id_lists import id_list
 from tillwise.functions.times import day_of, week_start
 from tillwise.operators.joins import lookup, without_nulls
-from tillwise.plans.delivery.runs import delivered_runs, deliveries_per_order, is_delivered
+from tillwise.plans.delivery.runs import (
+    delivered_runs,
+    deliveries_per_order,
+    is_delivered,
+    weigh_by_deliveries,
+)
 from tillwise.plans.delivery.tickets import numbered_lines
 
+COSTS = ("list_price", "base_cost", "extra_cost", "surcharge")
+
 # Any day on which a pay week starts; this one is a Friday.
 PAY_WEEK_ANCHOR = datetime.date(2021, 1, 1)
 
@@ -83,23 +90,33 @@ def priced_lines(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
     """Each numbered line with its costs, once per delivered run of its order."""
-    costed = with_costs(numbered_lines(lines), names, prices).select(
-        "order_id", "customer_id", "rnum", "list_price", "base_cost", "extra_cost", "surcharge"
-    )
-    # A plain join reuses the shuffle of the numbering, which only keeps it if no order is hot.
+    numbered = with_costs(numbered_lines(lines), names, prices)
+    costed = numbered.select("order_id", "customer_id", "rnum", *COSTS)
+    # A plain join reuses the numbering's shuffle. If an order is hot there is none to reuse, and
+    # Spark splits that order in the new one.
     return costed.join(runs.where(is_delivered()).select("order_id"), "order_id")
 
 
-def revenue_totals(costed: DataFrame, weight: Column) -> DataFrame:
-    """One row: the revenue under each price scheme, with each line counted `weight` times."""
-    with_extras = F.col("base_cost").cast("bigint") + F.col("extra_cost")
-    return costed.agg(
-        F.sum(F.col("list_price") * weight).alias("base_revenue"),
-        F.sum(with_extras * weight).alias("revenue_with_extras"),
-        F.sum((with_extras + F.col("surcharge")) * weight).alias("revenue_with_surcharge"),
+def revenue_totals(priced: DataFrame) -> DataFrame:
+    """One row: the revenue of `priced_lines` under each of the three price schemes."""
+    listed, base, extras, surcharges = map(F.sum, COSTS)
+    return priced.agg(
+        listed.alias("base_revenue"),
+        (base + extras).alias("revenue_with_extras"),
+        (base + extras + surcharges).alias("revenue_with_surcharge"),
     )
 
 
+def revenue(
+    lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
+    """The same `revenue_totals` from sums per order, without numbering or listing any line."""
+    orders = with_costs(lines, names, prices).groupBy("order_id")
+    sums = orders.agg(*(F.sum(cost).alias(cost) for cost in COSTS))
+    charged = {cost: F.col(cost) * F.col("deliveries") for cost in COSTS}
+    return revenue_totals(sums.join(deliveries_per_order(runs), "order_id").withColumns(charged))
+
+
 def order_profit(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
@@ -125,7 +142,7 @@ def daily_revenue(
         "order_id", day_of("order_time").alias("order_date"), prices.list_price().alias("price")
     )
     return (
-        lookup(dated, deliveries_per_order(runs), "order_id", "left")
+        weigh_by_deliveries(dated, runs, "left")
         .groupBy("order_date")
         .agg(
             F.count("*").alias("items"),

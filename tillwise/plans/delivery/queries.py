@@ -19,7 +19,6 @@ from tillwise.plans.delivery import (
     trips,
     waits,
 )
-from tillwise.plans.delivery.runs import weigh_by_deliveries
 from tillwise.sources.dataset import read_table, read_tables
 from tillwise.sources.schemas import LINES, PIZZA_NAMES, RATINGS, RECIPES, RUNNERS, RUNS, TOPPINGS
 
@@ -297,9 +296,7 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenue(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
-    lines, runs, names = read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES)
-    delivered = weigh_by_deliveries(pricing.with_costs(lines, names), runs)
-    totals = pricing.revenue_totals(delivered, F.col("deliveries"))
+    totals = pricing.revenue(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
     return totals.select(F.col(scheme).alias("revenue"))
 
 

@@ -50,9 +50,12 @@ def deliveries_per_order(runs: DataFrame) -> DataFrame:
     return delivered.groupBy("order_id").agg(F.count("*").alias("deliveries"))
 
 
-def weigh_by_deliveries(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of delivered orders, with `deliveries` as a weight in place of repeated rows."""
-    return lookup(rows, deliveries_per_order(runs), "order_id")
+def weigh_by_deliveries(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows of delivered orders, with `deliveries` as a weight in place of repeated rows.
+
+    A 'left' join keeps the other rows too, with a null weight.
+    """
+    return lookup(rows, deliveries_per_order(runs), "order_id", how)
 
 
 def run_outcomes(runs: DataFrame, *keys: str) -> DataFrame:
