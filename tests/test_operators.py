@@ -15,7 +15,13 @@ from tests.support.tables import bag, date, frame, rows_of, time
 from tillwise.functions.columns import nulls_last
 from tillwise.operators import mutations
 from tillwise.operators.evaluation import computed_once, spread_if_small
-from tillwise.operators.joins import lookup, merge_summaries
+from tillwise.operators.joins import (
+    flag_matches,
+    lookup,
+    lookup_roles,
+    merge_summaries,
+    with_group_aggregates,
+)
 from tillwise.operators.list_lookup import INLINE_ENTRIES_SETTING, lookup_lists
 from tillwise.operators.numbering import number_all_rows, number_rows
 from tillwise.operators.ranking import first_per_group, groupwise_max, last_per_group, top_k
@@ -80,6 +86,21 @@ def test_lookup_matches_nulls_only_on_request(spark):
     assert rows_of(lookup(facts, table, "key", match_nulls=True)) == [(None, "none")]
 
 
+def test_one_table_is_looked_up_in_several_roles(spark):
+    facts = frame(spark, "a int, b int", [(1, 2), (2, 9), (None, 1)])
+    table = frame(spark, "id int, name string", [(1, "one"), (2, "two"), (None, "none")])
+    named = lookup_roles(facts, table, {"a": "a_name", "b": "b_name"}).drop("a", "b")
+    assert bag(named) == bag([("one", "two"), ("two", None), (None, "one")])
+
+
+def test_flags_and_group_aggregates_keep_each_row_once(spark):
+    facts = frame(spark, "key int", [(1,), (1,), (2,), (None,)])
+    others = frame(spark, "key int", [(1,), (1,), (None,)])
+    flagged = flag_matches(facts, others, ["key"], "found")
+    assert bag(flagged) == bag([(1, True), (1, True), (2, False), (None, False)])
+    assert bag(with_group_aggregates(facts, ["key"], F.count("*"))) == bag([(1, 2), (1, 2), (2, 1)])
+
+
 def test_merged_summaries_keep_every_key(spark):
     left = frame(spark, "key int, a int", [(1, 10), (None, 11)])
     right = frame(spark, "key int, b string", [(2, "x"), (None, "y")])

@@ -1,4 +1,4 @@
-"""Stored tables, datasets, CSV files and the shared folder."""
+"""Stored tables, datasets, CSV files, session settings and the shared folder."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tests.support.failures import stop_at_write
 from tests.support.tables import bag, frame, rows_of, time
 from tillwise import scratch
 from tillwise.jobs.loading import load_orders_from_csv
+from tillwise.session import DEFAULT_SQL_SETTINGS, fill_in_settings
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import LINES, MEMBERS, MENU, SCHEMAS, SchemaError
@@ -147,6 +148,13 @@ def test_csv_from_elsewhere_is_read(spark, tmp_path, line_end):
     ]
 
 
+def test_default_settings_give_way_to_the_session(session_with):
+    chosen, left_open = list(DEFAULT_SQL_SETTINGS)[:2]
+    session = session_with({chosen: "false"})
+    assert left_open in fill_in_settings(session, DEFAULT_SQL_SETTINGS)
+    assert session.conf.get(chosen) == "false"
+
+
 def stand_in_session(master, configured=None):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +47,33 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def lookup_roles(facts: DataFrame, table: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+    """Look several id columns up in one table of a unique id and a value; null if not found.
+
+    `roles` maps each id column to the name of the column that is to hold its value.
+    """
+    for id_column, value_column in roles.items():
+        facts = lookup(facts, table.toDF(id_column, value_column), id_column, "left")
+    return facts
+
+
+def flag_matches(facts: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add `flag`: whether `others` has any row with the same keys. No fact is repeated or lost."""
+    marks = others.select(*keys, F.lit(True).alias(flag)).distinct()
+    return lookup(facts, marks, keys, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to each row whose keys are not null.
+
+    Unlike a window over the keys, this never gathers a group in one task.
+    """
+    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
 def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
     """Rows in which none of the columns is null. Unlike `dropna`, this reaches a Parquet scan."""
-    return reduce(lambda kept, name: kept.where(F.isnotnull(name)), names, rows)
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_zero
 from tillwise.functions.id_lists import item_id
 from tillwise.functions.times import day_of
-from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.joins import (
+    flag_matches,
+    lookup,
+    lookup_roles,
+    stack,
+    with_group_aggregates,
+    without_nulls,
+)
 from tillwise.operators.ranking import groupwise_max
 from tillwise.operators.temporal import Side, Total, asof_join, inequality_join, interval_join
-from tillwise.plans.delivery.runs import delivered_runs, order_headers
+from tillwise.plans.delivery.runs import delivered_runs
 from tillwise.plans.delivery.tickets import CHANGE_SLOTS, topping_catalogue, with_change_slots
 from tillwise.plans.quality.missing import HAND_TYPED_COLUMNS
 from tillwise.plans.restaurant.membership import enrolment_spans
@@ -43,8 +50,7 @@ def runs_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def runs_with_feedback_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run once, with whether anyone rated it."""
     runs, ratings = read_tables(spark, data_dir, RUNS, RATINGS)
-    marks = without_nulls(ratings, "rating").select(*_RUN, F.lit(1).alias("mark")).distinct()
-    return lookup(runs, marks, _RUN, "left").select(*_RUN, F.isnotnull("mark").alias("is_rated"))
+    return flag_matches(runs.select(*_RUN), without_nulls(ratings, "rating"), _RUN, "is_rated")
 
 
 def dish_sales_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,20 +114,16 @@ def busiest_days_per_pizza(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_change_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the topping name in each of its four change slots."""
     lines, toppings = read_tables(spark, data_dir, LINES, schemas.TOPPINGS)
-    catalogue = topping_catalogue(toppings)
-    named = with_change_slots(lines).select(
-        "order_id", "pizza_id", *(item_id(slot).alias(slot) for slot in CHANGE_SLOTS)
-    )
-    for slot in CHANGE_SLOTS:
-        named = lookup(named, catalogue.toDF(slot, f"{slot}_name"), slot, "left")
-    return named.drop(*CHANGE_SLOTS)
+    ids = [item_id(slot).alias(slot) for slot in CHANGE_SLOTS]
+    slots = with_change_slots(lines).select("order_id", "pizza_id", *ids)
+    roles = {slot: f"{slot}_name" for slot in CHANGE_SLOTS}
+    return lookup_roles(slots, topping_catalogue(toppings), roles).drop(*CHANGE_SLOTS)
 
 
 def lines_with_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a known order, with the number of pizzas in that order."""
-    lines = read_table(spark, data_dir, LINES)
-    sizes = order_headers(lines).select("order_id", F.col("items").alias("number_pizza"))
-    return lookup(lines.select("order_id", "customer_id", "pizza_id"), sizes, "order_id")
+    lines = read_table(spark, data_dir, LINES).select("order_id", "customer_id", "pizza_id")
+    return with_group_aggregates(lines, ["order_id"], F.count("*").alias("number_pizza"))
 
 
 def run_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, without_nulls
+from tillwise.operators.joins import flag_matches
 from tillwise.operators.temporal import Nearest, Side, Total, inequality_join
-from tillwise.plans.delivery.runs import run_outcomes
+from tillwise.plans.delivery.runs import orders_by_customer, run_outcomes
 from tillwise.scratch import materialize
 
 FOLLOW_UP = datetime.timedelta(hours=168)
@@ -21,7 +21,9 @@ def orders_around_cancellation(lines: DataFrame, runs: DataFrame) -> DataFrame:
     An order is cancelled if it has runs and none was delivered. Orders placed at the same moment
     are neither before nor after each other, and among them the lowest id stands for all.
     """
-    orders = materialize(_customer_orders(lines, runs), "customer-orders")
+    failed = run_outcomes(runs, "order_id").where(~F.col("delivered"))
+    flagged = flag_matches(orders_by_customer(lines), failed, ["order_id"], "cancelled")
+    orders = materialize(flagged, "customer-orders")
     history = orders.withColumn("orders", F.lit(1))
     # The history is looked at twice per cancellation: at the order and at the end of the week.
     moments = F.explode(F.array("order_time", F.col("order_time") + F.lit(FOLLOW_UP)))
@@ -41,14 +43,3 @@ def orders_around_cancellation(lines: DataFrame, runs: DataFrame) -> DataFrame:
             (F.max("orders_so_far") - F.min("orders_so_far")).alias("orders_within_week"),
         )
     )
-
-
-def _customer_orders(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    orders = (
-        without_nulls(lines, "customer_id", "order_id", "order_time")
-        .groupBy("customer_id", "order_id")
-        .agg(F.min("order_time").alias("order_time"))
-    )
-    failed = run_outcomes(runs, "order_id").where(~F.col("delivered"))
-    marks = failed.select("order_id", F.lit(True).alias("cancelled"))
-    return lookup(orders, marks, "order_id", "left")

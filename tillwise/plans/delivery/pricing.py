@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_zero
 from tillwise.functions.id_lists import id_list
 from tillwise.functions.times import day_of, week_start
-from tillwise.operators.joins import lookup, without_nulls
+from tillwise.operators.joins import flag_matches, lookup, without_nulls
 from tillwise.plans.delivery.runs import (
     delivered_runs,
     deliveries_per_order,
@@ -70,11 +70,10 @@ def with_costs(lines: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_P
     Every id in the extras pays the fee, even an unknown or excluded one. The surcharge is due once.
     """
     premium = names.where(F.col("pizza_name") == prices.premium_pizza_name)
-    marks = premium.select("pizza_id", F.lit(True).alias("is_premium")).distinct()
     extras = F.col("extra_ids")
     surcharged = F.array_contains(extras, prices.surcharged_topping_id)
     return (
-        lookup(lines, marks, "pizza_id", "left")
+        flag_matches(lines, premium, ["pizza_id"], "is_premium")
         .withColumn("extra_ids", id_list("extras"))
         .select(
             *lines.columns,

@@ -77,6 +77,15 @@ def order_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_customer(lines: DataFrame) -> DataFrame:
+    """Each known customer's orders, with the number of timed `items` and the earliest time."""
+    return (
+        without_nulls(lines, "customer_id", "order_id", "order_time")
+        .groupBy("customer_id", "order_id")
+        .agg(F.count("*").alias("items"), F.min("order_time").alias("order_time"))
+    )
+
+
 def clean_runs(runs: DataFrame) -> DataFrame:
     """Every run with typed values beside the raw text, flagged if delivered but `unreadable`."""
     incomplete = F.isnull("pickup_at") | F.isnull("km") | F.isnull("minutes")

@@ -10,7 +10,7 @@ from tillwise.functions.times import day_of, elapsed_minutes, elapsed_seconds, w
 from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.temporal import Nearest, Side, Total, inequality_join, running_aggregates
-from tillwise.plans.delivery.runs import delivered_runs, order_headers
+from tillwise.plans.delivery.runs import delivered_runs, order_headers, orders_by_customer
 from tillwise.scratch import materialize
 
 PROMISED_MINUTES = 45
@@ -27,13 +27,13 @@ def on_time_rates(
     The clock runs from an order's first line, through the pickup, to the end of the trip.
     Deliveries with an unreadable time, or picked up before they were ordered, are left out.
     """
-    timed = lookup(delivered_runs(runs), order_headers(lines), "order_id").where(
-        F.col("pickup_at") >= F.col("order_time")
-    )
+    pickups = computed_once(delivered_runs(runs), "pickup_at")
+    matched = lookup(pickups, order_headers(lines), "order_id")
     in_time = F.col("minutes") <= promised_minutes - elapsed_minutes("order_time", "pickup_at")
     slot = weekday_name("order_time").alias("weekday"), F.hour("order_time").alias("hour_of_day")
     return (
-        timed.groupBy(*slot)
+        matched.where(F.col("pickup_at") >= F.col("order_time"))
+        .groupBy(*slot)
         .agg(F.count("minutes").alias("deliveries"), F.count_if(in_time).alias("on_time"))
         .where(F.col("deliveries") > 0)
         .withColumn("percent_on_time", rounded_ratio(F.col("on_time") * 100, "deliveries"))
@@ -62,12 +62,7 @@ def runner_peak_load(runs: DataFrame) -> DataFrame:
 
 def quick_repeat_orders(lines: DataFrame, within_minutes: int = REPEAT_MINUTES) -> DataFrame:
     """Orders that closely follow one of the same customer and size, so may have come twice."""
-    sized = (
-        without_nulls(lines, "customer_id", "order_id", "order_time")
-        .groupBy("customer_id", "order_id")
-        .agg(F.count("*").alias("items"), F.min("order_time").alias("order_time"))
-    )
-    orders = materialize(sized, "customer-orders")
+    orders = materialize(orders_by_customer(lines), "customer-orders")
     measures = {
         "previous_order_id": Nearest("order_id", Side.BEFORE),
         "previous_time": Nearest("order_time", Side.BEFORE),

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.scratch import is_local
+from tillwise.session import fill_in_settings
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.literals import literal_rows
 from tillwise.sources.stored_table import StoredTable
@@ -99,11 +100,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Every partition is a state store, and a stream cannot merge Spark's default of 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled = fill_in_settings(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
