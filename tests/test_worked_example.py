@@ -12,17 +12,34 @@ from tillwise.plans.delivery.pricing import PriceList, as_doubles
 from tillwise.sources import schemas
 from tillwise.sources.dataset import Dataset
 
-# The restaurant: its menu, its members, and the products that each customer bought on days of 2021.
+# The restaurant's tables: sales, menu and members.
+SALES = [
+    ("A", date("2021-01-01"), 1),
+    ("A", date("2021-01-01"), 2),
+    ("A", date("2021-01-07"), 2),
+    ("A", date("2021-01-10"), 3),
+    ("A", date("2021-01-11"), 3),
+    ("A", date("2021-01-11"), 3),
+    ("B", date("2021-01-01"), 2),
+    ("B", date("2021-01-02"), 2),
+    ("B", date("2021-01-04"), 1),
+    ("B", date("2021-01-11"), 1),
+    ("B", date("2021-01-16"), 3),
+    ("B", date("2021-02-01"), 3),
+    ("C", date("2021-01-01"), 3),
+    ("C", date("2021-01-01"), 3),
+    ("C", date("2021-01-07"), 3),
+]
 MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
 MEMBERS = [("A", date("2021-01-07")), ("B", date("2021-01-09"))]
-VISITS = {
-    "A": {"01-01": [1, 2], "01-07": [2], "01-10": [3], "01-11": [3, 3]},
-    "B": {"01-01": [2], "01-02": [2], "01-04": [1], "01-11": [1], "01-16": [3], "02-01": [3]},
-    "C": {"01-01": [3, 3], "01-07": [3]},
-}
 
-# The delivery service: runners, order lines, runs, pizzas, recipes and toppings numbered from 1.
-REGISTRATIONS = ["2021-01-01", "2021-01-03", "2021-01-08", "2021-01-15"]
+# The delivery service's tables: runners, order lines, runs, pizzas, recipes and toppings.
+RUNNERS = [
+    (1, date("2021-01-01")),
+    (2, date("2021-01-03")),
+    (3, date("2021-01-08")),
+    (4, date("2021-01-15")),
+]
 LINES = [
     (1, 101, 1, "", "", time("2020-01-01 18:05:02")),
     (2, 101, 1, "", "", time("2020-01-01 19:00:52")),
@@ -40,32 +57,32 @@ LINES = [
     (10, 104, 1, "2, 6", "1, 4", time("2020-01-11 18:34:49")),
 ]
 RUNS = [
-    (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", None),
-    (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", None),
+    (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
+    (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
     (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),
     (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
     (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-    (6, 3, "null", "null", "null", None),
-    (7, 2, "2020-01-08 21:30:45", "25km", "25mins", None),
-    (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", None),
-    (9, 2, "null", "null", "null", None),
-    (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", None),
+    (6, 3, "null", "null", "null", "Restaurant Cancellation"),
+    (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
+    (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
+    (9, 2, "null", "null", "null", "Customer Cancellation"),
+    (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
 ]
-PIZZAS = ["Meatlovers", "Vegetarian"]
-RECIPES = ["1, 2, 3, 4, 5, 6, 8, 10", "4, 6, 7, 9, 11, 12"]
+PIZZAS = [(1, "Meatlovers"), (2, "Vegetarian")]
+RECIPES = [(1, "1, 2, 3, 4, 5, 6, 8, 10"), (2, "4, 6, 7, 9, 11, 12")]
 TOPPINGS = [
-    "Bacon",
-    "BBQ Sauce",
-    "Beef",
-    "Cheese",
-    "Chicken",
-    "Mushrooms",
-    "Onions",
-    "Pepperoni",
-    "Peppers",
-    "Salami",
-    "Tomatoes",
-    "Tomato Sauce",
+    (1, "Bacon"),
+    (2, "BBQ Sauce"),
+    (3, "Beef"),
+    (4, "Cheese"),
+    (5, "Chicken"),
+    (6, "Mushrooms"),
+    (7, "Onions"),
+    (8, "Pepperoni"),
+    (9, "Peppers"),
+    (10, "Salami"),
+    (11, "Tomatoes"),
+    (12, "Tomato Sauce"),
 ]
 
 RESTAURANT_ANSWERS = {
@@ -115,23 +132,17 @@ DELIVERY_ANSWERS = {
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    sales = [
-        (customer, date(f"2021-{day}"), product)
-        for customer, days in VISITS.items()
-        for day, products in days.items()
-        for product in products
-    ]
     tables = {
-        schemas.SALES: sales,
+        schemas.SALES: SALES,
         schemas.MENU: MENU,
         schemas.MEMBERS: MEMBERS,
-        schemas.RUNNERS: list(enumerate(map(date, REGISTRATIONS), 1)),
+        schemas.RUNNERS: RUNNERS,
         schemas.LINES: LINES,
         schemas.RUNS: RUNS,
         schemas.RATINGS: [(4, 2, 3)],
-        schemas.PIZZA_NAMES: list(enumerate(PIZZAS, 1)),
-        schemas.RECIPES: list(enumerate(RECIPES, 1)),
-        schemas.TOPPINGS: list(enumerate(TOPPINGS, 1)),
+        schemas.PIZZA_NAMES: PIZZAS,
+        schemas.RECIPES: RECIPES,
+        schemas.TOPPINGS: TOPPINGS,
     }
     return write_dataset(tmp_path_factory.mktemp("example"), tables)
 
@@ -175,7 +186,7 @@ def test_the_most_changed_pizza_is_spelled_out(spark, data):
 
 def test_ingredient_usage(spark, data):
     usage = dict(rows_of(kitchen.ingredient_usage(spark, data)))
-    assert [usage[name] for name in TOPPINGS] == [12, 8, 9, 10, 9, 11, 3, 9, 3, 9, 3, 3]
+    assert [usage[name] for _, name in TOPPINGS] == [12, 8, 9, 10, 9, 11, 3, 9, 3, 9, 3, 3]
 
 
 def test_one_delivery_in_full(spark, data):
