@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from tests.support.tables import date, rows_of, time, write_dataset
@@ -9,6 +11,7 @@ from tillwise.catalog import entry_points
 from tillwise.jobs import kitchen, reports
 from tillwise.plans.delivery import queries as delivery
 from tillwise.plans.delivery.pricing import PriceList, as_doubles
+from tillwise.plans.restaurant.points import PointsScheme
 from tillwise.sources import schemas
 from tillwise.sources.dataset import Dataset
 
@@ -164,6 +167,29 @@ def test_delivery_answer(spark, data, name):
     assert sorted(rows_of(entry_points()[name](spark, data))) == DELIVERY_ANSWERS[name]
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "answer"),
+    [
+        ("loyalty_points", {"bonus_dish": "ramen"}, [("A", 1120), ("B", 980), ("C", 720)]),
+        (
+            "member_statement",
+            {"as_of": date("2021-01-10"), "scheme": PointsScheme(1, multiplier=3, promo_days=1)},
+            [("A", 82), ("B", 40)],
+        ),
+        (
+            "points_after_lapses",
+            {"as_of": date("2021-01-16"), "lapse_days": 5},
+            [("A", 250, 510), ("B", 400, 220), ("C", 360, 0)],
+        ),
+        ("member_visit_spend", {}, [(1, 2, 25), (2, 2, 24), (3, 2, 36)]),
+        ("revenue_with_extras", {"prices": PriceList(extra_fee=5)}, [(140,)]),
+        ("total_profit", {"prices": PriceList(pay_per_km=Decimal(1))}, [(-25.2,)]),
+    ],
+)
+def test_business_rules_are_parameters(spark, data, name, options, answer):
+    assert sorted(rows_of(entry_points()[name](spark, data, **options))) == answer
+
+
 def test_only_the_legacy_rule_takes_a_null_list_for_a_change(spark, data):
     def counts(question):
         return sorted(rows_of(question(spark, data).where("customer_id = 102").drop("customer_id")))

@@ -19,6 +19,7 @@ from tillwise.plans.delivery import (
     trips,
     waits,
 )
+from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList
 from tillwise.sources.dataset import read_table, read_tables
 from tillwise.sources.schemas import LINES, PIZZA_NAMES, RATINGS, RECIPES, RUNNERS, RUNS, TOPPINGS
 
@@ -289,45 +290,57 @@ def line_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 # Prices and pay
 
 
-def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_lines(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What each delivered pizza costs: base price, extras and surcharge."""
-    priced = pricing.priced_lines(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
+    priced = pricing.priced_lines(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
     return priced.drop("list_price")
 
 
-def _revenue(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
-    totals = pricing.revenue(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
-    return totals.select(F.col(scheme).alias("revenue"))
-
-
-def base_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_revenue(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What delivered pizzas bring in at list price."""
-    return _revenue(spark, data_dir, "base_revenue")
+    totals = pricing.revenue(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
+    return totals.select(F.col("base_revenue").alias("revenue"))
 
 
-def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_extras(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What delivered pizzas bring in if every extra costs a fee."""
-    return _revenue(spark, data_dir, "revenue_with_extras")
+    totals = pricing.revenue(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
+    return totals.select(F.col("revenue_with_extras").alias("revenue"))
 
 
-def revenue_with_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_surcharge(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What delivered pizzas bring in with fees for extras and a surcharge for one topping."""
-    return _revenue(spark, data_dir, "revenue_with_surcharge")
+    totals = pricing.revenue(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
+    return totals.select(F.col("revenue_with_surcharge").alias("revenue"))
 
 
-def order_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_profit(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What each delivery leaves once the runner is paid."""
-    profits = pricing.order_profit(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
+    profits = pricing.order_profit(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
     return pricing.as_doubles(profits, "profit")
 
 
-def total_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_profit(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What all deliveries leave once the runners are paid."""
-    profits = pricing.order_profit(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES))
+    profits = pricing.order_profit(*read_tables(spark, data_dir, LINES, RUNS, PIZZA_NAMES), prices)
     return pricing.as_doubles(pricing.total_profit(profits), "profit")
 
 
-def runner_weekly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_weekly_pay(
+    spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """What each runner is owed for each week from Friday to Thursday."""
     pay = pricing.runner_weekly_pay(read_table(spark, data_dir, RUNS))
     return pricing.as_doubles(pay, "total_km", "pay")

@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.restaurant import baskets, membership, points, purchases
-from tillwise.plans.restaurant.purchases import priced_sales, to_visits
+from tillwise.plans.restaurant.points import DEFAULT_SCHEME, PointsScheme
+from tillwise.plans.restaurant.purchases import BONUS_DISH, priced_sales, to_visits
 from tillwise.sources.dataset import read_table, read_tables
 from tillwise.sources.schemas import MEMBERS, MENU, SALES
 
@@ -84,23 +85,43 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.member_cohort_retention(*read_tables(spark, data_dir, SALES, MEMBERS))
 
 
-def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bonus_dish: str = BONUS_DISH,
+    scheme: PointsScheme = DEFAULT_SCHEME,
+) -> DataFrame:
     """How many points each customer would have without the promotion for new members."""
-    return points.loyalty_points(priced_sales(*read_tables(spark, data_dir, SALES, MENU)))
+    sales, menu = read_tables(spark, data_dir, SALES, MENU)
+    return points.loyalty_points(priced_sales(sales, menu, bonus_dish), scheme)
 
 
-def legacy_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_promo_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    excluded_customer: str = points.EXCLUDED_CUSTOMER,
+    bonus_dish: str = BONUS_DISH,
+    scheme: PointsScheme = DEFAULT_SCHEME,
+) -> DataFrame:
     """Points by the old rule, in which the n sales of a promotion day each count n times."""
     sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
-    return points.legacy_promo_points(to_visits(priced_sales(sales, menu)), members)
+    visits = to_visits(priced_sales(sales, menu, bonus_dish))
+    return points.legacy_promo_points(visits, members, excluded_customer, scheme)
 
 
 def member_statement(
-    spark: SparkSession, data_dir: str, *, as_of: datetime.date = points.STATEMENT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime.date = points.STATEMENT_DATE,
+    bonus_dish: str = BONUS_DISH,
+    scheme: PointsScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
     """How many points each member had on the statement date, first-week promotion included."""
     sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
-    return points.member_statement(priced_sales(sales, menu), members, as_of)
+    return points.member_statement(priced_sales(sales, menu, bonus_dish), members, as_of, scheme)
 
 
 def points_after_lapses(
@@ -109,10 +130,13 @@ def points_after_lapses(
     *,
     as_of: datetime.date = points.STATEMENT_DATE,
     lapse_days: int = points.LAPSE_DAYS,
+    bonus_dish: str = BONUS_DISH,
+    scheme: PointsScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
     """How many points each customer would lose if a long absence wiped them out."""
-    visits = to_visits(priced_sales(*read_tables(spark, data_dir, SALES, MENU)))
-    return points.points_after_lapses(visits, as_of, lapse_days)
+    sales, menu = read_tables(spark, data_dir, SALES, MENU)
+    visits = to_visits(priced_sales(sales, menu, bonus_dish))
+    return points.points_after_lapses(visits, as_of, lapse_days, scheme)
 
 
 def flag_promo_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
