@@ -12,6 +12,7 @@ from tests.support.tables import sample_dir
 from tillwise.catalog import entry_points
 from tillwise.operators.list_lookup import INLINE_ENTRIES_SETTING
 from tillwise.operators.skew import HOT_TASK_ROWS_SETTING
+from tillwise.plans.delivery.waits import CROWDED_ORDER_RUNS_SETTING
 from tillwise.sql_specs import sql_spec
 
 ENTRY_POINTS = entry_points()
@@ -23,6 +24,7 @@ STRAINED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     HOT_TASK_ROWS_SETTING: "1",
     INLINE_ENTRIES_SETTING: "3",
+    CROWDED_ORDER_RUNS_SETTING: "2",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
 }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.joins import merge_summaries
 from tillwise.plans.delivery import orders, pricing, runners, trips, waits
+from tillwise.plans.delivery.runs import weigh_by_deliveries
 from tillwise.plans.restaurant import membership, points, purchases
 from tillwise.plans.restaurant.summary import customer_summary
 from tillwise.sources import schemas
@@ -106,12 +107,16 @@ def revenue_and_profit_report(
     *,
     prices: pricing.PriceList = pricing.DEFAULT_PRICES,
 ) -> DataFrame:
-    """Publish priced lines and profit per order; returns the revenue by scheme and the profit."""
+    """Publish priced lines and profit per order; returns the revenue by scheme and the profit.
+
+    Each delivered line is stored once, with the number of its order's `deliveries`.
+    """
     lines, runs, names = Dataset(spark, data_dir).read_checked(LINES, RUNS, schemas.PIZZA_NAMES)
     output = Dataset.for_output(spark, output_dir)
+    costs = pricing.numbered_costs(lines, names, prices)
     stored = output.publish(
         {
-            "priced_lines": pricing.priced_lines(lines, runs, names, prices),
+            "priced_lines": weigh_by_deliveries(costs, runs),
             "order_profit": pricing.order_profit(lines, runs, names, prices),
         }
     )

@@ -85,21 +85,28 @@ def with_costs(lines: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_P
     )
 
 
+def numbered_costs(
+    lines: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
+    """Each line as its order, customer and number, with its `COSTS`."""
+    costed = with_costs(numbered_lines(lines), names, prices)
+    return costed.select("order_id", "customer_id", "rnum", *COSTS)
+
+
 def priced_lines(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
-    """Each numbered line with its costs, once per delivered run of its order."""
-    numbered = with_costs(numbered_lines(lines), names, prices)
-    costed = numbered.select("order_id", "customer_id", "rnum", *COSTS)
+    """The `numbered_costs`, once per delivered run of their order."""
+    delivered = runs.where(is_delivered()).select("order_id")
     # A plain join reuses the numbering's shuffle. If an order is hot there is none to reuse, and
     # Spark splits that order in the new one.
-    return costed.join(runs.where(is_delivered()).select("order_id"), "order_id")
+    return numbered_costs(lines, names, prices).join(delivered, "order_id")
 
 
-def revenue_totals(priced: DataFrame) -> DataFrame:
-    """One row: the revenue of `priced_lines` under each of the three price schemes."""
-    listed, base, extras, surcharges = map(F.sum, COSTS)
-    return priced.agg(
+def revenue_totals(costs: DataFrame) -> DataFrame:
+    """One row: the revenue under each price scheme, from `COSTS` and their `deliveries`."""
+    listed, base, extras, surcharges = (F.sum(F.col(cost) * F.col("deliveries")) for cost in COSTS)
+    return costs.agg(
         listed.alias("base_revenue"),
         (base + extras).alias("revenue_with_extras"),
         (base + extras + surcharges).alias("revenue_with_surcharge"),
@@ -109,11 +116,10 @@ def revenue_totals(priced: DataFrame) -> DataFrame:
 def revenue(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
-    """The same `revenue_totals` from sums per order, without numbering or listing any line."""
+    """The `revenue_totals` from sums per order, without numbering or listing any line."""
     orders = with_costs(lines, names, prices).groupBy("order_id")
     sums = orders.agg(*(F.sum(cost).alias(cost) for cost in COSTS))
-    charged = {cost: F.col(cost) * F.col("deliveries") for cost in COSTS}
-    return revenue_totals(sums.join(deliveries_per_order(runs), "order_id").withColumns(charged))
+    return revenue_totals(sums.join(deliveries_per_order(runs), "order_id"))
 
 
 def order_profit(

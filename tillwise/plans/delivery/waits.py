@@ -6,41 +6,62 @@ Older reports kept only the minute field of that span, so 75 minutes showed as 1
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import elapsed_minutes, elapsed_seconds, minute_field
-from tillwise.operators.joins import lookup, without_nulls
-from tillwise.plans.delivery.runs import delivered_runs, order_headers
+from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.plans.delivery import crowded_orders
+from tillwise.plans.delivery.runs import delivered_runs, deliveries_per_order, order_headers
+from tillwise.scratch import materialize
 
+# An order with more deliveries than this is not paired with its lines; see `crowded_orders`.
+CROWDED_ORDER_RUNS_SETTING = "spark.tillwise.crowdedOrderRuns"
+DEFAULT_CROWDED_ORDER_RUNS = 50
 
-def _line_waits(lines: DataFrame, runs: DataFrame, *run_keys: str) -> DataFrame:
-    """Each order's waits in `elapsed` minutes, with the number of line and run `pairs` behind each.
+_Pairing = Callable[[DataFrame, DataFrame], DataFrame]
 
-    Both sides are reduced to their distinct times first, so pizzas and resent runs add no rows.
-    An order gives more than one row only if its lines disagree on the time or it has several
-    pickups; the cost is the product of those two counts.
-    """
-    ordered = lines.groupBy("order_id", "order_time").agg(F.count("*").alias("lines"))
-    picked_up = (
-        delivered_runs(runs)
-        .groupBy("order_id", "pickup_at", *run_keys)
-        .agg(F.count("*").alias("runs"))
-    )
-    return lookup(ordered, picked_up, "order_id").select(
-        "order_id",
-        *run_keys,
-        elapsed_minutes("order_time", "pickup_at").alias("elapsed"),
-        (F.col("lines") * F.col("runs")).alias("pairs"),
+
+def _over_pairs(
+    lines: DataFrame, runs: DataFrame, usual: _Pairing, crowded: _Pairing, *run_keys: str
+) -> DataFrame:
+    """Reduce lines and runs to their distinct times, and hand each order to one of two methods."""
+
+    def times(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ordered = lines.groupBy("order_id", "order_time")
+        picked_up = delivered_runs(runs).groupBy("order_id", "pickup_at", *run_keys)
+        return ordered.agg(F.count("*").alias("lines")), picked_up.agg(F.count("*").alias("runs"))
+
+    limit = runs.sparkSession.conf.get(CROWDED_ORDER_RUNS_SETTING, str(DEFAULT_CROWDED_ORDER_RUNS))
+    ids = deliveries_per_order(runs).where(F.col("deliveries") > int(limit)).select("order_id")
+    if ids.isEmpty():
+        return usual(*times(lines, runs))
+    ids = materialize(ids, "crowded-orders")
+    few = times(*(lookup(rows, ids, "order_id", "left_anti") for rows in (lines, runs)))
+    many = times(*(lookup(rows, ids, "order_id", "left_semi") for rows in (lines, runs)))
+    return stack(usual(*few), crowded(*(materialize(rows, "crowded-times") for rows in many)))
+
+
+def _paired_waits(ordered: DataFrame, picked_up: DataFrame) -> DataFrame:
+    elapsed, pairs = elapsed_minutes("order_time", "pickup_at"), F.col("lines") * F.col("runs")
+    return lookup(ordered, picked_up, "order_id").withColumns({"elapsed": elapsed, "pairs": pairs})
+
+
+def _paired_minute_fields(ordered: DataFrame, picked_up: DataFrame) -> DataFrame:
+    return _paired_waits(ordered, picked_up).select(
+        "runner_id",
+        (minute_field("elapsed") * F.col("pairs")).alias("total"),
+        F.when(F.isnotnull("elapsed"), F.col("pairs")).alias("timed"),
     )
 
 
 def legacy_pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Each runner's mean minute field of the wait, with every pizza counting once."""
-    total = F.sum(minute_field("elapsed") * F.col("pairs"))
-    timed = F.sum(F.when(F.isnotnull("elapsed"), F.col("pairs")))
-    waits = _line_waits(lines, runs, "runner_id")
-    return waits.groupBy("runner_id").agg((total / timed).alias("pickup_avg_min"))
+    methods = _paired_minute_fields, crowded_orders.minute_field_totals
+    by_runner = _over_pairs(lines, runs, *methods, "runner_id").groupBy("runner_id")
+    return by_runner.agg((F.sum("total") / F.sum("timed")).alias("pickup_avg_min"))
 
 
 def pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -60,7 +81,7 @@ def prep_time_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
     `pizza_time_asked` the elapsed minutes.
     """
     orders = (
-        _line_waits(lines, runs)
+        _over_pairs(lines, runs, _paired_waits, crowded_orders.distinct_waits)
         .groupBy("order_id", "elapsed")
         .agg(F.sum("pairs").alias("pairs"))
         .groupBy("order_id")

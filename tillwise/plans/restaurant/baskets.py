@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.skew import shuffle_partitions
 from tillwise.scratch import materialize
 
 _BASKET = ("customer_id", "order_date")
@@ -35,7 +36,8 @@ def frequent_product_sets(
     sold = without_nulls(sales, *_BASKET, "product_id")
     total = sold.select(*_BASKET).distinct().count()
     needed = max(min_baskets, math.ceil(min_support * total))
-    tails = materialize(_baskets(sold, needed), "baskets")
+    # A basket costs far more than its bytes suggest, so Spark must not merge these partitions.
+    tails = materialize(_baskets(sold, needed).repartition(shuffle_partitions(sales)), "baskets")
     levels: list[DataFrame] = []
     for size in range(1, max_size + 1):
         if levels:
