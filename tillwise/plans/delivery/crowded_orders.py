@@ -34,7 +34,8 @@ def minute_field_totals(ordered: DataFrame, picked_up: DataFrame) -> DataFrame:
     as in subtraction by hand. The first part sums per side. Each correction applies if the order
     exceeds the pickup in one respect, so it only takes a count of such lines for each pickup.
     """
-    lines, runs = F.col("lines"), F.col("runs")
+    # Decimals, because there can be more pairs than a bigint holds.
+    lines, runs = F.col("lines"), F.col("runs").cast("decimal(19,0)")
     clocks = ordered.groupBy("order_id").agg(
         F.sum(F.when(F.isnotnull("order_time"), lines)).alias("lines"),
         F.sum(F.minute("order_time") * lines).alias("clock_minutes"),

@@ -61,7 +61,7 @@ def legacy_pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Each runner's mean minute field of the wait, with every pizza counting once."""
     methods = _paired_minute_fields, crowded_orders.minute_field_totals
     by_runner = _over_pairs(lines, runs, *methods, "runner_id").groupBy("runner_id")
-    return by_runner.agg((F.sum("total") / F.sum("timed")).alias("pickup_avg_min"))
+    return by_runner.agg((F.sum("total").cast("double") / F.sum("timed")).alias("pickup_avg_min"))
 
 
 def pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
