@@ -11,7 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import filled_in
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffle files behind a finished write again. Left to the garbage collector,
+# those of all the steps of a job would fill the executors' disks together.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,5 +53,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, as Parquet, so that later plans see their true size and prune columns."""
     folder = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    with filled_in(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

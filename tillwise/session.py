@@ -6,7 +6,8 @@ session's time zone or on ANSI mode.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,14 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+@contextmanager
+def filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those defaults that the session leaves open, for the length of a `with` block."""
+    applied = fill_in_settings(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

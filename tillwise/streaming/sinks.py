@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.scratch import is_local
-from tillwise.session import fill_in_settings
+from tillwise.session import filled_in
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.literals import literal_rows
 from tillwise.sources.stored_table import StoredTable
@@ -93,16 +93,10 @@ def _writer(rows: DataFrame, output: Dataset, name: str, interval: str | None) -
     return writer.trigger(processingTime=interval)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> AbstractContextManager:
     """Fill in the state settings that the session leaves open, while a query copies them."""
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # Every partition is a state store, and a stream cannot merge Spark's default of 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    filled = fill_in_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
+    return filled_in(spark, settings)
