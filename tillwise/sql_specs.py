@@ -29,8 +29,8 @@ def _views_used(statement: str, views: dict[str, str]) -> dict[str, str]:
 def sql_spec(entry_point: Callable) -> str | None:
     """One self-contained statement with the entry point's result; None if SQL cannot state it."""
     package = entry_point.__module__.rpartition(".")[0]
-    source = files(package).joinpath("sql", f"{entry_point.__name__}.sql")
-    if not source.is_file():
+    source = package and files(package).joinpath("sql", f"{entry_point.__name__}.sql")
+    if not source or not source.is_file():
         return None
     statement = source.read_text("utf-8")
     views = [f"{name} AS (\n{body})" for name, body in _views_used(statement, _views()).items()]
