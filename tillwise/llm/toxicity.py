@@ -1,8 +1,7 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-The classifier is a noisy-OR: each cue in a text, a word or the start or end of one, makes it toxic
-with a chance of its own. One insult therefore counts as much in a long text as in a short one, and
-no amount of harmless text adds up to one.
+The classifier is a sparse logistic regression on how densely a text uses its cues: words, and
+beginnings or endings of words. No weight is negative, so harmless words cannot cancel an insult.
 """
 
 from __future__ import annotations
@@ -22,34 +21,36 @@ from tillwise.llm.tasks import per_text
 from tillwise.llm.words import Words, encode_words, letter_words
 from tillwise.scratch import materialize
 
-PREFIX_LETTERS = (5, 7)
+PREFIX_LETTERS = (3, 4, 5, 7)
 SUFFIX_LETTERS = (5,)
-# In training, a toxic text is explained by at most this many of its cues, strongest first.
+# A use of a cue counts 1 in a text of this many words, and less than in proportion in a longer one.
+TYPICAL_WORDS = 50
+DILUTION = 0.75
+# In training, a text is described by at most this many candidate cues, the likeliest first.
 CUES_PER_EXAMPLE = 64
-# The prior: a cue must explain more than this many texts, and counts as seen in this many others.
-CUE_DISCOUNT = 0.4
-CUE_DOUBT = 0.2
-FITTING_STEPS = 300
+# What a unit of weight costs, in nats.
+SPARSITY = 0.2
+FITTING_STEPS = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`chances[i]` is how often `cues[i]` makes a text toxic; `leak` how often nothing does."""
+    """The log-odds of a toxic text are `bias` plus the diluted `weights` of all uses of `cues`."""
 
     deobfuscator: Deobfuscator
     cues: pa.Array
-    chances: np.ndarray
-    leak: float
+    weights: np.ndarray
+    bias: float
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's chance of being toxic, and the cues found in it."""
-        found = _find_cues(self.deobfuscator.restore_all(texts), self.cues)
-        harmless = ragged.sums(np.log1p(-self.chances)[found.codes], found.offsets)
-        return 1 - (1 - self.leak) * np.exp(harmless), found.as_lists()
+        uses, worth = _find_cues(self.deobfuscator.restore_all(texts), self.cues)
+        evidence = ragged.sums(self.weights[uses.codes], uses.offsets) * worth
+        return _chance(self.bias + evidence), uses.distinct().as_lists()
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 20_000
+    documents: DataFrame, labels: DataFrame, *, max_examples: int = 10_000, max_cues: int = 2000
 ) -> ToxicityModel:
     """Learn spelling from all `documents`, and cues from those that `labels` marks as `toxic`.
 
@@ -60,29 +61,12 @@ def fit_toxicity(
     deobfuscator = Deobfuscator.fit(documents)
     sample = labelled_sample(documents, "text", labels, "toxic", max_examples)
     sample = materialize(restore_texts(sample, deobfuscator).drop("text"), "toxicity-examples")
-
-    terms = per_text(_distinct_terms, "terms array<string>", "restored")["terms"]
-    counts = (
-        sample.select("label", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-        .where("toxic >= 2 AND 2 * toxic > texts")
-        .orderBy(F.desc(F.expr("toxic * toxic / texts")), "term")
-        .limit(max_cues)
-        .toArrow()
-    )
-    candidates = counts["term"].combine_chunks()
-
-    def strongest(texts: pa.Array) -> list[pa.Array]:
-        found = _find_cues(texts, candidates)
-        ranks = pa.ListArray.from_arrays(found.offsets, found.codes)
-        return [pc.list_slice(ranks, 0, CUES_PER_EXAMPLE)]
-
-    ranks = per_text(strongest, "ranks array<long>", "restored")["ranks"]
-    toxic = sample.where("label = 1").select("doc_id", ranks.alias("ranks")).toArrow()
-    examples = toxic.sort_by("doc_id")["ranks"].combine_chunks()
-    chances, leak = _fit_noisy_or(examples, counts["texts"].to_numpy(), sample.count())
-    return ToxicityModel(deobfuscator, candidates.filter(chances > 0), chances[chances > 0], leak)
+    candidates = _typical_terms(sample, max_cues)
+    schema = "cues array<long>, densities array<double>"
+    described = per_text(lambda texts: _describe(texts, candidates), schema, "restored")
+    examples = sample.withColumns(described).drop("restored").toArrow().sort_by("doc_id")
+    weights, bias = _fit_weights(examples, len(candidates))
+    return ToxicityModel(deobfuscator, candidates.filter(weights > 0), weights[weights > 0], bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,28 +97,63 @@ def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
     return [words.expand(_terms_of(words.vocabulary)).distinct().as_lists()]
 
 
-def _find_cues(texts: pa.Array, cues: pa.Array) -> Words:
-    """The cues in each text, once each and in the order of `cues`."""
+def _typical_terms(sample: DataFrame, limit: int) -> pa.Array:
+    """The terms whose texts are toxic more often than chance explains, the most telling first."""
+    toxic, texts = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    rate = (toxic + 0.5) / (texts + 1)
+    expected = F.col("texts") * rate
+    surplus = (F.col("toxic") - expected) / F.sqrt(expected + 1)
+    terms = per_text(_distinct_terms, "terms array<string>", "restored")["terms"]
+    best = (
+        sample.select("label", F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        .where(surplus > 0)
+        .orderBy(surplus.desc(), "term")
+        .limit(limit)
+    )
+    return best.toArrow()["term"].combine_chunks()
+
+
+def _find_cues(texts: pa.Array, cues: pa.Array) -> tuple[Words, np.ndarray]:
+    """Every use of a cue in each text, and what one use is worth there."""
     words = letter_words(texts)
     terms = _terms_of(words.vocabulary)
     ranks = pc.index_in(terms.vocabulary, cues).fill_null(-1).to_numpy()[terms.codes]
     cues_by_word = Words(cues, ranks[ranks >= 0], ragged.offsets_of(ranks >= 0)[terms.offsets])
-    return words.expand(cues_by_word).distinct()
+    worth = (2 * TYPICAL_WORDS / (np.diff(words.offsets) + TYPICAL_WORDS)) ** DILUTION
+    return words.expand(cues_by_word), worth
 
 
-def _fit_noisy_or(toxic: pa.Array, texts_with: np.ndarray, texts: int) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation over the cues of the toxic examples.
+def _describe(texts: pa.Array, candidates: pa.Array) -> tuple[list, list]:
+    uses, worth = _find_cues(texts, candidates)
+    found = [np.unique_counts(own) for own in np.split(uses.codes, uses.offsets[1:-1])]
+    densities = [each.counts[:CUES_PER_EXAMPLE] * unit for each, unit in zip(found, worth)]
+    return [each.values[:CUES_PER_EXAMPLE].astype(np.int64) for each in found], densities
 
-    Clean examples matter only through `texts_with`, the number of all examples that hold each cue.
-    The prior wears down every cue that only occurs beside better ones, until it is zero.
-    """
-    cue = toxic.flatten().to_numpy()
-    offsets = ragged.offsets_of(pc.list_value_length(toxic).to_numpy())
-    example = ragged.owners_of(offsets)
-    chances, leak = np.full(len(texts_with), 0.1), 0.01
+
+def _fit_weights(examples: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
+    """Projected gradient descent with momentum, each step scaled by a bound on the curvature."""
+    cue, density = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "densities"))
+    offsets = ragged.offsets_of(pc.list_value_length(examples["cues"]).to_numpy())
+    example, toxic = ragged.owners_of(offsets), examples["label"].to_numpy()
+    load = 1 + ragged.sums(density, offsets)
+
+    def totals(per_example: np.ndarray) -> np.ndarray:
+        by_cue = np.bincount(cue, density * per_example[example], cue_count)
+        return np.append(by_cue, per_example.sum())
+
+    # The last value is the bias. Its cost leaves a model without examples on the clean side.
+    lowest = np.append(np.zeros(cue_count), -np.log(len(toxic) + 10))
+    values = earlier = np.zeros(cue_count + 1)
     for _ in range(FITTING_STEPS):
-        scores = 1 - (1 - leak) * np.exp(ragged.sums(np.log1p(-chances)[cue], offsets))
-        explained = chances * np.bincount(cue, 1 / scores[example], len(chances))
-        chances = np.maximum(explained - CUE_DISCOUNT, 0) / (texts_with + CUE_DOUBT)
-        leak = (leak * np.sum(1 / scores) + 0.1) / (texts + 1)
-    return chances, float(leak)
+        ahead = values + 0.9 * (values - earlier)
+        chances = _chance(ahead[-1] + ragged.sums(ahead[cue] * density, offsets))
+        curvature = totals(chances * (1 - chances) * load) + 1
+        step = np.clip((totals(chances - toxic) + SPARSITY) / curvature, -1, 1)
+        values, earlier = np.maximum(ahead - step, lowest), values
+    return values[:-1], float(values[-1])
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
