@@ -45,8 +45,9 @@ SPACERS = " .-_*~/­​‌‍"
 
 LOOKALIKE_COST = 2.0
 SPACER_COST = 1.5
-# Keeping a sign between two letters is itself unusual, which the letters alone do not show.
-INNER_SIGN_COST = 4.0
+# A sign right before a letter is rarely meant as itself, unless it is one that may open a word.
+STRAY_SIGN_COST = 4.0
+OPENING_SIGNS = "(*"
 # Honest words double letters, but hardly ever triple them.
 DOUBLING_COST = 6.0
 STRETCHING_COST = 0.1
@@ -61,6 +62,7 @@ _LOOKALIKE, _SPACER = (f"[{re.escape(''.join(signs))}]" for signs in (LOOKALIKES
 _LETTER = re.compile(r"[^\W\d_]")
 _HAS_READINGS = re.compile(rf"{_LOOKALIKE}|(\w)\1|{_SPACER}\w")
 _SPACED_OUT = re.compile(rf"(?<!\w)((?:(?:\w|{_LOOKALIKE}) ){{2,}}(?:\w|{_LOOKALIKE}))(?!\w)")
+_RUN = re.compile(rf"(\w|{_LOOKALIKE})(?:{_SPACER}?\1)+")
 _LONE_CHARACTER = re.compile(r" \S \S(?!\w)")
 
 
@@ -135,23 +137,32 @@ def restore_texts(documents: DataFrame, deobfuscator: Deobfuscator) -> DataFrame
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     """The readings of each character with their channel costs, and last the end of the word."""
+    repeats = _repeats(token)
     for index, character in enumerate(token):
         readings = [(character, 0.0)]
         if not character.isalpha():
-            inside = 0 < index < len(token) - 1
-            joins = inside and token[index - 1].isalnum() and token[index + 1].isalnum()
-            if joins and character in LOOKALIKES and not character.isdigit():
-                readings = [(character, INNER_SIGN_COST)]
+            opens = character in OPENING_SIGNS and not token[index - 1 : index].isalnum()
+            is_sign = character in LOOKALIKES and not character.isdigit()
+            if is_sign and not opens and token[index + 1 : index + 2].isalnum():
+                readings = [(character, STRAY_SIGN_COST)]
             readings += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
-            if inside and character in SPACERS:
+            if character in SPACERS and 0 < index < len(token) - 1:
                 readings.append(("", SPACER_COST))
-        if index and token[index - 1] == character:
-            stretched = character * 3 in token[max(index - 2, 0) : index + 2]
-            readings.append(("", STRETCHING_COST if stretched else DOUBLING_COST))
+        if index in repeats:
+            readings.append(("", repeats[index]))
         yield readings
     yield [(" ", 0.0)]
 
 
+def _repeats(token: str) -> dict[int, float]:
+    """The places that repeat the character before, spacers aside, and the cost of skipping each."""
+    costs = {}
+    for run in _RUN.finditer(token):
+        _, *places = (place for place in range(*run.span()) if token[place] == run[1])
+        costs |= dict.fromkeys(places, STRETCHING_COST if len(places) > 1 else DOUBLING_COST)
+    return costs
+
+
 def _symbol(character: str) -> int:
     if "a" <= character <= "z":
         return _LETTER_A + ord(character) - ord("a")
