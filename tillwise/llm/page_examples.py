@@ -69,7 +69,7 @@ class PageComposer:
     def __init__(self, words: Sequence[str]) -> None:
         self._words = [escape(word.replace(_ARTICLE_MARK, "")) for word in words] or ["text"]
         self._rng = random.Random(0)
-        self._semantic = self._named = 0.0
+        self._semantic = self._named = self._clutter = 0.0
 
     def example(self) -> Example:
         """The blocks of one new page, labelled 1 in the article and 0 elsewhere."""
@@ -80,7 +80,9 @@ class PageComposer:
     def _page(self) -> str:
         styles = [(1, 0), (1, 1), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0, 0)]
         self._semantic, self._named = self._rng.choice(styles)
-        middle = self._some(0.15, "menu", "advert", "notice") + self._article()
+        self._clutter = self._rng.choices([0, 0.4, 1], [1, 2, 7])[0]
+        core = self._article() if self._chance(0.95) else self._furniture("menu")
+        middle = self._some(0.15, "menu", "advert", "notice") + core
         middle += self._some(0.25, "sharing", "comments", "sidebar", "advert", "form")
         if self._chance(0.5):
             middle = self._wrap(middle, "main", ARTICLE_NAMES)
@@ -92,7 +94,7 @@ class PageComposer:
     def _article(self) -> str:
         paragraph = self._rng.choices(["p", "div"], [6, 1])[0]
         title = f"<h1>{self._own(2, 12)}</h1>" if self._chance(0.8) else ""
-        parts = [f"<{paragraph}>{self._own(5, 120)}</{paragraph}>"]
+        parts = [f"<{paragraph}>{self._own(1, 120)}</{paragraph}>"]
         for _ in range(self._count(1, 24) - 1):
             parts.append(self._article_part(paragraph))
             parts.append(self._some(0.02, "advert", "sidebar", "form", "sharing", "notice"))
@@ -162,7 +164,7 @@ class PageComposer:
         return "<ul><li>" + "<li>".join(links) + "</ul>"
 
     def _some(self, chance: float, *kinds: str) -> str:
-        chosen = [kind for kind in kinds if self._chance(chance)]
+        chosen = [kind for kind in kinds if self._chance(chance * self._clutter)]
         return "".join(map(self._furniture, self._rng.sample(chosen, len(chosen))))
 
     def _wrap(self, inner: str, tag: str, names: Sequence[str]) -> str:
