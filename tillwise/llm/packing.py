@@ -19,7 +19,6 @@ def unpack(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFr
     """The packed rows again, followed by `added` columns, which replace any of the same name."""
     added = added or {}
     own = [name for name in rows.schema["packed"].dataType.names if name.lower() not in added]
-    return rows.select(
-        *(F.col("packed")[name].alias(name) for name in own),
-        *(column.alias(name) for name, column in added.items()),
-    )
+    # Computed first, or a name inside a lambda could resolve to one of the unpacked columns.
+    results = rows.select("packed", *(column.alias(name) for name, column in added.items()))
+    return results.select(*(F.col("packed")[name].alias(name) for name in own), *added)
