@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 
 def plan_of(result: DataFrame) -> str:
@@ -14,3 +19,29 @@ def executed_plan_of(result: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution settled on."""
     result.toArrow()
     return plan_of(result)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plans of everything that the enclosed code writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+def scans_of(table: str, *plans: str) -> list[str]:
+    """The steps of the plans that read a plain table."""
+    steps = (step for plan in plans for step in plan.splitlines())
+    return [step for step in steps if "FileScan" in step and f"/{table}.parquet" in step]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The greatest share of the rows that one task of the last stage emits."""
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return max(each["counts"].as_py() for each in tasks.value_counts()) / len(tasks)

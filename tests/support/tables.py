@@ -23,6 +23,8 @@ time = datetime.datetime.fromisoformat
 
 def sample_dir(scale: str) -> str:
     """The sample dataset of one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample dataset {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
