@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +15,10 @@ from tillwise.llm.union_find import with_roots
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 
-# In UTF-32 a character has a fixed width, so a shingle is found without walking along the line.
-_CHARACTER_BYTES = 4
 # A row carries this many shingles, which share one visit to the aggregation buffer.
-_SHINGLES_PER_ROW = 4
+_SHINGLES_PER_ROW = 16
+# The golden ratio in 64 bits. Its multiples are spread as evenly as can be.
+_GOLDEN_STEP = 0x9E3779B97F4A7C15
 _DOCUMENT = ["doc_id", "version"]
 
 
@@ -39,28 +38,32 @@ class LineMinHash:
         return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern), 1))
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """The distinct rows of `lines`, with `line` replaced by its band keys, `buckets`."""
+        """The distinct rows of `lines`, with `line` replaced by its band keys, `buckets`.
+
+        Every shingle is hashed once, and each minimum is taken with other bits of the hashes
+        flipped. Shingles are cut from UTF-16 here, which halves the bytes to hash; the rare
+        character that takes two units there only makes its shingles shorter.
+        """
         keys = [name for name in lines.columns if name != "line"]
-        width = self.shingle_chars * _CHARACTER_BYTES
+        width = 2 * self.shingle_chars
         last = F.greatest(F.length("wide") - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES * _SHINGLES_PER_ROW))
+        starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
 
         def shingle_hash(index: int) -> Column:
-            start = F.least(F.col("start") + index * _CHARACTER_BYTES, last)
-            return F.shiftrightunsigned(F.xxhash64(F.substring("wide", start, width)), 32)
+            return F.xxhash64(F.substring("wide", F.least(F.col("start") + 2 * index, last), width))
 
-        def minimum(seed: int) -> Column:
-            # Multiplying by an odd number permutes the 32-bit values, and cannot overflow a bigint.
-            odd = random.Random(seed).getrandbits(31) | 1
-            return F.min(F.least(*((F.col(name) * odd).bitwiseAND(2**32 - 1) for name in hashes)))
+        def minimum(index: int) -> Column:
+            flips = index * _GOLDEN_STEP % 2**64 - 2**63
+            return F.expr(f"min(least({', '.join(f'{name} ^ {flips}L' for name in hashes)}))")
 
         hashes = {f"hash_{index}": shingle_hash(index) for index in range(_SHINGLES_PER_ROW)}
+        minima = list(map(minimum, range(self.bands * self.band_rows)))
         buckets = [
-            F.xxhash64(F.lit(first), *map(minimum, range(first, first + self.band_rows)))
-            for first in range(0, self.bands * self.band_rows, self.band_rows)
+            F.xxhash64(*minima[first : first + self.band_rows])
+            for first in range(0, len(minima), self.band_rows)
         ]
         return (
-            lines.select(*keys, F.encode("line", "UTF-32").alias("wide"))
+            lines.select(*keys, F.encode("line", "UTF-16BE").alias("wide"))
             .select("*", F.explode(starts).alias("start"))
             .withColumns(hashes)
             .groupBy(*keys)
