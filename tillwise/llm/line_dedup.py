@@ -32,10 +32,18 @@ class LineMinHash:
     band_rows: int = 3
 
     def shingles(self, line: Column) -> Column:
-        """The distinct runs of `shingle_chars` characters; a shorter line is its only shingle."""
-        width = self.shingle_chars
-        pattern = rf"(?s)(?=(.{{{width}}}|\A.{{1,{width}}}\z))."
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern), 1))
+        """64-bit hashes of the distinct runs of `shingle_chars` characters, or of a shorter line.
+
+        In UTF-32 every character has four bytes, so a run is found without walking along the line.
+        """
+        width = 4 * self.shingle_chars
+
+        def hashes(wide: Column) -> Column:
+            starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(4))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
+
+        # As a lambda's argument the bytes are encoded once, and not copied for each shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
     def sign(self, lines: DataFrame) -> DataFrame:
         """The distinct rows of `lines`, with `line` replaced by its band keys, `buckets`.
@@ -46,7 +54,7 @@ class LineMinHash:
         """
         keys = [name for name in lines.columns if name != "line"]
         width = 2 * self.shingle_chars
-        last = F.greatest(F.length("wide") - width + 1, F.lit(1))
+        last = _last_start(F.col("wide"), width)
         starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
 
         def shingle_hash(index: int) -> Column:
@@ -132,6 +140,10 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
     )
 
 
+def _last_start(data: Column, width: int) -> Column:
+    return F.greatest(F.length(data) - width + 1, F.lit(1))
+
+
 def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
