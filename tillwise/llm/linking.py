@@ -128,7 +128,8 @@ def _prefix_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
     sets = lookup(items, similarity.contents, "item")
     sets = sets.select("item", "root", similarity.shingles(F.col("content")).alias("shingles"))
     sets = sets.withColumn("size", F.size("shingles"))
-    held = sets.select("item", "root", "size", F.explode("shingles").alias("shingle"))
+    # From a plain explode Spark would infer a filter, and for it shingle all items below the join.
+    held = sets.select("item", "root", "size", F.explode_outer("shingles").alias("shingle"))
     counts = held.groupBy("shingle").count().where("count > 1")
     remaining = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
     share, whole = similarity.threshold.as_integer_ratio()
