@@ -128,7 +128,9 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
 
     rooted = with_roots(texts.drop("content"), "item", roots, "root")
     family = {"item": F.coalesce("root", "item"), "proof": F.nvl2("root", F.lit(0), "proof")}
-    placed = lookup(signed.drop("buckets"), rooted, list(family), "left").withColumns(family)
+    copied = signed.groupBy("item").count().where("count > 1").select("item")
+    recurring = Sieve(copied.union(texts.select("item")), "item").passing(signed, "item")
+    placed = lookup(recurring.drop("buckets"), rooted, list(family), "left").withColumns(family)
     placed = placed.withColumn("place", nulls_last_key("doc_id", "line_no", "version"))
     firsts = placed.groupBy(*family).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     repeats = lookup(placed, firsts.where("lines > 1"), list(family)).where("place != first")
