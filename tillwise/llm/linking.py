@@ -45,11 +45,20 @@ class Similarity:
     screen: Callable[[DataFrame], DataFrame] | None = None
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs whose whole sets reach the threshold, in integer arithmetic."""
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        pairs = pairs.distinct() if self.screen is None else self.screen(pairs.distinct())
-        sets = lookup_roles(pairs, self.contents, {"a": "left", "b": "right"})
-        sets = sets.withColumns({side: self.shingles(F.col(side)) for side in ("left", "right")})
+        """The distinct pairs whose whole sets reach the threshold, in integer arithmetic.
+
+        `b` should be the end that recurs: its set is made once, before it meets its partners.
+        """
+        ends = F.greatest("a", "b"), F.least("a", "b")
+        other_end = ends[0].bitwiseXOR(ends[1]).bitwiseXOR(F.min("b"))
+        pairs = pairs.groupBy(*ends).agg(other_end.alias("a"), F.min("b").alias("b"))
+        pairs = pairs.select("a", "b")
+        pairs = materialize(pairs if self.screen is None else self.screen(pairs), "pairs")
+        recurring = lookup(self.contents, pairs.select(F.col("b").alias("item")).distinct(), "item")
+        right_sets = recurring.withColumn("content", self.shingles(F.col("content")))
+        sets = lookup_roles(pairs, self.contents, {"a": "left"})
+        sets = lookup_roles(sets, right_sets, {"b": "right"})
+        sets = sets.withColumn("left", self.shingles(F.col("left")))
         common = F.size(F.array_intersect("left", "right"))
         linked = F.size("right") <= self.reach(F.size("left"), common)
         verdicts = computed_once(sets.select("a", "b", linked.alias("linked")), "linked")
