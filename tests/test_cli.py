@@ -10,6 +10,7 @@ from tests.support.tables import date, rows_of
 from tillwise import catalog, cli
 from tillwise.jobs import menu_changes, reports
 from tillwise.plans.delivery.pricing import PriceList
+from tillwise.plans.restaurant.queries import points_after_lapses
 from tillwise.sources.schemas import RATINGS
 
 
@@ -48,6 +49,8 @@ def test_options_take_the_type_of_their_defaults():
     }
     loyalty = cli.read_options(reports.loyalty_report, [("as_of", "2021-06-30")])
     assert loyalty["as_of"] == date("2021-06-30")
+    lapses = cli.read_options(points_after_lapses, [("as_of", "2021-06-30")])
+    assert lapses["as_of"] == date("2021-06-30")
     menu = cli.read_options(menu_changes.add_menu_item, [("recipe", "9:1, 2")])
     assert menu["recipe"] == (9, "1, 2")
 

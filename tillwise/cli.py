@@ -6,34 +6,43 @@ import argparse
 import dataclasses
 import datetime
 import inspect
-from collections.abc import Sequence
+import typing
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import chain
+from types import ModuleType
 
 from tillwise import catalog
 from tillwise.session import build_session
 from tillwise.sources.dataset import Dataset
 
 _CELL_WIDTH = 60
-_READERS = {str: str, int: int, Decimal: Decimal, datetime.date: datetime.date.fromisoformat}
+_READERS = {kind: kind for kind in (str, int, float, Decimal)}
+_READERS[datetime.date] = datetime.date.fromisoformat
 
+Sections = Mapping[str, Sequence[ModuleType]]
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, sections: Sections = catalog.SECTIONS) -> None:
+    """Run a command on the entry points of the modules in `sections`."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        print(_listing())
+        print(_listing(sections))
     elif arguments.command == "sql":
         spark = build_session(arguments.master, dict(arguments.conf))
         Dataset(spark, arguments.data).create_views()
         spark.sql(arguments.statement).show(arguments.rows, _CELL_WIDTH)
     else:
-        _run(parser, arguments)
+        _run(parser, arguments, sections)
 
 
-def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    entry_point = catalog.entry_points().get(arguments.name)
+def _run(
+    parser: argparse.ArgumentParser, arguments: argparse.Namespace, sections: Sections
+) -> None:
+    entry_point = catalog.entry_points_of(*chain(*sections.values())).get(arguments.name)
     if entry_point is None:
-        parser.error(f"nothing is named {arguments.name!r}; see 'tillwise list'")
+        parser.error(f"nothing is named {arguments.name!r}; see the command 'list'")
     try:
         options = read_options(entry_point, arguments.set)
     except (ValueError, ArithmeticError) as problem:
@@ -63,6 +72,9 @@ def read_options(entry_point: catalog.EntryPoint, pairs: Sequence[tuple[str, str
         if field:
             value = _read_like(getattr(options[name], field), text)
             options[name] = dataclasses.replace(options[name], **{field: value})
+        elif options[name] is None:
+            kind, _ = typing.get_args(typing.get_type_hints(entry_point)[name])
+            options[name] = _READERS[kind](text)
         else:
             options[name] = _read_like(options[name], text)
     return options
@@ -85,9 +97,9 @@ def _read_like(example: object, text: str) -> object:
     return _READERS[type(example)](text)
 
 
-def _listing() -> str:
+def _listing(sections: Sections) -> str:
     lines = []
-    for section, modules in catalog.SECTIONS.items():
+    for section, modules in sections.items():
         lines.append(f"{section}:")
         for name, entry_point in catalog.entry_points_of(*modules).items():
             lines.append(f"  {name:<30}{inspect.getdoc(entry_point).splitlines()[0]}")

@@ -81,21 +81,23 @@ def member_statement(
 
 def points_after_lapses(
     visits: DataFrame,
-    as_of: datetime.date = STATEMENT_DATE,
+    as_of: datetime.date | None = None,
     lapse_days: int = LAPSE_DAYS,
     scheme: PointsScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Each known customer's regular points on `as_of`, split into `lapsed` and `balance`.
 
     This prices an expiry rule: all points are lost after more than `lapse_days` without a visit.
+    Without `as_of`, the day is that of anyone's last visit, so that every dated sale counts.
     """
-    today = date_literal(as_of)
+    day = date_literal(as_of) if as_of else visits.agg(F.max("order_date")).scalar()
     latest_first = Window.partitionBy("customer_id").orderBy(F.desc("order_date"))
-    absence = F.datediff(F.coalesce(F.lag("order_date").over(latest_first), today), "order_date")
+    absence = F.datediff(F.coalesce(F.lag("order_date").over(latest_first), "today"), "order_date")
     lost, earned = F.col("longest_absence_since") > lapse_days, scheme.regular_points()
     return (
         without_nulls(visits, "customer_id")
-        .where(F.col("order_date") <= today)
+        .withColumn("today", day)
+        .where(F.col("order_date") <= F.col("today"))
         .withColumn("absence", absence)
         .withColumn("longest_absence_since", F.max("absence").over(latest_first))
         .groupBy("customer_id")

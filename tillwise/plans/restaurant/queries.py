@@ -128,7 +128,7 @@ def points_after_lapses(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime.date = points.STATEMENT_DATE,
+    as_of: datetime.date | None = None,
     lapse_days: int = points.LAPSE_DAYS,
     bonus_dish: str = BONUS_DISH,
     scheme: PointsScheme = DEFAULT_SCHEME,

@@ -1,10 +1,10 @@
 WITH known AS (
-    SELECT * FROM restaurant_sales WHERE customer_id IS NOT NULL AND order_date <= DATE '2021-01-31'
+    SELECT * FROM restaurant_sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),
 lapses AS (
     SELECT customer_id, max(order_date) AS lost_until
     FROM known AS own
-    WHERE order_date + 90 < DATE '2021-01-31' AND NOT EXISTS (
+    WHERE order_date + 90 < (SELECT max(order_date) FROM restaurant_sales) AND NOT EXISTS (
         SELECT 1 FROM (SELECT DISTINCT customer_id, order_date FROM known)
         WHERE customer_id = own.customer_id AND order_date - own.order_date BETWEEN 1 AND 90
     )
