@@ -22,10 +22,10 @@ def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders were picked up in each calendar hour."""
+    """How many orders were picked up in each calendar hour, however often each was sent."""
     hour = times.hour_start("pickup_at").alias("hour_start")
     delivered = delivered_runs(read_table(spark, data_dir, RUNS))
-    return delivered.groupBy(hour).agg(F.count("*").alias("pickups"))
+    return delivered.groupBy(hour).agg(F.count_distinct("order_id").alias("pickups"))
 
 
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT date_trunc('hour', pickup_at) AS hour_start, count(*) AS pickups
+SELECT date_trunc('hour', pickup_at) AS hour_start, count(DISTINCT order_id) AS pickups
 FROM parsed_runs
 WHERE delivered
 GROUP BY ALL

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import rounded_ratio
-from tillwise.functions.times import day_of, elapsed_minutes, elapsed_seconds, weekday_name
+from tillwise.functions.numbers import rounded_ratio, whole_quotient
+from tillwise.functions.times import day_of, elapsed_seconds, weekday_name
 from tillwise.operators.evaluation import computed_once
-from tillwise.operators.joins import lookup, without_nulls
-from tillwise.operators.temporal import Nearest, Side, Total, inequality_join, running_aggregates
+from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.numbering import number_rows
+from tillwise.operators.temporal import Side, Total, running_aggregates
 from tillwise.plans.delivery.runs import delivered_runs, order_headers, orders_by_customer
 from tillwise.scratch import materialize
 
 PROMISED_MINUTES = 45
 REPEAT_MINUTES = 10
-# A longer duration is a typing error rather than time on the road.
-LONGEST_TRIP_MINUTES = 24 * 60
+
+_DAY_MINUTES = 24 * 60
+# No two pickups are further apart, so a trip that takes longer needs no time of arrival.
+_CALENDAR_MINUTES = 10_000 * 366 * _DAY_MINUTES
 
 
 def on_time_rates(
@@ -24,12 +27,14 @@ def on_time_rates(
 ) -> DataFrame:
     """The share of deliveries that reached the door in time, by weekday and hour of ordering.
 
-    The clock runs from an order's first line, through the pickup, to the end of the trip.
-    Deliveries with an unreadable time, or picked up before they were ordered, are left out.
+    The clock runs from an order's first line, through the pickup, to the end of the trip, and one
+    second too many is late. A resent record counts once. Deliveries with an unreadable time, or
+    picked up before they were ordered, are left out.
     """
-    pickups = computed_once(delivered_runs(runs), "pickup_at")
+    pickups = computed_once(delivered_runs(runs.distinct()), "pickup_at")
     matched = lookup(pickups, order_headers(lines), "order_id")
-    in_time = F.col("minutes") <= promised_minutes - elapsed_minutes("order_time", "pickup_at")
+    on_the_road = F.col("minutes").cast("decimal(20,0)") * 60
+    in_time = elapsed_seconds("order_time", "pickup_at") + on_the_road <= promised_minutes * 60
     slot = weekday_name("order_time").alias("weekday"), F.hour("order_time").alias("hour_of_day")
     return (
         matched.where(F.col("pickup_at") >= F.col("order_time"))
@@ -44,29 +49,46 @@ def runner_peak_load(runs: DataFrame) -> DataFrame:
     """For each runner and day, the deliveries begun and the most that were under way at a pickup.
 
     A peak above 1 means that a courier was double-booked, or shows how many riders an outside
-    fleet had out. A resent record counts once, and a trip is over at the moment that it ends.
+    fleet had out. A resent record counts once, and a trip is over at the moment that it ends,
+    however long it takes. One of zero or unreadable minutes is `unmeasured`, and is under way only
+    in the second of its pickup.
     """
-    parsed = computed_once(delivered_runs(runs.distinct()), "pickup_at", "minutes")
-    trips = parsed.where(F.col("minutes").between(1, LONGEST_TRIP_MINUTES))
-    arrival = F.col("pickup_at") + F.make_dt_interval(mins=F.col("minutes").cast("int"))
-    ends = F.stack(F.lit(2), "pickup_at", F.lit(1), F.lit(1), arrival, F.lit(-1), F.lit(None))
-    events = materialize(trips.select("runner_id", ends.alias("time", "change", "begun")), "trips")
+    parsed = delivered_runs(runs.distinct()).select("runner_id", "pickup_at", "minutes")
+    trips = materialize(parsed.fillna({"minutes": 0}), "trips")
+    minutes = F.when(F.col("minutes") <= _CALENDAR_MINUTES, F.col("minutes"))
+    unmeasured = (F.col("minutes") == 0).cast("int")
+    length = F.make_dt_interval(
+        days=whole_quotient(minutes, F.lit(_DAY_MINUTES)).cast("int"),
+        mins=(minutes % _DAY_MINUTES).cast("int"),
+        secs=unmeasured,
+    )
+    start, tallies = F.col("pickup_at"), {"begun": F.lit(1), "unmeasured": unmeasured}
+    events = stack(
+        trips.withColumns({"time": start, "change": F.lit(1), **tallies}),
+        trips.withColumns({"time": start + length, "change": F.lit(-1)}),
+    )
     measures = {"under_way": Total("change", Side.UP_TO)}
-    timeline = running_aggregates(events, ["runner_id"], "time", measures, tallies=["begun"])
+    timeline = running_aggregates(events, ["runner_id"], "time", measures, list(tallies))
     return (
         without_nulls(timeline, "begun")
         .groupBy("runner_id", day_of("time").alias("pickup_date"))
-        .agg(F.sum("begun").alias("deliveries"), F.max("under_way").alias("peak_load"))
+        .agg(
+            F.sum("begun").alias("deliveries"),
+            F.max("under_way").alias("peak_load"),
+            F.sum("unmeasured").alias("unmeasured"),
+        )
     )
 
 
 def quick_repeat_orders(lines: DataFrame, within_minutes: int = REPEAT_MINUTES) -> DataFrame:
-    """Orders that closely follow one of the same customer and size, so may have come twice."""
+    """Orders that closely follow one of the same customer and size, so may have come twice.
+
+    Of orders placed at the same moment, the higher id follows the lower.
+    """
+    alike, sequence = ["customer_id", "items"], [F.asc("order_time"), F.asc("order_id")]
     orders = materialize(orders_by_customer(lines), "customer-orders")
-    measures = {
-        "previous_order_id": Nearest("order_id", Side.BEFORE),
-        "previous_time": Nearest("order_time", Side.BEFORE),
-    }
-    alike = ["customer_id", "items"]
-    followed = inequality_join(orders, orders, alike, "order_time", "order_time", measures)
+    numbered = number_rows(orders, alike, sequence, "place")
+    previous = numbered.select(*alike, F.col("place") + 1, "order_id", "order_time")
+    previous = previous.toDF(*alike, "place", "previous_order_id", "previous_time")
+    followed = lookup(numbered, previous, [*alike, "place"]).drop("place")
     return followed.where(elapsed_seconds("previous_time", "order_time") <= within_minutes * 60)

@@ -7,7 +7,8 @@ WITH placed AS (
 SELECT own.*, other.order_id AS previous_order_id, other.order_time AS previous_time
 FROM placed AS own
 JOIN placed AS other USING (customer_id, items)
-WHERE other.order_time < own.order_time AND other.order_time >= own.order_time - INTERVAL 10 MINUTE
+WHERE (other.order_time, other.order_id) < (own.order_time, own.order_id)
+    AND other.order_time >= own.order_time - INTERVAL 10 MINUTE
 QUALIFY row_number() OVER (
-    PARTITION BY own.customer_id, own.order_id ORDER BY other.order_time DESC, other.order_id
+    PARTITION BY own.customer_id, own.order_id ORDER BY other.order_time DESC, other.order_id DESC
 ) = 1
