@@ -13,10 +13,11 @@ from tests.support.failures import stop_at_write
 from tests.support.tables import bag, frame, rows_of, time
 from tillwise import scratch
 from tillwise.jobs.loading import load_orders_from_csv
+from tillwise.plans.restaurant.queries import customer_spend
 from tillwise.session import DEFAULT_SQL_SETTINGS, fill_in_settings
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.dataset import Dataset
-from tillwise.sources.schemas import LINES, MEMBERS, MENU, SCHEMAS, SchemaError
+from tillwise.sources.schemas import LINES, MEMBERS, MENU, SALES, SCHEMAS, SchemaError
 
 CSV_HEADER = ",".join(SCHEMAS[LINES].names)
 
@@ -99,6 +100,14 @@ def test_checked_reads_name_every_misfit(spark, output):
         output.read_checked(MENU)
 
 
+def test_a_question_does_not_read_a_missing_column_as_null(spark, output):
+    output.table(SALES).replace(frame(spark, SALES, [("a", None, 1)]))
+    menu = frame(spark, MENU, [(1, "tea", 2)])
+    output.table(MENU).replace(menu.withColumnRenamed("price", "cost"))
+    with pytest.raises(SchemaError, match="menu.price is missing"):
+        customer_spend(spark, output.folder)
+
+
 def test_narrow_ids_and_extra_columns_are_accepted(spark, output):
     columns = "note string, product_id int, product_name string, price int"
     frame(spark, columns, [("x", 1, "tea", 2)]).write.parquet(output.plain_path(MENU))

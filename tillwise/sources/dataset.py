@@ -53,9 +53,9 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         """A table, in its declared schema if it has one. A stored table hides a plain one.
 
-        No file is opened yet, so a declared column that the files lack reads as null.
+        Files that lack a declared column raise `SchemaError`, rather than read as nulls.
         """
-        return self._read(name, SCHEMAS.get(name))
+        return self.read_checked(name)[0] if name in SCHEMAS else self._read(name, None)
 
     def read_checked(self, *names: str) -> list[DataFrame]:
         """Declared tables, after making sure that their files hold the declared columns."""
@@ -66,7 +66,7 @@ class Dataset:
         ]
         if problems:
             raise SchemaError("; ".join(problems))
-        return [self.read(name) for name in names]
+        return [self._read(name, SCHEMAS[name]) for name in names]
 
     def working_copy(self, source: Dataset, name: str) -> StoredTable:
         """This dataset's stored table, first copied from `source` if it does not exist yet."""

@@ -66,11 +66,12 @@ class StoredTable:
         return bool(self.current_folders())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows as of now, in `schema` or else in that of the newest write."""
+        """The rows as of now, in `schema` or else with every column of the current writes."""
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"No finished table in {self.folder}")
-        reader = self.spark.read.schema(schema or self.spark.read.parquet(folders[-1]).schema)
+        schema = schema or self.spark.read.parquet(*folders, mergeSchema=len(folders) > 1).schema
+        reader = self.spark.read.schema(schema)
         parts: list[DataFrame] = []
         for action, writes in groupby(folders, _action):
             kind, *key = action.split(_KEY_SEPARATOR)
