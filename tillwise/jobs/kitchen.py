@@ -19,7 +19,7 @@ def enriched_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every line with its number and the names of its pizza, exclusions and extras."""
     inputs = Dataset(spark, data_dir).read_checked(LINES, PIZZA_NAMES, TOPPINGS)
     table = Dataset.for_output(spark, output_dir).table(ENRICHED_LINES)
-    return table.replace(tickets.enriched_lines(*inputs))
+    return table.replace(tickets.enriched_lines(*inputs)).drop(*tickets.ID_LISTS)
 
 
 def ingredient_usage(

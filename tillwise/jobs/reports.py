@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.joins import merge_summaries
 from tillwise.plans.delivery import orders, pricing, runners, trips, waits
-from tillwise.plans.delivery.runs import weigh_by_deliveries
+from tillwise.plans.delivery.runs import parsed_runs, placed_orders, weigh_by_deliveries
 from tillwise.plans.restaurant import membership, points, purchases
 from tillwise.plans.restaurant.summary import customer_summary
+from tillwise.scratch import materialize
 from tillwise.sources import schemas
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import LINES, RUNS
@@ -83,6 +84,9 @@ def runner_experience_report(
     """Publish every answer about runners, waits and trips; returns the scorecard per runner."""
     inputs = schemas.RUNNERS, RUNS, schemas.RATINGS, LINES
     registered, runs, ratings, lines = Dataset(spark, data_dir).read_checked(*inputs)
+    # Each large table is read, and parsed or reduced, once for all the answers.
+    runs = materialize(parsed_runs(runs), "parsed-runs")
+    lines = materialize(placed_orders(lines), "placed-orders")
     answers = {
         "runner_scorecard": runners.runner_scorecard(registered, runs, ratings, lines),
         "runner_speed_trend": trips.runner_speed_trend(runs),

@@ -1,12 +1,11 @@
-"""Keeping costly per-row work from being repeated, or from running on a few cores."""
+"""Keeping costly per-row work from being repeated."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-# Spark gives a scan no more than one task per this many bytes, by default.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -20,8 +19,6 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a table over all cores if it is too small to be scanned by them; else leave it alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size * 2 < cores * SMALLEST_SPLIT_BYTES else rows
+def with_missing_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add those of the columns that an earlier stage has not already stored with the rows."""
+    return rows.withColumns({name: columns[name] for name in columns if name not in rows.columns})

@@ -38,10 +38,31 @@ def route_by_load(
     tasks = shuffle_partitions(rows)
     task = F.pmod(F.hash(*keys), F.lit(tasks))
     loads = dict((rows if sized_by is None else sized_by).groupBy(task).count().collect())
-    floor = int(rows.sparkSession.conf.get(HOT_TASK_ROWS_SETTING, str(DEFAULT_HOT_TASK_ROWS)))
-    limit = max(floor, OVERLOAD_FACTOR * sum(loads.values()) / tasks)
+    limit = max(_hot_task_rows(rows), OVERLOAD_FACTOR * sum(loads.values()) / tasks)
     overloaded = [index for index, load in loads.items() if load > limit]
     if not overloaded:
         return usual(rows)
     is_hot = task.isin(overloaded)
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive `count` says, without that column.
+
+    The copies of a row with a great count are made by many tasks. A join could not be trusted to
+    do that: equal rows compress so well that adaptive execution may not see them as skew.
+    """
+    step, total = _hot_task_rows(rows), F.col(count)
+    first = F.explode(F.sequence(F.lit(0), total - 1, F.lit(step)))
+    portions = (
+        rows.where(total > step)
+        .withColumn("_first", first)
+        .repartition(shuffle_partitions(rows), "_first", *rows.columns)
+        .withColumn(count, F.least(total - F.col("_first"), F.lit(step)))
+    )
+    bounded = rows.where(total <= step).unionByName(portions.drop("_first"))
+    return bounded.withColumn(count, F.explode(F.sequence(F.lit(1), total))).drop(count)
+
+
+def _hot_task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_TASK_ROWS_SETTING, str(DEFAULT_HOT_TASK_ROWS)))

@@ -19,7 +19,7 @@ from tillwise.operators.evaluation import computed_once
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.plans.delivery.recipes import listed_toppings
-from tillwise.plans.delivery.tickets import topping_catalogue
+from tillwise.plans.delivery.tickets import topping_catalogue, with_id_lists
 from tillwise.scratch import materialize
 
 # The wording of an ingredient list.
@@ -75,9 +75,7 @@ def _with_ingredients(lines: DataFrame, portions: DataFrame, toppings: DataFrame
         recipe["payload"].alias("recipe_ids"),
         (F.size(F.collect_set(name)) == F.count(name)).alias("in_order"),
     )
-    changed = lookup(lines, materialize(recipes, "recipes"), "pizza_id", "left").withColumns(
-        {"excluded_ids": id_list("exclusions"), "extra_ids": id_list("extras")}
-    )
+    changed = with_id_lists(lookup(lines, materialize(recipes, "recipes"), "pizza_id", "left"))
     catalogue = topping_catalogue(toppings).select("topping_id", name)
     named = lookup_lists(changed, catalogue, {"added": _less_excluded("extra_ids", "extra_ids")})
     standard = F.coalesce(_less_excluded("recipe", "recipe_ids"), F.array(F.lit(_NAMELESS)))
@@ -112,8 +110,8 @@ def line_ingredient_lists(lines: DataFrame, portions: DataFrame, toppings: DataF
     """
 
     def entry(name: Column) -> Column:
-        label = F.when(_copies(name) > 1, F.concat(_copies(name), F.lit(TIMES), name))
-        return _alphabetical(name, label.otherwise(name))
+        several = F.get(F.array_remove(F.array(_copies(name)), 1), 0)
+        return _alphabetical(name, F.concat_ws(TIMES, several, name))
 
     names = F.array_remove("ingredients", _NAMELESS)
     reworked = F.sort_array(F.transform(F.array_distinct(names), entry))["payload"]

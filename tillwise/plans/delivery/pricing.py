@@ -16,12 +16,8 @@ from tillwise.functions.columns import or_zero
 from tillwise.functions.id_lists import id_list
 from tillwise.functions.times import day_of, week_start
 from tillwise.operators.joins import flag_matches, lookup, without_nulls
-from tillwise.plans.delivery.runs import (
-    delivered_runs,
-    deliveries_per_order,
-    is_delivered,
-    weigh_by_deliveries,
-)
+from tillwise.operators.skew import repeat_rows
+from tillwise.plans.delivery.runs import delivered_runs, deliveries_per_order, weigh_by_deliveries
 from tillwise.plans.delivery.tickets import numbered_lines
 
 COSTS = ("list_price", "base_cost", "extra_cost", "surcharge")
@@ -97,10 +93,8 @@ def priced_lines(
     lines: DataFrame, runs: DataFrame, names: DataFrame, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
     """The `numbered_costs`, once per delivered run of their order."""
-    delivered = runs.where(is_delivered()).select("order_id")
-    # A plain join reuses the numbering's shuffle. If an order is hot there is none to reuse, and
-    # Spark splits that order in the new one.
-    return numbered_costs(lines, names, prices).join(delivered, "order_id")
+    costs = numbered_costs(lines, names, prices)
+    return repeat_rows(weigh_by_deliveries(costs, runs), "deliveries")
 
 
 def revenue_totals(costs: DataFrame) -> DataFrame:

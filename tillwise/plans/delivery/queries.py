@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.evaluation import spread_if_small
 from tillwise.plans.delivery import (
     cancellations,
     estimates,
@@ -282,7 +281,7 @@ def line_ingredient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alphabetical ingredient list of every ordered pizza."""
     names, standard, toppings = read_tables(spark, data_dir, PIZZA_NAMES, RECIPES, TOPPINGS)
-    lines = tickets.with_pizza_name(spread_if_small(read_table(spark, data_dir, LINES)), names)
+    lines = tickets.with_pizza_name(read_table(spark, data_dir, LINES), names)
     portions = ingredients.recipe_portions(standard, toppings)
     return ingredients.line_ingredient_lists(lines, portions, toppings)
 
@@ -342,7 +341,7 @@ def runner_weekly_pay(
     spark: SparkSession, data_dir: str, *, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
     """What each runner is owed for each week from Friday to Thursday."""
-    pay = pricing.runner_weekly_pay(read_table(spark, data_dir, RUNS))
+    pay = pricing.runner_weekly_pay(read_table(spark, data_dir, RUNS), prices)
     return pricing.as_doubles(pay, "total_km", "pay")
 
 

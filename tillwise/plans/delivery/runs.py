@@ -12,7 +12,7 @@ from tillwise.functions.parsing import (
     parse_minutes,
     parse_timestamp,
 )
-from tillwise.operators.evaluation import computed_once
+from tillwise.operators.evaluation import computed_once, with_missing_columns
 from tillwise.operators.joins import lookup, without_nulls
 
 
@@ -22,14 +22,16 @@ def is_delivered() -> Column:
 
 
 def parsed_runs(runs: DataFrame) -> DataFrame:
-    """Runs with `pickup_at`, `km` and `minutes` beside the raw text. Unused ones cost nothing."""
-    return runs.withColumns(
-        {
-            "pickup_at": parse_timestamp("pickup_time"),
-            "km": parse_km("distance"),
-            "minutes": parse_minutes("duration"),
-        }
-    )
+    """Runs with `pickup_at`, `km` and `minutes` beside the raw text. Unused ones cost nothing.
+
+    Runs that were stored with these values are not parsed again.
+    """
+    values = {
+        "pickup_at": parse_timestamp("pickup_time"),
+        "km": parse_km("distance"),
+        "minutes": parse_minutes("duration"),
+    }
+    return with_missing_columns(runs, values)
 
 
 def delivered_runs(runs: DataFrame) -> DataFrame:
@@ -64,13 +66,24 @@ def run_outcomes(runs: DataFrame, *keys: str) -> DataFrame:
     return without_nulls(runs, *keys).groupBy(*keys).agg(outcome)
 
 
+def pizza_count(lines: DataFrame) -> Column:
+    """The aggregate that counts pizzas, be it over lines or over their `placed_orders`."""
+    return F.sum("pizzas") if "pizzas" in lines.columns else F.count("*")
+
+
+def placed_orders(lines: DataFrame) -> DataFrame:
+    """The number of `pizzas` per order, customer and time: all that waits and trips need."""
+    placed = without_nulls(lines, "order_id").groupBy("order_id", "customer_id", "order_time")
+    return placed.agg(pizza_count(lines).alias("pizzas"))
+
+
 def order_headers(lines: DataFrame) -> DataFrame:
     """One row per order: its number of `items`, earliest `order_time` and lowest `customer_id`."""
     return (
         without_nulls(lines, "order_id")
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("items"),
+            pizza_count(lines).alias("items"),
             F.min("order_time").alias("order_time"),
             F.min("customer_id").alias("customer_id"),
         )

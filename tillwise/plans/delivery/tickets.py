@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nulls_last
 from tillwise.functions.id_lists import id_list, item_id, list_item, list_items
 from tillwise.functions.parsing import blank_to_null
-from tillwise.operators.evaluation import computed_once
+from tillwise.operators.evaluation import computed_once, with_missing_columns
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.list_lookup import lookup_lists
 from tillwise.operators.numbering import number_rows
 
 LINE_ORDER = ("pizza_id", "exclusions", "extras", "customer_id", "order_time")
 
+# The parsed form of each list.
+ID_LISTS = {"excluded_ids": "exclusions", "extra_ids": "extras"}
+
 # The wording of a ticket.
 NAME_SEPARATOR = ", "
 EXCLUDE_LABEL = " - Exclude "
@@ -58,10 +61,16 @@ def with_pizza_name(lines: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(lines, pizza_catalogue(names), "pizza_id", "left")
 
 
+def with_id_lists(lines: DataFrame) -> DataFrame:
+    """Add the `ID_LISTS`, unless the lines were stored with them."""
+    return with_missing_columns(lines, {ids: id_list(text) for ids, text in ID_LISTS.items()})
+
+
 def named_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Add the pizza's name, and the names of its exclusions and extras in list order."""
-    lists = {"exclusion_name": id_list("exclusions"), "extras_name": id_list("extras")}
-    found = lookup_lists(with_pizza_name(lines, names), topping_catalogue(toppings), lists)
+    """Add the pizza's name, the `ID_LISTS`, and the names of their toppings in list order."""
+    lists = {"exclusion_name": F.col("excluded_ids"), "extras_name": F.col("extra_ids")}
+    parsed = with_id_lists(with_pizza_name(lines, names))
+    found = lookup_lists(parsed, topping_catalogue(toppings), lists)
     return found.withColumns({name: F.concat_ws(NAME_SEPARATOR, name) for name in lists})
 
 

@@ -10,7 +10,12 @@ from tillwise.functions.numbers import in_hundredths, rounded_mean, rounded_rati
 from tillwise.functions.times import elapsed_minutes, minute_field
 from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.operators.numbering import number_rows
-from tillwise.plans.delivery.runs import delivered_runs, measured_trips, order_headers
+from tillwise.plans.delivery.runs import (
+    delivered_runs,
+    measured_trips,
+    order_headers,
+    placed_orders,
+)
 
 # A slope below this size is floating-point noise.
 FLAT_SLOPE = 1e-12
@@ -84,8 +89,9 @@ def delivery_summary(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> D
     An order whose lines, runs or ratings disagree has a row for each distinct combination.
     `time_btw_order_pickup` is the legacy minute field of `elapsed_min`.
     """
-    placed = lines.select("order_id", "customer_id", "order_time").distinct()
-    sizes = order_headers(lines).select("order_id", F.col("items").alias("number_pizza"))
+    # The filter drops nothing. It makes both uses need the count, so they share a scan and shuffle.
+    placed = placed_orders(lines).where(F.col("pizzas") > 0)
+    sizes = order_headers(placed).select("order_id", F.col("items").alias("number_pizza"))
     trips = delivered_runs(runs).select("order_id", "runner_id", "pickup_at", "minutes", "km")
     marks = ratings.select("order_id", "runner_id", "rating").distinct()
     sized = lookup(trips.distinct(), sizes, "order_id")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import elapsed_minutes, elapsed_seconds, minute_field
 from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.plans.delivery import crowded_orders
-from tillwise.plans.delivery.runs import delivered_runs, deliveries_per_order, order_headers
+from tillwise.plans.delivery.runs import delivered_runs, order_headers, pizza_count
 from tillwise.scratch import materialize
 
-# An order with more deliveries than this is not paired with its lines; see `crowded_orders`.
+# An order with more distinct times than this on both sides is not paired; see `crowded_orders`.
 CROWDED_ORDER_RUNS_SETTING = "spark.tillwise.crowdedOrderRuns"
 DEFAULT_CROWDED_ORDER_RUNS = 50
 
@@ -28,20 +28,30 @@ def _over_pairs(
     lines: DataFrame, runs: DataFrame, usual: _Pairing, crowded: _Pairing, *run_keys: str
 ) -> DataFrame:
     """Reduce lines and runs to their distinct times, and hand each order to one of two methods."""
+    ordered = lines.groupBy("order_id", "order_time").agg(pizza_count(lines).alias("lines"))
+    pickups = delivered_runs(runs).groupBy("order_id", "pickup_at", *run_keys)
+    picked_up = materialize(pickups.agg(F.count("*").alias("runs")), "pickup-times")
+    ids = _crowded_ids(ordered, picked_up)
+    if ids.isEmpty():
+        return usual(ordered, picked_up)
+    few = (lookup(times, ids, "order_id", "left_anti") for times in (ordered, picked_up))
+    many = (lookup(times, ids, "order_id", "left_semi") for times in (ordered, picked_up))
+    return stack(usual(*few), crowded(*(materialize(times, "crowded-times") for times in many)))
 
-    def times(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        ordered = lines.groupBy("order_id", "order_time")
-        picked_up = delivered_runs(runs).groupBy("order_id", "pickup_at", *run_keys)
-        return ordered.agg(F.count("*").alias("lines")), picked_up.agg(F.count("*").alias("runs"))
 
-    limit = runs.sparkSession.conf.get(CROWDED_ORDER_RUNS_SETTING, str(DEFAULT_CROWDED_ORDER_RUNS))
-    ids = deliveries_per_order(runs).where(F.col("deliveries") > int(limit)).select("order_id")
-    if ids.isEmpty():
-        return usual(*times(lines, runs))
-    ids = materialize(ids, "crowded-orders")
-    few = times(*(lookup(rows, ids, "order_id", "left_anti") for rows in (lines, runs)))
-    many = times(*(lookup(rows, ids, "order_id", "left_semi") for rows in (lines, runs)))
-    return stack(usual(*few), crowded(*(materialize(rows, "crowded-times") for rows in many)))
+def _crowded_ids(ordered: DataFrame, picked_up: DataFrame) -> DataFrame:
+    """The orders with many times on both sides. The lines are read only if the runs have any."""
+    settings = ordered.sparkSession.conf
+    limit = int(settings.get(CROWDED_ORDER_RUNS_SETTING, str(DEFAULT_CROWDED_ORDER_RUNS)))
+
+    def with_many(times: DataFrame) -> DataFrame:
+        counts = without_nulls(times, "order_id").groupBy("order_id").count()
+        return counts.where(F.col("count") > limit).select("order_id")
+
+    busy = with_many(picked_up)
+    if busy.isEmpty():
+        return busy.limit(0)
+    return materialize(with_many(lookup(ordered, busy, "order_id", "left_semi")), "crowded-orders")
 
 
 def _paired_waits(ordered: DataFrame, picked_up: DataFrame) -> DataFrame:
