@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import day_of
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, stack
 from tillwise.operators.mutations import delete_where
 from tillwise.operators.ranking import last_per_group
 from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList, daily_revenue
+from tillwise.scratch import materialize
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import LINES, RUN_CHANGES, RUNS, SCHEMAS
 
@@ -23,6 +24,7 @@ DELETE = "delete"
 LEDGER = "latest_run_changes"
 REJECTED_CHANGES = "rejected_run_changes"
 DAILY_REVENUE = "daily_revenue"
+CHANGES_IN_REVENUE = "changes_in_daily_revenue"
 
 
 def _is_valid() -> Column:
@@ -30,11 +32,16 @@ def _is_valid() -> Column:
     return F.isnotnull("order_id") & F.isnotnull("changed_at") & known_kind
 
 
-def record_changes(changes: DataFrame, output: Dataset) -> DataFrame:
-    """Set invalid changes aside and fold the others into the ledger, which is returned."""
+def valid_changes(changes: DataFrame, output: Dataset) -> DataFrame:
+    """The changes that can be applied. The others are set aside in a table, once each."""
     rejected = delete_where(changes, _is_valid()).distinct()
     output.table(REJECTED_CHANGES).append_once(rejected, "change_id")
-    ledger, known = output.table(LEDGER), changes.where(_is_valid())
+    return changes.where(_is_valid())
+
+
+def record_changes(changes: DataFrame, output: Dataset) -> DataFrame:
+    """Fold the valid changes into the ledger, which is returned."""
+    ledger, known = output.table(LEDGER), valid_changes(changes, output)
     if ledger.exists():
         known = known.unionByName(ledger.read(SCHEMAS[RUN_CHANGES]))
     return ledger.replace(last_per_group(known, ["order_id"], ["changed_at", "change_id"]))
@@ -55,30 +62,61 @@ def merge_changes(changes: DataFrame, output: Dataset) -> DataFrame:
     return output.table(RUNS).replace(corrected_runs(output.read(RUNS), ledger))
 
 
+def ensure_daily_revenue(
+    lines: DataFrame, runs: DataFrame, output: Dataset, prices: PriceList = DEFAULT_PRICES
+) -> None:
+    """Store the revenue of all days, unless that was done before."""
+    if not output.table(DAILY_REVENUE).exists():
+        output.table(DAILY_REVENUE).replace(daily_revenue(lines, runs, prices))
+
+
 def refresh_days(
-    lines: DataFrame,
-    runs: DataFrame,
-    changes: DataFrame,
-    output: Dataset,
-    prices: PriceList = DEFAULT_PRICES,
+    lines: DataFrame, runs: DataFrame, output: Dataset, prices: PriceList = DEFAULT_PRICES
 ) -> DataFrame:
-    """Recompute the stored revenue of the days that a batch of changes touches; returns all days.
+    """Recompute the stored days that the ledger has overtaken; returns all days.
 
-    Only those days' lines are joined and only their rows are written. A batch whose refresh was
-    stopped has to be sent again.
+    `runs` may or may not be corrected already. Changes are noted as applied only after their days
+    are written, so any later refresh finishes one that was stopped.
     """
-    ledger = record_changes(changes, output)
-    dated = lines.withColumn("order_date", day_of("order_time"))
-    changed = changes.where(_is_valid()).select("order_id").distinct()
-    days = lookup(dated, changed, "order_id").select("order_date").distinct()
-    # There is at most one row per date of the calendar, whatever the size of the tables.
-    stale = lookup(dated, F.broadcast(days), "order_date", "left_semi", match_nulls=True)
-    totals = daily_revenue(stale, corrected_runs(runs, ledger), prices)
-    table = output.table(DAILY_REVENUE)
+    ledger = output.table(LEDGER).read(SCHEMAS[RUN_CHANGES])
+    table, applied = output.table(DAILY_REVENUE), output.table(CHANGES_IN_REVENUE)
+    pending = ledger.select("change_id", "order_id")
+    if applied.exists():
+        done = applied.read(pending.schema).select("change_id")
+        pending = materialize(lookup(pending, done, "change_id", "left_anti"), "pending-changes")
+
+    stale = lines.where(_on_days_of(lookup(lines, pending, "order_id", "left_semi")))
+    their_runs = lookup(runs, stale.select("order_id").distinct(), "order_id", "left_semi")
+    totals = daily_revenue(stale, corrected_runs(their_runs, ledger), prices)
     table.upsert(totals, ["order_date"])
+    applied.append(pending)
     return table.read(totals.schema)
 
 
+def runs_and_days(output: Dataset) -> DataFrame:
+    """The stored runs and the stored daily revenue in one table, told apart by `kind`."""
+    tables = {"run": RUNS, "day": DAILY_REVENUE}
+    parts = (output.read(tables[kind]).select(F.lit(kind).alias("kind"), "*") for kind in tables)
+    return stack(*parts)
+
+
+def _on_days_of(lines: DataFrame) -> Column:
+    """Whether an `order_time` is on a day of these lines, with bounds that a scan can skip by.
+
+    There is at most one value to collect per date of the calendar, whatever the size of the table.
+    """
+    day = F.unix_date(day_of("order_time"))
+    days = {value for (value,) in lines.select(day).distinct().collect()}
+    undated = F.isnull("order_time") & F.lit(None in days)
+    dated = sorted(days - {None})
+    if not dated:
+        return undated
+    edges = F.lit(dated[0]), F.lit(dated[-1] + 1)
+    start, end = (F.date_from_unix_date(edge).cast("timestamp_ntz") for edge in edges)
+    in_range = (F.col("order_time") >= start) & (F.col("order_time") < end)
+    return (in_range | undated) & (day.isin(dated) | undated)
+
+
 def merge_runner_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +137,6 @@ def refresh_daily_revenue(
     """Bring the stored daily revenue up to date with the changes, building it on the first run."""
     lines, runs, changes = Dataset(spark, data_dir).read_checked(LINES, RUNS, RUN_CHANGES)
     output = Dataset.for_output(spark, output_dir)
-    if not output.table(DAILY_REVENUE).exists():
-        output.table(DAILY_REVENUE).replace(daily_revenue(lines, runs, prices))
-    return refresh_days(lines, runs, changes, output, prices)
+    ensure_daily_revenue(lines, runs, output, prices)
+    record_changes(changes, output)
+    return refresh_days(lines, runs, output, prices)
