@@ -7,13 +7,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import executed_plan_of, plan_of
-from tests.support.tables import rows_of, sample_dir
+from tests.support.plans import (
+    executed_plan_of,
+    largest_task_share,
+    plan_of,
+    scans_of,
+    written_plans,
+)
+from tests.support.tables import date, frame, rows_of, sample_dir, time, write_dataset
 from tillwise import catalog
+from tillwise.jobs import corrections, kitchen, reports
 from tillwise.operators.joins import lookup
 from tillwise.operators.numbering import number_all_rows, number_rows
 from tillwise.operators.skew import HOT_TASK_ROWS_SETTING
 from tillwise.operators.temporal import Side, Total, running_aggregates
+from tillwise.plans.delivery import pricing, waits
+from tillwise.plans.restaurant.purchases import priced_sales
+from tillwise.sources.schemas import LINES, MEMBERS, MENU, PIZZA_NAMES, RUN_CHANGES, RUNS
+from tillwise.streaming import totals
 
 QUESTIONS = {
     name: entry_point
@@ -51,12 +62,6 @@ def skewed(session_with):
     return session_with(TINY_TASKS).range(ROWS, numPartitions=16).withColumn("key", key)
 
 
-def largest_task_share(rows):
-    """The greatest share of the rows that one task of the last stage emits."""
-    tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
-    return max(each["counts"].as_py() for each in tasks.value_counts()) / len(tasks)
-
-
 @pytest.mark.parametrize("name", QUESTIONS)
 def test_plan_has_no_step_that_cannot_scale(plan, name):
     text = plan(name)
@@ -95,8 +100,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed, match_nulls
     sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
 
     def is_split(joined):
-        totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("size")))
-        return "skew=true" in executed_plan_of(totals)
+        sums = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("size")))
+        return "skew=true" in executed_plan_of(sums)
 
     assert not is_split(skewed.join(sizes, "key"))
     assert is_split(lookup(skewed, sizes, "key", match_nulls=match_nulls))
@@ -117,3 +122,66 @@ def test_running_totals_spread_a_hot_key(skewed):
     events = skewed.withColumn("time", minute)
     running = running_aggregates(events, ["key"], "time", {"sum": Total("id", Side.UP_TO)})
     assert largest_task_share(running) < 0.1
+
+
+def runs_of(skewed):
+    pickup = F.timestamp_seconds("id").cast("string").alias("pickup_time")
+    blanks = (F.lit("").alias(name) for name in ("distance", "duration"))
+    return skewed.select(F.col("key").alias("order_id"), pickup, *blanks)
+
+
+def test_pricing_spreads_an_order_that_is_hot_only_in_the_runs(skewed):
+    session = skewed.sparkSession
+    lines = frame(session, LINES, [(order_id, 1, 1, "", "", None) for order_id in range(90)])
+    priced = pricing.priced_lines(lines, runs_of(skewed), frame(session, PIZZA_NAMES, []))
+    assert largest_task_share(priced) < 0.2
+
+
+def test_an_order_with_one_line_never_reaches_python(skewed):
+    line = frame(skewed.sparkSession, LINES, [(0, 1, 1, "", "", time("1970-01-01"))])
+    assert "Python" not in plan_of(waits.prep_time_by_size(line, runs_of(skewed)))
+
+
+def test_a_hot_card_is_one_row_of_a_day_before_it_meets_the_members(skewed, monkeypatch):
+    session, day, joined = skewed.sparkSession, date("2021-01-02"), []
+    monkeypatch.setattr(totals, "lookup", lambda *how: joined.append(lookup(*how)) or joined[0])
+    sales = skewed.select(F.col("key").cast("string"), F.lit(day), F.col("id") % 1)
+    sales = sales.toDF("customer_id", "order_date", "product_id")
+    purchases = priced_sales(sales, frame(session, MENU, [(0, "tea", 1)]))
+    enrolled = totals.join_dates(frame(session, MEMBERS, [("0", day)]))
+    balances = totals.points_balances(purchases, enrolled)
+    assert rows_of(balances.where("customer_id = '0'")) == [("0", ROWS // 3 * 20, day)]
+    assert joined[0].where("customer_id = '0'").count() == 1
+    assert largest_task_share(joined[0]) < 0.1
+
+
+def test_the_delivery_summary_scans_the_lines_once(session_with):
+    summary = QUESTIONS["delivery_details"](session_with(NO_BROADCAST), sample_dir("sf0.001"))
+    assert len(scans_of(LINES, executed_plan_of(summary))) == 1
+
+
+def test_the_runner_report_reads_and_parses_its_inputs_once(session_with):
+    with written_plans() as plans:
+        reports.runner_experience_report(session_with(NO_BROADCAST), sample_dir("sf0.001"))
+    assert [len(scans_of(table, *plans)) for table in (LINES, RUNS)] == [1, 1]
+    assert sum("regexp_replace(duration" in plan for plan in plans) == 1
+
+
+def test_the_ingredient_job_parses_each_list_in_one_stage(spark):
+    with written_plans() as plans:
+        kitchen.ingredient_usage(spark, sample_dir("sf0.001"))
+    for text in ("exclusions", "extras"):
+        assert sum(f"regexp_replace({text}" in plan for plan in plans) == 1
+
+
+def test_a_refresh_reads_only_the_touched_days_and_their_runs(session_with, tmp_path):
+    lines = [(day, 1, 1, "", "", time(f"2021-01-0{day} 12:00")) for day in (1, 2, 3)]
+    change = (1, time("2021-02-01"), "delete", 2, *[None] * 5)
+    data = write_dataset(tmp_path, {LINES: lines, RUN_CHANGES: [change]})
+    with written_plans() as plans:
+        corrections.refresh_daily_revenue(session_with(NO_BROADCAST), data)
+    refresh = [plan for plan in plans if scans_of(RUNS, plan)][-1]
+    for scan in scans_of(LINES, refresh):
+        assert "GreaterThanOrEqual(order_time,2021-01-02T00:00)" in scan
+        assert "LessThan(order_time,2021-01-03T00:00)" in scan
+    assert re.search(rf"partial_count.*LeftSemi.*{RUNS}", refresh, re.DOTALL)

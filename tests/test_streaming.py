@@ -8,10 +8,11 @@ import pytest
 
 from tests.support.duck import assert_matches_sql
 from tests.support.failures import stop_at_write
-from tests.support.tables import bag, rows_of, time, write_parquet
+from tests.support.tables import bag, frame, rows_of, time, write_parquet
+from tillwise.jobs.corrections import DAILY_REVENUE
 from tillwise.sources import schemas, stored_table
 from tillwise.sources.dataset import Dataset
-from tillwise.sources.schemas import LINES, RUNS, SALES
+from tillwise.sources.schemas import LINES, RUN_CHANGES, RUNS, SALES
 from tillwise.sql_specs import sql_spec
 from tillwise.streaming import catch_up, jobs, sinks
 from tillwise.streaming.sources import stream_table
@@ -60,7 +61,7 @@ def test_restarts_neither_lose_nor_recount_rows(awkward, awkward_dir, landing, o
     with stop_at_write(table, 2):
         run_on_third(1)
     assert_matches_sql(run_on_third(2), sql_spec(job), awkward_dir)
-    assert_matches_sql(output.read(table), sql_spec(job), awkward_dir)
+    assert_matches_sql(output.read(table).drop("batch_id"), sql_spec(job), awkward_dir)
 
 
 def test_untimed_lines_are_set_aside_once(landing, output):
@@ -107,3 +108,26 @@ def test_a_stream_without_files_gives_no_rows_and_leaves_the_session_alone(landi
     result = catch_up.stream_runner_success(landing.spark, landing.folder, output.folder)
     assert rows_of(result) == []
     assert [landing.spark.conf.get(key, None) for key in sinks.STATE_SETTINGS] == [None, None]
+
+
+def test_corrections_resume_between_the_runs_and_the_revenue(awkward, awkward_dir, landing, output):
+    def run_on_half(index):
+        land(landing, RUN_CHANGES, awkward[RUN_CHANGES][index::2])
+        return catch_up.stream_run_corrections(landing.spark, landing.folder, output.folder)
+
+    for name in (LINES, RUNS):
+        land(landing, name, awkward[name])
+    with stop_at_write(DAILY_REVENUE, 2):
+        run_on_half(0)
+    assert_matches_sql(run_on_half(1), sql_spec(catch_up.stream_run_corrections), awkward_dir)
+
+
+def test_an_absent_misfitting_or_stored_table_is_not_streamed_as_nothing(landing):
+    with pytest.raises(FileNotFoundError, match="nothing to stream"):
+        stream_table(landing, RUNS)
+    landing.spark.range(1).write.parquet(landing.plain_path(RUNS))
+    with pytest.raises(schemas.SchemaError, match="order_id is missing"):
+        stream_table(landing, RUNS)
+    landing.table(LINES).replace(frame(landing.spark, LINES, []))
+    with pytest.raises(ValueError, match="stored table"):
+        stream_table(landing, LINES)

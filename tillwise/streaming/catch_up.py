@@ -8,8 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.jobs.corrections import runs_and_days
 from tillwise.sources.dataset import Dataset
-from tillwise.sources.schemas import LINES, MEMBERS, MENU, RECIPES, RUNS, SALES, TOPPINGS
+from tillwise.sources.schemas import (
+    LINES,
+    MEMBERS,
+    MENU,
+    RECIPES,
+    RUN_CHANGES,
+    RUNS,
+    SALES,
+    TOPPINGS,
+)
 from tillwise.streaming import jobs
 from tillwise.streaming.sources import stream_table
 
@@ -56,3 +66,13 @@ def stream_runner_success(
     """Update each runner's success rate, counting a resent run once."""
     runs = stream_table(Dataset(spark, data_dir), RUNS)
     return jobs.start_runner_success(runs, Dataset.for_output(spark, output_dir)).wait()
+
+
+def stream_run_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply arriving changes to the stored runs and their daily revenue; returns both."""
+    source, output = Dataset(spark, data_dir), Dataset.for_output(spark, output_dir)
+    runs, lines = source.read_checked(RUNS, LINES)
+    jobs.start_run_corrections(stream_table(source, RUN_CHANGES), runs, lines, output).wait()
+    return runs_and_days(output)

@@ -8,21 +8,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import or_zero
+from tillwise.jobs import corrections
 from tillwise.plans.delivery.ingredients import daily_topping_demand, recipe_portions
 from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList
-from tillwise.plans.restaurant.points import DEFAULT_SCHEME, PointsScheme, promotion_days
+from tillwise.plans.restaurant.points import DEFAULT_SCHEME, PointsScheme
 from tillwise.plans.restaurant.purchases import BONUS_DISH, priced_sales
 from tillwise.sources.dataset import Dataset
+from tillwise.sources.schemas import RUNS, SCHEMAS
 from tillwise.streaming import totals
-from tillwise.streaming.sinks import RunningJob, append_stream, upsert_stream
+from tillwise.streaming.sinks import (
+    RunningJob,
+    accumulate_stream,
+    append_stream,
+    for_each_batch,
+    upsert_stream,
+)
 
 HOURLY_TOTALS = "hourly_pizza_totals"
 UNTIMED_LINES = "untimed_lines"
 POINTS_BALANCES = "points_balances"
-PROMOTION_DAYS = "promotion_days"
+JOIN_DATES = "join_dates"
 ORDER_STATUSES = "order_statuses"
 TOPPING_DEMAND = "daily_topping_demand"
 RUNNER_SUCCESS = "runner_order_success"
+RUN_CORRECTIONS = "run_corrections"
 
 
 def start_hourly_volume(
@@ -48,10 +58,14 @@ def start_points_balances(
     scheme: PointsScheme = DEFAULT_SCHEME,
 ) -> RunningJob:
     """Maintain each customer's points. The members are those at the start of the job."""
-    # Stored once, or Spark would derive the days from all members again for every batch.
-    days = output.table(PROMOTION_DAYS).replace(promotion_days(members, scheme))
-    balances = totals.points_balances(priced_sales(sales, menu, bonus_dish), days, scheme)
-    return upsert_stream(balances, output, POINTS_BALANCES, ["customer_id"], interval)
+    # Stored once, or Spark would aggregate all members again for every batch.
+    enrolled = output.table(JOIN_DATES).replace(totals.join_dates(members))
+
+    def earned(batch: DataFrame) -> DataFrame:
+        return totals.points_balances(priced_sales(batch, menu, bonus_dish), enrolled, scheme)
+
+    combine = {"points": lambda new, old: new + or_zero(old), "last_order_date": F.greatest}
+    return accumulate_stream(sales, earned, combine, output, POINTS_BALANCES, interval)
 
 
 def start_order_pickups(
@@ -80,3 +94,24 @@ def start_runner_success(
     """Maintain each runner's success rate over distinct orders."""
     rates = totals.runner_order_success(runs)
     return upsert_stream(rates, output, RUNNER_SUCCESS, ["runner_id"], interval)
+
+
+def start_run_corrections(
+    changes: DataFrame,
+    runs: DataFrame,
+    lines: DataFrame,
+    output: Dataset,
+    interval: str | None = None,
+    prices: PriceList = DEFAULT_PRICES,
+) -> RunningJob:
+    """Maintain a corrected copy of the runs, and the daily revenue that follows from it."""
+    table = output.table(RUNS)
+    if not table.exists():
+        table.replace(runs)
+    corrections.ensure_daily_revenue(lines, table.read(SCHEMAS[RUNS]), output, prices)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        corrections.refresh_days(lines, corrections.merge_changes(batch, output), output, prices)
+
+    query = for_each_batch(changes, apply, output, RUN_CORRECTIONS, interval)
+    return RunningJob(table, SCHEMAS[RUNS], (query,))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.operators.joins import lookup
 from tillwise.scratch import is_local
 from tillwise.session import filled_in
 from tillwise.sources.dataset import Dataset
@@ -78,6 +80,48 @@ def upsert_stream(
         return RunningJob(table, totals.schema, (writer.start(),))
 
 
+def accumulate_stream(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Mapping[str, Callable[[Column, Column], Column]],
+    output: Dataset,
+    name: str,
+    interval: str | None = None,
+) -> RunningJob:
+    """Fold each batch's summary into a stored table, by the columns that `combine` does not name.
+
+    Unlike a streaming aggregate, `summarise` is a batch plan, so it may reduce a hot key before it
+    joins. `combine` merges a value with the stored one, which may be null. Each stored row names
+    the last batch that it includes, so a batch that Spark repeats is not added twice.
+    """
+    table, schema = output.table(name), summarise(rows).schema
+    key = [column for column in schema.names if column not in combine]
+    stored_schema = StructType(list(schema)).add("batch_id", "long")
+    earlier = {column: f"earlier_{column}" for column in combine}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        nothing = literal_rows(table.spark, [], stored_schema)
+        stored = table.read(stored_schema) if table.exists() else nothing
+        joined = lookup(summarise(batch), stored.withColumnsRenamed(earlier), key, "left")
+        pending = joined.where(~F.col("batch_id").eqNullSafe(batch_id))
+        merged = {each: merge(F.col(each), F.col(earlier[each])) for each, merge in combine.items()}
+        updated = pending.withColumns({**merged, "batch_id": F.lit(batch_id).cast("long")})
+        table.upsert(updated.select(*stored_schema.names), key)
+
+    return RunningJob(table, schema, (for_each_batch(rows, store, output, name, interval),))
+
+
+def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: Dataset,
+    name: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand each batch and its number to `handle`, which must bear getting the last one again."""
+    return _writer(rows, output, name, interval).foreachBatch(handle).start()
+
+
 def append_stream(
     rows: DataFrame, output: Dataset, name: str, interval: str | None = None
 ) -> StreamingQuery:

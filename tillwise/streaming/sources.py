@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillwise.sources import files
 from tillwise.sources.dataset import Dataset
 from tillwise.sources.schemas import SCHEMAS
 
@@ -12,8 +13,19 @@ FILES_PER_BATCH = 1000
 
 
 def stream_table(dataset: Dataset, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that are in, or later land in, the folder `NAME.parquet` of the dataset."""
+    """The files that are in, or later land in, the folder `NAME.parquet` of the dataset.
+
+    The folder must exist, though it may still be empty. A stored table is refused: its rewrites
+    would reach a stream as new rows.
+    """
+    spark, path = dataset.spark, dataset.plain_path(name)
+    if dataset.table(name).exists():
+        raise ValueError(f"{name} is a stored table and cannot be streamed; land files in {path}")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream at {path}")
+    if spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles():
+        dataset.read_checked(name)
     # Spark streams a single file only if its path is a pattern; this one matches just that name.
     pattern = dataset.plain_path(f"{{{name}}}")
-    reader = dataset.spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

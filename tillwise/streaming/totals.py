@@ -1,22 +1,22 @@
 """The running totals that the streaming jobs maintain.
 
-Each ends in one aggregation whose result does not depend on the order of the rows. They accept
-batch DataFrames as well, which gives the answer that a stream must converge to.
+No result depends on the order of the rows. Over a whole batch DataFrame, each gives the answer
+that its stream must converge to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import elapsed_minutes, hour_start
-from tillwise.operators.joins import stack, without_nulls
+from tillwise.operators.joins import lookup, stack, without_nulls
 from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList
 from tillwise.plans.delivery.runners import with_success_rate
 from tillwise.plans.delivery.runs import is_delivered, parsed_runs
-from tillwise.plans.restaurant.points import DEFAULT_SCHEME, PointsScheme, mark_promotions
-from tillwise.plans.restaurant.purchases import on_menu
+from tillwise.plans.restaurant.points import DEFAULT_SCHEME, PointsScheme
+from tillwise.plans.restaurant.purchases import on_menu, to_visits
 
 
 def hourly_pizza_totals(lines: DataFrame, prices: PriceList = DEFAULT_PRICES) -> DataFrame:
@@ -29,12 +29,27 @@ def hourly_pizza_totals(lines: DataFrame, prices: PriceList = DEFAULT_PRICES) ->
     )
 
 
+def join_dates(members: DataFrame) -> DataFrame:
+    """One row per member, with the distinct dates on which they enrolled."""
+    enrolled = without_nulls(members, "customer_id", "join_date").groupBy("customer_id")
+    return enrolled.agg(F.collect_set("join_date").alias("join_dates"))
+
+
 def points_balances(
-    purchases: DataFrame, promotion_days: DataFrame, scheme: PointsScheme = DEFAULT_SCHEME
+    purchases: DataFrame, enrolled: DataFrame, scheme: PointsScheme = DEFAULT_SCHEME
 ) -> DataFrame:
-    """Each known customer's points, promotion included, and the date of their latest dish."""
+    """Each known customer's points, promotion included, and the date of their latest dish.
+
+    `enrolled` is `join_dates`. It is joined to days, of which even a shared card has few.
+    """
+
+    def promotes(join_date: Column) -> Column:
+        return F.datediff("order_date", join_date).between(0, scheme.promo_days - 1)
+
+    visits = to_visits(without_nulls(on_menu(purchases), "customer_id"))
     return (
-        mark_promotions(without_nulls(on_menu(purchases), "customer_id"), promotion_days)
+        lookup(visits, enrolled, "customer_id", "left")
+        .withColumn("in_promo", F.exists("join_dates", promotes))
         .groupBy("customer_id")
         .agg(
             or_zero(F.sum(scheme.promoted_points())).alias("points"),
