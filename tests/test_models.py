@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.duck import run_sql
 from tests.support.tables import bag, date, frame, rows_of, sample_dir, time, write_dataset
-from tillwise.models import cancellation, demand, duration, queries, ratings, segments
+from tillwise.models import cancellation, churn, demand, duration, queries, ratings, segments
 from tillwise.models.recommendations import recommend_products
 from tillwise.plans.delivery.runs import measured_trips
 from tillwise.sources.dataset import read_table
@@ -35,6 +35,7 @@ def sample():
         queries.pizza_demand_forecast,
         queries.delivery_duration_model,
         queries.cancellation_risk_model,
+        queries.customer_churn_model,
     ],
 )
 def test_no_rows_in_give_no_rows_out(spark, empty_dir, model):
@@ -217,4 +218,48 @@ def test_forecast_from_a_single_line_is_finite(spark, days_before):
     line = (1, 1, 1, "", "", time(str(CUTOFF)) - datetime.timedelta(days=days_before))
     result = rows_of(demand.demand_forecast(frame(spark, LINES, [line]), CUTOFF))
     assert len(result) == 28
-    assert all(0 <= forecast <= demand.MAX_GROWTH for *_, forecast in result)
+    assert all(0 <= forecast <= 2 for *_, forecast in result)
+
+
+def test_history_of_any_age_moves_the_forecast(spark):
+    def forecast(*stretches):
+        moments = [
+            time(str(CUTOFF)) + datetime.timedelta(days=day)
+            for days, per_day in stretches
+            for day in [*days] * per_day
+        ]
+        lines = frame(spark, LINES, [(1, 1, 1, "", "", moment) for moment in moments])
+        return np.mean([row[3] for row in rows_of(demand.demand_forecast(lines, CUTOFF))])
+
+    old, recent = (range(-1500, -1200), 8), (range(-30, 0), 2)
+    assert forecast(old) > 1
+    assert forecast(recent) == pytest.approx(2, rel=1e-3)
+    assert forecast(old, recent) < 1.98
+
+
+def test_churn_risk_is_sharp_and_comes_from_the_saved_model(spark, sample, output):
+    scored = queries.customer_churn_model(spark, sample, output.folder)
+    result = scored.toArrow().to_pandas()
+    gone, others = result.churned.sum(), (~result.churned).sum()
+    rightly_ordered_pairs = result.risk.rank()[result.churned].sum() - gone * (gone + 1) / 2
+    assert rightly_ordered_pairs / (gone * others) >= 0.83
+    assert ((result.risk - result.churned) ** 2).mean() <= 0.7 * result.churned.var(ddof=0)
+
+    customers = churn.snapshots(churn.visit_days(read_table(spark, sample, SALES)), [CUTOFF])
+    rescored = churn.predict(churn.load(output.table(queries.CHURN_MODEL)), customers)
+    assert bag(rescored.select(*scored.columns)) == bag(scored)
+
+
+@pytest.mark.parametrize("first_visit", ["2021-01-05", "2021-09-30"])
+def test_churn_is_about_90_days_and_its_risk_is_blind_to_them(spark, tmp_path, first_visit):
+    past = [(card, date(first_visit), None) for card in ("a", "a", "b", "c", None)]
+    returns = {"a": "2021-10-01", "b": "2021-12-29", "c": "2021-12-30", "new": "2021-10-01"}
+    later = [(card, date(day), 1) for card, day in returns.items()]
+
+    def scored(name, sales):
+        data = write_dataset(tmp_path / name, {SALES: sales})
+        return sorted(rows_of(queries.customer_churn_model(spark, data)))
+
+    result = scored("all", past + later)
+    assert [row[:3] for row in result] == [(card, date(first_visit), card == "c") for card in "abc"]
+    assert [row[3] for row in result] == pytest.approx([row[3] for row in scored("past", past)])

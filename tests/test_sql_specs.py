@@ -75,6 +75,7 @@ def test_only_models_estimates_and_the_csv_load_lack_sql():
         "approx_delivery_percentiles",
         "approx_monthly_customers",
         "cancellation_risk_model",
+        "customer_churn_model",
         "customer_segments",
         "delivery_duration_model",
         "load_orders_from_csv",

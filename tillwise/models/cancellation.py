@@ -16,10 +16,8 @@ from tillwise.plans.delivery.runs import order_headers, run_outcomes
 from tillwise.scratch import materialize
 from tillwise.sources.stored_table import StoredTable
 
-FEATURES = {"size": "size", **indicators("hour", "hour", range(24))}
+FEATURES = {"log_size": "log1p(items)", **indicators("hour", "hour", range(24))}
 
-# Larger orders are too rare to tell apart.
-LARGE_ORDER = 10
 # An id's own record starts to outweigh the average at this many expected cancellations.
 PRIOR_CANCELLATIONS = {"runner_id": 3.0, "customer_id": 6.0}
 
@@ -32,8 +30,7 @@ def assignments(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
-    size = F.least("items", F.lit(LARGE_ORDER))
-    return rows.withColumns({"hour": F.hour("order_time"), "size": size})
+    return rows.withColumn("hour", F.hour("order_time"))
 
 
 def fit(past: DataFrame) -> LinearModel:
@@ -43,7 +40,7 @@ def fit(past: DataFrame) -> LinearModel:
     # The iterations run on one row per hour and size, not on the assignments. A sliver of both
     # outcomes in every cell keeps the weights finite when only one outcome was seen.
     share = (cancellations + 0.01) / (total + 0.02)
-    cells = rows.groupBy("hour", "size").agg(share.alias("label"), total.alias("weight"))
+    cells = rows.groupBy("hour", "items").agg(share.alias("label"), total.alias("weight"))
     logistic = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
     )

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import array_literal
 
-# With fewer points per cluster than this, two passes of sampling may find too few initial centres.
-FEW_POINTS_PER_CLUSTER = 20
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -24,16 +21,15 @@ class Clustering:
     def fit(cls, points: DataFrame, clusters: int, **settings) -> Clustering:
         """Find `clusters` clusters, or as many as there are distinct points if that is fewer.
 
-        MLlib fails if it ends up with fewer centres than it was asked for. The sketch that counts
-        the points is exact in the range where that matters.
+        MLlib fails if it ends up with fewer centres than it was asked for, so seeding takes one
+        pass for each. The sketch that counts the points is exact in the range where that matters.
         """
         sketch = F.hll_sketch_agg(F.xxhash64("features"))
         (distinct,) = points.agg(F.hll_sketch_estimate(sketch)).first()
         k = min(clusters, distinct)
         if k < 2:
             return cls(None)
-        passes = k if distinct < FEW_POINTS_PER_CLUSTER * k else 2
-        return cls(KMeans(k=k, initSteps=passes, **settings).fit(points))
+        return cls(KMeans(k=k, initSteps=k, **settings).fit(points))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's nearest cluster, numbered from 0 in the order of the centres."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import array_literal, or_zero
@@ -19,17 +19,25 @@ from tillwise.models.linear import LinearModel, indicators
 from tillwise.operators.joins import without_nulls
 from tillwise.scratch import materialize
 
-HISTORY_DAYS = 3 * 365
+# All history counts, but a day's weight halves with every so many days of age.
+TOTAL_HALF_LIFE_DAYS = 365
 SHARE_HALF_LIFE_DAYS = 120
-# No day is forecast above this multiple of the busiest day so far.
-MAX_GROWTH = 2.0
+# A few days without an order show low demand; many in a row show a closed shop or a stray date.
+SILENCE_HALF_LIFE_DAYS = 7
+# Trend and season are held at zero as firmly as so many days, and so many pizzas, would hold them.
+PRIOR_DAYS = 0.25
+PRIOR_ITEMS = 10
 
-# Each group of features, with the days of history that it takes to estimate them.
-_FEATURES_BY_HISTORY = (
-    (0, indicators("day_in_week", "pmod(day, 7)", range(7))),
-    (56, {"trend": "day / 365.25"}),
-    (420, {wave: f"{wave}(2 * pi() * day / 365.25)" for wave in ("sin", "cos")}),
-)
+# The weekdays are scaled up so that the penalty hardly touches them. The trend is in years from
+# the last order. It levels off slowly into the past, and within months into the future.
+FEATURES = {
+    **{
+        name: f"10 * int({is_that_day})"
+        for name, is_that_day in indicators("day_in_week", "pmod(day, 7)", range(7)).items()
+    },
+    "trend": "if(since_last < 0, 5 * tanh(since_last / 1826), tanh(since_last / 91) / 4)",
+    **{wave: f"{wave}(2 * pi() * day / 365.25)" for wave in ("sin", "cos")},
+}
 
 
 def demand_forecast(lines: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
@@ -41,9 +49,11 @@ def demand_forecast(lines: DataFrame, start: datetime.date, days: int = 28) -> D
     counts = without_nulls(lines, "pizza_id", "order_time").groupBy("pizza_id", day)
     daily = materialize(counts.agg(F.count("*").alias("items")), "daily-demand")
     history = daily.where(F.col("day") < 0)
-    totals = F.posexplode(array_literal(_forecast_totals(history, days), "double"))
+    first, last = history.agg(F.min("day"), F.max("day")).first()
+    forecast = [] if first is None else _forecast_totals(history, first, last, days)
+    totals = F.posexplode(array_literal(forecast, "double"))
     return (
-        _shares(history)
+        _shares(history, last or 0)
         .select("*", totals.alias("day", "total"))
         .join(daily.where(F.col("day").between(0, days - 1)), ["pizza_id", "day"], "left")
         .select(
@@ -55,31 +65,34 @@ def demand_forecast(lines: DataFrame, start: datetime.date, days: int = 28) -> D
     )
 
 
-def _shares(history: DataFrame) -> DataFrame:
-    recency = F.pow(F.lit(2.0), F.greatest("day", F.lit(-HISTORY_DAYS)) / SHARE_HALF_LIFE_DAYS)
+def _faded(age: Column, half_life: int) -> Column:
+    return F.pow(F.lit(0.5), age / half_life)
+
+
+def _shares(history: DataFrame, last: int) -> DataFrame:
+    recency = _faded(last - F.col("day"), SHARE_HALF_LIFE_DAYS)
     weights = history.groupBy("pizza_id").agg(F.sum(F.col("items") * recency).alias("weight"))
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     return weights.select("pizza_id", share.alias("share"))
 
 
-def _forecast_totals(history: DataFrame, days: int) -> list[float]:
+def _forecast_totals(history: DataFrame, first: int, last: int, days: int) -> list[float]:
+    """From here on there is one row per day of the calendar, whatever the size of the input."""
     spark = history.sparkSession
-    recent = history.where(F.col("day") >= -HISTORY_DAYS)
-    totals = recent.groupBy("day").agg(F.sum("items").alias("n"))
-    # History opens where its first thousandth ends, so a stray early date adds no empty years.
-    opening, peak = totals.agg(F.floor(F.percentile("day", 0.001, F.col("n"))), F.max("n")).first()
-    if opening is None:
-        return [0.0] * days
-    features = {
-        name: expression
-        for needed, group in _FEATURES_BY_HISTORY
-        for name, expression in group.items()
-        if -opening >= needed
-    }
-    calendar = spark.range(opening, 0, numPartitions=1).toDF("day").join(totals, "day", "left")
-    series = materialize(calendar.select("day", or_zero("n").alias("label")), "daily-totals")
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-3)
-    model = LinearModel.fit(poisson, series, features)
-    ahead = model.score(spark.range(days, numPartitions=1).toDF("day"))
-    total = F.least(F.exp("score"), F.lit(MAX_GROWTH * peak))
-    return [value for _, value in sorted(ahead.select("day", total).collect())]
+    totals = history.groupBy("day").agg(F.sum("items").alias("n"))
+    calendar = spark.range(first, 0, numPartitions=1).toDF("day").join(totals, "day", "left")
+    day = F.col("day")
+    since_last = (day - last).alias("since_last")
+    silence = day - F.max(F.when(F.isnotnull("n"), day)).over(Window.orderBy("day"))
+    recency = _faded(F.greatest(last - day, F.lit(0)), TOTAL_HALF_LIFE_DAYS)
+    weight = recency * _faded(silence, SILENCE_HALF_LIFE_DAYS)
+    series = calendar.select("day", since_last, or_zero("n").alias("label"), weight.alias("weight"))
+    series = materialize(series, "daily-totals")
+    days_seen, items_seen = series.agg(F.sum("weight"), F.expr("sum(weight * label)")).first()
+    penalty = PRIOR_DAYS / days_seen + PRIOR_ITEMS / items_seen
+    poisson = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    model = LinearModel.fit(poisson, series, FEATURES)
+    ahead = model.score(spark.range(days, numPartitions=1).toDF("day").select("day", since_last))
+    return [value for _, value in sorted(ahead.select("day", F.exp("score")).collect())]

@@ -28,11 +28,11 @@ MAX_RESIDUAL = 0.7
 LOG_MINUTES_RANGE = (0.0, 20.0)
 
 
-def fit(trips: DataFrame) -> LinearModel:
+def fit(trips: DataFrame, max_residual: float = MAX_RESIDUAL) -> LinearModel:
     """Learn from those of the `runs.measured_trips` that took a positive time."""
     timed = trips.where(F.col("minutes") > 0).withColumn("label", F.log("minutes"))
     model = LinearModel.fit(LinearRegression(solver="normal", regParam=1e-4), timed, FEATURES)
-    residual = clamp(F.col("label") - F.col("score"), -MAX_RESIDUAL, MAX_RESIDUAL)
+    residual = clamp(F.col("label") - F.col("score"), -max_residual, max_residual)
     return model.with_offsets(timed, "runner_id", F.sum(residual) / (F.count("*") + PRIOR_TRIPS))
 
 
@@ -41,7 +41,9 @@ def load(table: StoredTable) -> LinearModel:
     return LinearModel.load(table, FEATURES, ["runner_id"])
 
 
-def predict(model: LinearModel, trips: DataFrame) -> DataFrame:
+def predict(
+    model: LinearModel, trips: DataFrame, log_range: tuple[float, float] = LOG_MINUTES_RANGE
+) -> DataFrame:
     """Add `predicted_min`, from `km`, `pickup_at` and `runner_id` alone."""
-    minutes = F.exp(clamp("score", *LOG_MINUTES_RANGE))
+    minutes = F.exp(clamp("score", *log_range))
     return model.score(trips).withColumn("predicted_min", minutes).drop("score")

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import date_literal, day_of
-from tillwise.models import cancellation, demand, duration, ratings, recommendations, segments
+from tillwise.models import (
+    cancellation,
+    churn,
+    demand,
+    duration,
+    ratings,
+    recommendations,
+    segments,
+)
 from tillwise.plans.delivery.runs import measured_trips
 from tillwise.scratch import materialize
 from tillwise.sources.dataset import Dataset, read_table, read_tables
@@ -22,6 +30,7 @@ CUTOFF = datetime.date(2021, 10, 1)
 
 DURATION_MODEL = "delivery_duration_model"
 RISK_MODEL = "cancellation_risk_model"
+CHURN_MODEL = "customer_churn_model"
 
 
 def _split(rows: DataFrame, time: str, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -91,3 +100,18 @@ def cancellation_risk_model(
     cancellation.fit(past).save(table)
     scored = cancellation.predict(cancellation.load(table), later)
     return scored.select("order_id", "runner_id", "cancelled", "risk")
+
+
+def customer_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime.date = CUTOFF,
+) -> DataFrame:
+    """Fit and save the model of customers staying away; returns each customer's risk."""
+    visits = materialize(churn.visit_days(read_table(spark, data_dir, SALES)), "visit-days")
+    table = Dataset.for_output(spark, output_dir).table(CHURN_MODEL)
+    churn.fit(visits, cutoff).save(table)
+    scored = churn.predict(churn.load(table), churn.snapshots(visits, [cutoff]))
+    return scored.select("customer_id", "last_visit", "churned", "risk")

@@ -17,21 +17,29 @@ from tillwise.models.clustering import Clustering
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.scratch import materialize
 
-# Dishes are hashed into this many dimensions, which bounds the size of the cluster centres.
-TASTE_DIMENSIONS = 2048
-
 
 def recommend_products(
-    sales: DataFrame, menu: DataFrame, places: int = 5, taste_groups: int = 16, seed: int = 1
+    sales: DataFrame,
+    menu: DataFrame,
+    places: int = 5,
+    taste_groups: int = 16,
+    seed: int = 1,
+    dimensions: int = 2048,
+    iterations: int = 15,
 ) -> DataFrame:
-    """The best untried menu products for each known customer who bought from the menu."""
+    """The best untried menu products for each known customer who bought from the menu.
+
+    Dishes are hashed into `dimensions`, which bounds the size of the cluster centres, and the
+    clustering stops after `iterations` at the latest.
+    """
     products = without_nulls(menu, "product_id").select("product_id").distinct()
     histories = (
         lookup(without_nulls(sales, "customer_id"), products, "product_id")
         .groupBy("customer_id")
         .agg(F.collect_set("product_id").alias("tried"))
     )
-    customers = _with_taste(materialize(histories, "histories"), taste_groups, seed)
+    histories = materialize(histories, "histories")
+    customers = _with_taste(histories, taste_groups, dimensions, seed=seed, maxIter=iterations)
     rankings = materialize(_rankings(customers, products, taste_groups), "rankings")
     best = F.slice(F.array_except("ranking", "tried"), 1, places)
     return (
@@ -41,17 +49,17 @@ def recommend_products(
     )
 
 
-def _with_taste(histories: DataFrame, groups: int, seed: int) -> DataFrame:
+def _with_taste(histories: DataFrame, groups: int, dimensions: int, **settings) -> DataFrame:
     if histories.isEmpty():
         return histories.withColumn("taste", F.lit(0))
     # Dishes that everyone buys say little about taste, hence the inverse frequency.
     stages = [
-        HashingTF(inputCol="tried", outputCol="dishes", numFeatures=TASTE_DIMENSIONS, binary=True),
+        HashingTF(inputCol="tried", outputCol="dishes", numFeatures=dimensions, binary=True),
         IDF(inputCol="dishes", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     points = Pipeline(stages=stages).fit(histories).transform(histories)
-    clusters = Clustering.fit(points, groups, seed=seed, maxIter=15, tol=0.01)
+    clusters = Clustering.fit(points, groups, tol=0.01, **settings)
     return clusters.assign(points, "taste").select(*histories.columns, "taste")
 
 
