@@ -14,14 +14,17 @@ from tests.support.failures import stop_at_write
 from tests.support.tables import bag, date, frame, rows_of, sample_dir, time, write_dataset
 from tillwise.catalog import entry_points
 from tillwise.jobs import (
+    cards,
     corrections,
     deliveries,
     exports,
+    history,
     kitchen,
     loading,
     maintenance,
     menu_changes,
     reports,
+    retention,
 )
 from tillwise.plans.delivery.pricing import PriceList
 from tillwise.sources import schemas
@@ -230,3 +233,82 @@ def test_prices_fees_and_pay_are_parameters(spark, tmp_path):
     assert rows_of(reports.revenue_and_profit_report(spark, data, prices=prices)) == [
         (30, 51, 151, 32.5)
     ]
+
+
+@pytest.mark.parametrize("upkeep", ["compact", "update"])
+def test_uploads_stay_known_through_upkeep_of_the_table(spark, output, upkeep):
+    feed = frame(spark, RAW_ROWS, [(1, 1, SALES, ["uploaded", "2021-01-05", "1"])])
+    table = output.table(SALES)
+    loading.append_sales_uploads(feed, output)
+    table.append(frame(spark, SALES, [("appended", None, 1)]))
+    {"compact": table.compact, "update": lambda: table.update({"product_id": F.lit(2)})}[upkeep]()
+    loading.append_sales_uploads(feed, output)
+    assert bag(output.read(SALES).select("customer_id")) == bag([("uploaded",), ("appended",)])
+
+
+def test_any_later_batch_finishes_a_stopped_refresh(spark, tmp_path, output):
+    lines = [(day, 5, 1, "", "", time(f"2021-01-0{day}")) for day in (1, 2, 3)]
+
+    def refresh(order_id):
+        batch = [change(order_id, 1, "delete", order_id)]
+        tables = {LINES: lines, RUNS: list(map(run_of, (1, 2, 3))), RUN_CHANGES: batch}
+        data = write_dataset(tmp_path / str(order_id), tables)
+        return corrections.refresh_daily_revenue(spark, data, output.folder)
+
+    with stop_at_write(corrections.DAILY_REVENUE, 2):
+        refresh(1)
+    assert [row[-1] for row in sorted(rows_of(refresh(2)))] == [0, 0, 12]
+
+
+def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, output):
+    def extend(name, *batch):
+        data = write_dataset(tmp_path / name, {RUNS: [run_of(1)], RUN_CHANGES: batch})
+        return history.run_history(spark, data, output.folder)
+
+    first, last = change(1, 1, "upsert", 1, "first"), change(2, 9, "delete", 1)
+    before = bag(extend("early", last, first))
+    with stop_at_write(history.RUN_HISTORY):
+        extend("stopped", change(3, 5, "upsert", 1, "late"))
+    assert bag(output.read(history.RUN_HISTORY)) == before
+
+    versions = extend("late", change(3, 5, "upsert", 1, "late"), last, change(4, 2, "hold", 1))
+    assert sorted(rows_of(versions.select("version", "pickup_time", "valid_to", "is_current"))) == [
+        (0, PICKUP, time("2021-02-01"), False),
+        (1, "first", time("2021-02-05"), False),
+        (2, "late", time("2021-02-09"), False),
+        (3, None, None, False),
+    ]
+    assert rows_of(output.read(corrections.REJECTED_CHANGES).select("change_id")) == [(4,)]
+
+
+def test_merged_cards_keep_every_row_and_merge_no_further(spark, tmp_path, output):
+    day = date("2021-01-05")
+    sales = [(card, day, 1) for card in ("ab", "ab", " AB", "ab\t", None)]
+    data = write_dataset(tmp_path / "in", {SALES: sales, schemas.MEMBERS: [("Ab ", day)]})
+    for source in (data, output.folder):
+        cards.merge_duplicate_cards(spark, source, output.folder)
+        merged = [(card, day, 1) for card in ("ab", "ab", "ab", "ab\t", None)]
+        assert bag(output.read(SALES)) == bag(merged)
+        assert rows_of(output.read(schemas.MEMBERS)) == [("ab", day)]
+
+
+@pytest.mark.filterwarnings("ignore:Deleted rows")
+@pytest.mark.parametrize("stopped", [RUNS, LINES])
+def test_a_purge_survives_a_stop_and_writes_no_deleted_row(spark, tmp_path, output, stopped):
+    old, recent = time("2020-12-31 23:59:59"), time("2021-01-01")
+    placed = [(1, 5, old), (2, 5, None), (2, 6, old), (3, 6, recent)]
+    lines = [(order_id, customer, 1, "", "", moment) for order_id, customer, moment in placed]
+    data = write_dataset(tmp_path / "in", {LINES: lines, RUNS: list(map(run_of, (1, 2, 9)))})
+    with stop_at_write(stopped):
+        retention.purge_inactive_customers(spark, data, output.folder)
+    for _ in range(2):
+        left = retention.purge_inactive_customers(spark, data, output.folder)
+        assert bag(left) == bag([(2, 1, 1, 0, 0), (3, 1, 0, 0, 0), (9, 0, 1, 0, 0)])
+    finished = [file for file in files_of(output.folder) if "_temporary" not in file.parts]
+    assert not any(1 in pq.read_table(file)["order_id"].to_pylist() for file in finished)
+
+
+def test_purging_a_stored_table_names_the_writes_to_remove(spark, empty_dir, output):
+    output.table(LINES).replace(frame(spark, LINES, [(1, 5, 1, "", "", time("2020-01-01"))]))
+    with pytest.warns(UserWarning, match=f"{LINES}/00000001-replace"):
+        assert rows_of(retention.purge_inactive_customers(spark, empty_dir, output.folder)) == []

@@ -9,14 +9,17 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillwise.jobs import (
+    cards,
     corrections,
     deliveries,
     exports,
+    history,
     kitchen,
     loading,
     maintenance,
     menu_changes,
     reports,
+    retention,
 )
 from tillwise.models import queries as models
 from tillwise.plans.adhoc import matches, measures, rankings, selections, summaries, texts
@@ -33,7 +36,7 @@ SECTIONS = {
     "Data quality": (quality,),
     "Loading and exporting": (loading, exports),
     "Reports and derived tables": (reports, kitchen, deliveries),
-    "Changing stored tables": (corrections, maintenance, menu_changes),
+    "Changing stored tables": (corrections, history, cards, retention, maintenance, menu_changes),
     "Streaming": (catch_up,),
     "Models": (models,),
     "Everyday questions": (selections, matches, summaries, rankings, texts, measures),

@@ -1,10 +1,12 @@
-"""The stored tables that describe deliveries: clean runs, ratings, order sizes and the summary."""
+"""The stored tables that describe deliveries: clean runs, ratings, order sizes and summaries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.delivery import trips
+from tillwise.plans.delivery.cube import sales_cube
+from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList
 from tillwise.plans.delivery.runners import rating_findings
 from tillwise.plans.delivery.runs import clean_runs, order_headers
 from tillwise.sources.dataset import Dataset
@@ -13,6 +15,7 @@ from tillwise.sources.schemas import LINES, RATINGS, RUNS
 CLEAN_RUNS = "clean_runner_orders"
 ORDER_HEADERS = "order_headers"
 DELIVERY = "delivery"
+SALES_CUBE = "delivery_sales_cube"
 
 
 def clean_runner_orders(
@@ -45,3 +48,16 @@ def delivery_summary(
     inputs = Dataset(spark, data_dir).read_checked(LINES, RUNS, RATINGS)
     table = Dataset.for_output(spark, output_dir).table(DELIVERY)
     return table.replace(trips.delivery_summary(*inputs))
+
+
+def delivery_sales_cube(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    prices: PriceList = DEFAULT_PRICES,
+) -> DataFrame:
+    """Store the dashboard table of delivered sales by month, pizza and runner, with subtotals."""
+    lines, runs = Dataset(spark, data_dir).read_checked(LINES, RUNS)
+    table = Dataset.for_output(spark, output_dir).table(SALES_CUBE)
+    return table.replace(sales_cube(lines, runs, prices))
