@@ -10,16 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.support.tables import tuples
-from tillwise.sources.schemas import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the plain Parquet tables of a dataset."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
