@@ -7,12 +7,10 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support.duck import assert_same_table
+from tests.support.duck import assert_matches_sql
 from tests.support.tables import frame
 from tillwise.sql_specs import sql_spec
 
@@ -68,7 +66,4 @@ def components_by_brute_force(sets: Mapping[Hashable, set], threshold: str) -> d
 
 def assert_equals_its_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """A query on `documents` returns what its SQL statement says."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        expected = pa.table(connection.sql(sql_spec(query)))
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_matches_sql(query(spark, data_dir), sql_spec(query), data_dir)
