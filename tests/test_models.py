@@ -234,7 +234,7 @@ def test_history_of_any_age_moves_the_forecast(spark):
     old, recent = (range(-1500, -1200), 8), (range(-30, 0), 2)
     assert forecast(old) > 1
     assert forecast(recent) == pytest.approx(2, rel=1e-3)
-    assert forecast(old, recent) < 1.98
+    assert forecast(old, recent) > 2.02
 
 
 def test_churn_risk_is_sharp_and_comes_from_the_saved_model(spark, sample, output):
