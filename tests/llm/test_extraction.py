@@ -36,6 +36,7 @@ LAYOUTS = {
     "nameless": f"""<div class="x1">{LINKS}</div><div class="x2">{STORY}</div>
         <div class="x3">{LINKS}</div><div class="x4">&copy; 2021 All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a>Contact</a> | <a>Terms</a></table>",
+    "one form": f'<form>{LINKS}<div id="main">{STORY}</div><div id="footer">{OTHER}</div></form>',
     "bare": STORY,
 }
 

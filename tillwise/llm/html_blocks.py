@@ -55,7 +55,11 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    blocks = reader.blocks
+    # Some frameworks put a whole page in one form, which then says nothing about any block.
+    if all("form" in block.path for block in blocks) and any(block.tag == "h1" for block in blocks):
+        return [block._replace(path=block.path - {"form", ".form"}) for block in blocks]
+    return blocks
 
 
 class _BlockReader(HTMLParser):

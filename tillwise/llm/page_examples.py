@@ -92,7 +92,7 @@ class PageComposer:
         return self._box(page) if self._chance(0.4) else page
 
     def _article(self) -> str:
-        paragraph = self._rng.choices(["p", "div"], [6, 1])[0]
+        paragraph = self._rng.choices(["p", "div", "section", "span"], [20, 3, 1, 1])[0]
         title = f"<h1>{self._own(2, 12)}</h1>" if self._chance(0.8) else ""
         parts = [f"<{paragraph}>{self._own(1, 120)}</{paragraph}>"]
         for _ in range(self._count(1, 24) - 1):
@@ -108,8 +108,9 @@ class PageComposer:
         return self._wrap(title + self._some(0.08, "sharing") + body + end, tag, ARTICLE_NAMES)
 
     def _article_part(self, paragraph: str) -> str:
-        kinds = [paragraph, "h2", "h3", "ul", "ol", "blockquote", "pre", "table", "figure", "link"]
-        kind = self._rng.choices(kinds, [24, 2, 1, 1, 0.5, 1, 0.5, 0.5, 0.5, 3])[0]
+        heading = self._rng.choice(["h2", "h2", "h3", "h4"])
+        kinds = [paragraph, heading, "ul", "ol", "blockquote", "pre", "table", "figure", "link"]
+        kind = self._rng.choices(kinds, [24, 3, 1, 0.5, 1, 0.5, 0.5, 0.5, 3])[0]
         if kind == "link":
             return f"<p>{self._own(3, 60)} <a>{self._text(1, 8)}</a> {self._text(1, 30)}</p>"
         if kind in ("ul", "ol"):
@@ -121,7 +122,7 @@ class PageComposer:
         elif kind == "blockquote":
             inner = self._rng.choice(["", "<p>"]) + self._own(3, 80)
         else:
-            inner = self._own(1, 10 if kind in ("h2", "h3") else 150)
+            inner = self._own(1, 10 if kind == heading else 150)
         return f"<{kind}>{inner}</{kind}>"
 
     def _furniture(self, kind: str) -> str:
