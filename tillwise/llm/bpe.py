@@ -59,6 +59,7 @@ class BytePairCodec:
         self._spellings = pa.array(spellings, pa.large_binary())
         self._lengths = list(map(len, spellings))
 
+        self._merge_count = len(merges)
         self._ranks = {ids[a] * self._size + ids[b]: rank for rank, (a, b) in enumerate(merges)}
         # For each token that encoding can produce: the rank of its merge, and its two halves.
         self._origins = {ids[bytes([byte])]: (_SINGLE_BYTE, 0, 0) for byte in range(256)}
@@ -139,7 +140,7 @@ class BytePairCodec:
         return ids[::-1].tobytes()
 
     def _fits(self, pair: int) -> bool:
-        return self._stay_apart(*divmod(pair, self._size), len(self._ranks))
+        return self._stay_apart(*divmod(pair, self._size), self._merge_count)
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge of a rank below `until` reaches across the border of two tokens.

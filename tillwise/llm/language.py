@@ -110,17 +110,22 @@ class LanguageModel:
 
 
 def fit_languages(
-    examples: DataFrame, *, documents_per_language: int = 1000, lexicon_words: int = 50_000
+    examples: DataFrame,
+    *,
+    documents_per_language: int = 1000,
+    max_documents: int = 50_000,
+    lexicon_words: int = 50_000,
 ) -> LanguageModel:
     """Learn from the rows (`doc_id`, `text`, `lang`) that have no null and some letter.
 
     The lexicon is counted over all of them and keeps the `lexicon_words` most frequent words. The
     field is fitted on one passage each of at most `documents_per_language` documents of a
-    language. Without any example, the model calls every text undetermined.
+    language, and `max_documents` in all. Without any, the model calls every text undetermined.
     """
     known = without_nulls(examples.select("doc_id", "text", "lang"), "doc_id", "text", "lang")
     lexicon = _count_lexicon(known, lexicon_words)
     chosen = draw(known.select("doc_id", "lang"), "doc_id", documents_per_language, per="lang")
+    chosen = draw(chosen, "doc_id", max_documents)
     sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     passages = (
         sample.withColumns(per_text(_middle_passages, "passage array<string>"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.binary_codes import MultiIndex, Quantiser
 from tillwise.llm.corpus import draw
+from tillwise.operators.skew import shuffle_partitions
 from tillwise.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
@@ -76,7 +77,7 @@ def nearest_neighbours(
     hosts = vectors.select("*", _each(blocks).alias("block"), _dealt(shards).alias("shard"))
     # A visit is much work on few bytes, so adaptive execution must not merge the tasks.
     visitors, hosts = (
-        side.repartition(4 * shards * blocks, "block", "shard").groupBy("block", "shard")
+        side.repartition(shuffle_partitions(side), "block", "shard").groupBy("block", "shard")
         for side in (visitors, hosts)
     )
     return _ranked(visitors.cogroup(hosts).applyInArrow(search, _MATCHES), k)
