@@ -16,8 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the plain Parquet tables of a dataset."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
