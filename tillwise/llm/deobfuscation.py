@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.tasks import Memo, per_text, text_chunks
+from tillwise.llm.tasks import Batches, Memo, map_texts, per_text
 from tillwise.llm.words import code_points, spaced_words
 
 # The letters that a character commonly stands for in leetspeak.
@@ -77,8 +77,7 @@ class Deobfuscator:
     @classmethod
     def fit(cls, documents: DataFrame) -> Deobfuscator:
         """Count the character 4-grams of every `text`. At most 32^4 counts are collected."""
-        counted = documents.select(F.make_valid_utf8("text"))
-        counted = counted.mapInArrow(_count_grams, "gram long, count double")
+        counted = map_texts(documents.select("text"), _count_grams, "gram long, count double")
         totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(SYMBOLS**ORDER)
         counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
@@ -171,11 +170,11 @@ def _symbol(character: str) -> int:
     return _DIGIT if character.isdigit() else _BOUNDARY
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(chunks: Batches) -> Batches:
     """One task's counts. A gram's context stops at the start of its word."""
     counts = np.zeros(SYMBOLS**ORDER)
-    for chunk in text_chunks(batches):
-        words = spaced_words(chunk.column(0))
+    for chunk in chunks:
+        words = spaced_words(chunk["text"])
         tokens = [f"{token} " for token in pc.utf8_lower(words.vocabulary).to_pylist()]
         points = code_points(tokens)
         seen = np.flatnonzero(np.bincount(points))

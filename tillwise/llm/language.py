@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import ragged
 from tillwise.llm.corpus import draw
 from tillwise.llm.crf import fit_crf, forward_backward
-from tillwise.llm.tasks import per_text, text_chunks
+from tillwise.llm.tasks import Batches, map_texts, per_text
 from tillwise.llm.words import Words, code_points, letter_words
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.scratch import materialize
@@ -174,8 +174,8 @@ def keep_identified(
     return documents.where(per_text(accepts, "accepted boolean")["accepted"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _count_words(chunks: Batches) -> Batches:
+    for chunk in chunks:
         for language in pc.unique(chunk["lang"]):
             words = letter_words(chunk["text"].filter(pc.equal(chunk["lang"], language)))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
@@ -184,8 +184,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_lexicon(known: DataFrame, limit: int) -> Lexicon:
-    texts = known.select(F.make_valid_utf8("text").alias("text"), "lang")
-    counts = texts.mapInArrow(_count_words, "word string, lang string, uses long")
+    schema = "word string, lang string, uses long"
+    counts = map_texts(known.select("text", "lang"), _count_words, schema)
     counts = counts.groupBy("word", "lang").agg(F.sum("uses").alias("uses"))
     counts = materialize(counts.where(F.col("uses") >= LEXICON_MIN_USES), "word-counts")
     totals = materialize(counts.groupBy("lang").agg(F.sum("uses").alias("total")), "word-totals")

@@ -7,17 +7,24 @@ from collections.abc import Callable, Hashable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.session import fill_in_settings
+
+# A batch and its results are held several times over, in the JVM and in Python. Spark's default
+# size is meant for narrow rows, so a session that has chosen none gets this one.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # Working arrays take some tens of bytes for each byte of text.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 # What a row costs apart from its text, in the same measure.
 _ROW_BYTES = 128
 MEMO_ENTRIES = 300_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def per_text(
     compute: Callable[[pa.Array], Sequence], schema: str, text: str = "text"
@@ -28,6 +35,7 @@ def per_text(
     one array for each column. A null text arrives empty, and a broken byte as U+FFFD. No other
     column leaves the JVM.
     """
+    fill_in_settings(SparkSession.active(), BATCH_SETTINGS)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -38,6 +46,7 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def for_batch(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         chunks = _chunk_rows(texts)
         results = pa.concat_arrays([for_chunk(texts.take(rows)) for rows in chunks])
         return results.take(np.argsort(np.concatenate(chunks)))
@@ -46,12 +55,16 @@ def per_text(
     return {name: result[name] for name in result_type.names}
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose first column, a text, is not null, about `CHUNK_BYTES` at a time."""
-    for batch in batches:
-        for rows in _chunk_rows(batch.column(0)):
-            chunk = batch.take(rows)
-            yield chunk.filter(chunk.column(0).is_valid())
+def map_texts(rows: DataFrame, summarise: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """What `summarise` makes of each task's rows with a `text`, about `CHUNK_BYTES` at a time."""
+
+    def for_task(batches: Batches) -> Batches:
+        chunks = (batch.take(part) for batch in batches for part in _chunk_rows(batch["text"]))
+        return summarise(chunks)
+
+    fill_in_settings(rows.sparkSession, BATCH_SETTINGS)
+    texts = rows.where(F.isnotnull("text")).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(for_task, schema)
 
 
 def _chunk_rows(texts: pa.Array) -> list[np.ndarray]:
