@@ -46,7 +46,7 @@ _FURNITURE_MARKS = frozenset(
     + [f".{name}" for _, names in FURNITURE.values() for name in names.split()]
 )
 # A character for private use, which tags the article's text in a composed page.
-_ARTICLE_MARK = ""
+_ARTICLE_MARK = chr(0xE000)
 
 Example = tuple[list[Block], list[float]]
 
