@@ -18,7 +18,7 @@ from tillwise.llm import ragged
 from tillwise.llm.corpus import labelled_sample
 from tillwise.llm.deobfuscation import Deobfuscator, restore_texts
 from tillwise.llm.tasks import per_text
-from tillwise.llm.words import Words, encode_words, letter_words
+from tillwise.llm.words import Words, letter_words
 from tillwise.scratch import materialize
 
 PREFIX_LETTERS = (3, 4, 5, 7)
@@ -86,15 +86,17 @@ def _terms_of(vocabulary: pa.Array) -> Words:
         *(join(pc.utf8_slice_codeunits(vocabulary, 0, size), "", "-") for size in PREFIX_LETTERS),
         *(join("", pc.utf8_slice_codeunits(vocabulary, -size), "-") for size in SUFFIX_LETTERS),
     ]
-    by_word = np.arange(len(forms) * len(vocabulary)).reshape(len(forms), -1).T.ravel()
+    by_word = np.arange(len(forms) * len(vocabulary)).reshape(len(forms), -1).T
     fits = pc.utf8_length(vocabulary).to_numpy()[:, None] >= [0, *PREFIX_LETTERS, *SUFFIX_LETTERS]
-    offsets = np.arange(len(vocabulary) + 1) * len(forms)
-    return encode_words(pa.concat_arrays(forms).take(by_word), offsets, pa.array(fits.ravel()))
+    return Words(pa.concat_arrays(forms), by_word[fits], ragged.offsets_of(fits.sum(axis=1)))
 
 
 def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
     words = letter_words(texts).distinct()
-    return [words.expand(_terms_of(words.vocabulary)).distinct().as_lists()]
+    terms = _terms_of(words.vocabulary)
+    merged = terms.vocabulary.dictionary_encode()
+    shared = Words(merged.dictionary, merged.indices.to_numpy()[terms.codes], terms.offsets)
+    return [words.expand(shared).distinct().as_lists()]
 
 
 def _typical_terms(sample: DataFrame, limit: int) -> pa.Array:
