@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm import ragged
 from tillwise.llm.tasks import Batches, Memo, map_texts, per_text
-from tillwise.llm.words import code_points, spaced_words
+from tillwise.llm.words import code_points, spaced_words, strings_of
 
 # The letters that a character commonly stands for in leetspeak.
 LOOKALIKES = {
@@ -41,7 +42,9 @@ LOOKALIKES = {
     "*": "aeiou",
 }
 # What is put between the letters of a word: a space, punctuation, or an invisible character.
-SPACERS = " .-_*~/­​‌‍"
+SPACERS = (
+    " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+)
 
 LOOKALIKE_COST = 2.0
 SPACER_COST = 1.5
@@ -51,6 +54,8 @@ OPENING_SIGNS = "(*"
 # Honest words double letters, but hardly ever triple them.
 DOUBLING_COST = 6.0
 STRETCHING_COST = 0.1
+# A doubled letter is no sign of disguise between neighbours that make up this share of all grams.
+USUAL_GRAM_SHARE = 1e-6
 
 # The language model reads four symbols: a word boundary, a digit, a-z, or a class of other letters.
 ORDER = 4
@@ -59,11 +64,9 @@ _BOUNDARY, _DIGIT, _LETTER_A, _OTHER_LETTER = 0, 1, 2, 28
 _CONTEXTS = SYMBOLS ** (ORDER - 1)
 
 _LOOKALIKE, _SPACER = (f"[{re.escape(''.join(signs))}]" for signs in (LOOKALIKES, SPACERS))
-_LETTER = re.compile(r"[^\W\d_]")
-_HAS_READINGS = re.compile(rf"{_LOOKALIKE}|(\w)\1|{_SPACER}\w")
-_SPACED_OUT = re.compile(rf"(?<!\w)((?:(?:\w|{_LOOKALIKE}) ){{2,}}(?:\w|{_LOOKALIKE}))(?!\w)")
+_ODD_SIGN = rf"{_LOOKALIKE}|{_SPACER}\pL"
+_SPACED_OUT = re.compile(r"""([ \n("'])(\S \S (?:\S )*\S)(?!\w)""")
 _RUN = re.compile(rf"(\w|{_LOOKALIKE})(?:{_SPACER}?\1)+")
-_LONE_CHARACTER = re.compile(r" \S \S(?!\w)")
 
 
 class Deobfuscator:
@@ -71,13 +74,14 @@ class Deobfuscator:
 
     def __init__(self, gram_counts: np.ndarray) -> None:
         self._costs = _interpolated_costs(gram_counts)
+        self._is_usual = gram_counts > max(USUAL_GRAM_SHARE * gram_counts.sum(), 2)
         self._symbols = Memo(_symbol)
         self._tokens = Memo(self._restore_token)
 
     @classmethod
     def fit(cls, documents: DataFrame) -> Deobfuscator:
         """Count the character 4-grams of every `text`. At most 32^4 counts are collected."""
-        counted = map_texts(documents.select("text"), _count_grams, "gram long, count double")
+        counted = map_texts(documents.select("text"), _count_grams, "gram long, count long")
         totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(SYMBOLS**ORDER)
         counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
@@ -85,24 +89,34 @@ class Deobfuscator:
 
     def restore(self, text: str) -> str:
         """The likeliest undisguised form of a text, in lower case."""
-        text = text.lower()
-        stretches = _SPACED_OUT.split(text) if _LONE_CHARACTER.search(text) else [text]
-        restored = self._tokens.__getitem__
-        return "".join(
-            restored(stretch) if index % 2 else " ".join(map(restored, stretch.split(" ")))
-            for index, stretch in enumerate(stretches)
-        )
+        return self.restore_all(pa.array([text]))[0].as_py()
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
-        """`restore` for each of many texts."""
-        return pa.array(map(self.restore, texts.to_pylist()), pa.string())
+        """`restore` for each of many texts, decoding each distinct token once."""
+        lowered = strings_of(pc.utf8_lower(texts))
+        split = pc.split_pattern(pa.array(map(self._close_gaps, lowered), pa.string()), " ")
+        tokens = split.values.dictionary_encode()
+        suspect = pa.array(self._shows_disguise(tokens.dictionary))
+        decoded = map(self._tokens.__getitem__, strings_of(tokens.dictionary.filter(suspect)))
+        restored = pc.replace_with_mask(tokens.dictionary, suspect, pa.array(decoded, pa.string()))
+        in_place = pa.ListArray.from_arrays(split.offsets, restored.take(tokens.indices))
+        return pc.binary_join(in_place, " ")
+
+    def _close_gaps(self, text: str) -> str:
+        return _SPACED_OUT.sub(lambda run: run[1] + self._tokens[run[2]], f" {text}")[1:]
 
     def _restore_token(self, token: str) -> str:
         if "\n" in token:
             return "\n".join(map(self._tokens.__getitem__, token.split("\n")))
-        if _HAS_READINGS.search(token) and _LETTER.search(token):
-            return self._viterbi(token)
-        return token
+        return self._viterbi(token) if any(map(str.isalpha, token)) else token
+
+    def _shows_disguise(self, tokens: pa.Array) -> np.ndarray:
+        """Whether each token has an odd sign, a tripled letter, or an unusually doubled one."""
+        points, grams, offsets = _grams_of(tokens)
+        repeats = (points == np.roll(points, 1)) & (grams % SYMBOLS != _BOUNDARY)
+        unusual = np.roll(repeats, 1) & (repeats | ~self._is_usual[grams])
+        has_sign = pc.match_substring_regex(tokens, _ODD_SIGN).to_numpy(zero_copy_only=False)
+        return has_sign | ragged.sums(unusual, offsets)
 
     def _viterbi(self, token: str) -> str:
         """For each context of the language model, keep the cheapest path that ends in it."""
@@ -142,9 +156,11 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
         if not character.isalpha():
             opens = character in OPENING_SIGNS and not token[index - 1 : index].isalnum()
             is_sign = character in LOOKALIKES and not character.isdigit()
-            if is_sign and not opens and token[index + 1 : index + 2].isalnum():
+            word_goes_on = token[index + 1 : index + 2].isalnum()
+            if is_sign and word_goes_on and not opens:
                 readings = [(character, STRAY_SIGN_COST)]
-            readings += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
+            if word_goes_on or character != "*":
+                readings += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
             if character in SPACERS and 0 < index < len(token) - 1:
                 readings.append(("", SPACER_COST))
         if index in repeats:
@@ -170,22 +186,29 @@ def _symbol(character: str) -> int:
     return _DIGIT if character.isdigit() else _BOUNDARY
 
 
+def _grams_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' characters, each token ended by a space, the gram at each, and their offsets.
+
+    A gram's context stops at the start of its word.
+    """
+    ended = pc.binary_join_element_wise(tokens, "", " ")
+    points = code_points(ended)
+    seen = np.flatnonzero(np.bincount(points))
+    table = np.zeros(points.max(initial=0) + 1, np.int32)
+    table[seen] = [_symbol(chr(point)) for point in seen]
+    symbols = grams = table[points]
+    continues = np.roll(symbols, 1) != _BOUNDARY
+    for _ in range(ORDER - 1):
+        grams = np.roll(grams, 1) * continues * SYMBOLS + symbols
+    return points, grams, ragged.offsets_of(pc.utf8_length(ended).to_numpy())
+
+
 def _count_grams(chunks: Batches) -> Batches:
-    """One task's counts. A gram's context stops at the start of its word."""
-    counts = np.zeros(SYMBOLS**ORDER)
+    counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for chunk in chunks:
         words = spaced_words(chunk["text"])
-        tokens = [f"{token} " for token in pc.utf8_lower(words.vocabulary).to_pylist()]
-        points = code_points(tokens)
-        seen = np.flatnonzero(np.bincount(points))
-        table = np.zeros(points.max(initial=0) + 1, np.int32)
-        table[seen] = [_symbol(chr(point)) for point in seen]
-        symbols = grams = table[points]
-        continues = np.roll(symbols, 1) != _BOUNDARY
-        for _ in range(ORDER - 1):
-            grams = np.roll(grams, 1) * continues * SYMBOLS + symbols
-        uses = np.repeat(np.bincount(words.codes), list(map(len, tokens)))
-        counts += np.bincount(grams, uses, len(counts))
+        _, grams, offsets = _grams_of(pc.utf8_lower(words.vocabulary))
+        np.add.at(counts, grams, np.repeat(np.bincount(words.codes), np.diff(offsets)))
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"gram": seen, "count": counts[seen]})
 

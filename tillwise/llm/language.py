@@ -52,8 +52,8 @@ class Lexicon:
         place = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy()
         yield np.arange(len(vocabulary)), np.append(self.entries, 0)[place] % 2**FEATURE_BITS
 
-        framed = [f"<{word}>" for word in vocabulary.to_pylist()]
-        offsets = ragged.offsets_of(list(map(len, framed)))
+        framed = pc.binary_join_element_wise("<", vocabulary, ">", "")
+        offsets = ragged.offsets_of(pc.utf8_length(framed).to_numpy())
         owner = ragged.owners_of(offsets)
         points = code_points(framed).astype(np.uint64)
         to_end = offsets[owner + 1] - np.arange(len(points))

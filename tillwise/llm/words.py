@@ -38,7 +38,7 @@ class Words:
         return pa.ListArray.from_arrays(self.offsets, self.vocabulary.take(self.codes))
 
 
-def encode_words(pieces: pa.Array, offsets: np.ndarray, wanted: pa.Array) -> Words:
+def _encode_words(pieces: pa.Array, offsets: np.ndarray, wanted: pa.Array) -> Words:
     """The `wanted` ones among the pieces of texts."""
     encoded = pieces.filter(wanted).dictionary_encode()
     kept_before = ragged.offsets_of(wanted.to_numpy(zero_copy_only=False))
@@ -48,7 +48,7 @@ def encode_words(pieces: pa.Array, offsets: np.ndarray, wanted: pa.Array) -> Wor
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, unchanged."""
     split = pc.ascii_split_whitespace(texts)
-    return encode_words(split.values, split.offsets.to_numpy(), pc.not_equal(split.values, ""))
+    return _encode_words(split.values, split.offsets.to_numpy(), pc.not_equal(split.values, ""))
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -56,12 +56,18 @@ def letter_words(texts: pa.Array) -> Words:
     spaced = spaced_words(texts)
     split = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pM]+")
     has_letter = pc.match_substring_regex(split.values, r"\pL")
-    return spaced.expand(encode_words(split.values, split.offsets.to_numpy(), has_letter))
+    return spaced.expand(_encode_words(split.values, split.offsets.to_numpy(), has_letter))
 
 
-def code_points(strings: list[str]) -> np.ndarray:
+def strings_of(values: pa.Array) -> list:
+    """What `to_pylist` returns for texts or bytes, in a fraction of its time."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def code_points(strings: pa.Array) -> np.ndarray:
     """The characters of all strings, one after the other, as numbers."""
-    return np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "")
+    return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.uint32)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
