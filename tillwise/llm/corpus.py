@@ -45,6 +45,12 @@ def draw(rows: DataFrame, key: str, limit: int, per: str | None = None) -> DataF
     return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
 
+def draw_wide(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """`draw` for large rows. The keys are drawn first, so that no task passes on other rows."""
+    keys = draw(without_nulls(rows, key).select(key), key, limit)
+    return draw(rows.join(F.broadcast(keys), key, "left_semi"), key, limit)
+
+
 def labelled_sample(
     rows: DataFrame, value: str, labels: DataFrame, label: str, limit: int
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import ragged
 from tillwise.llm.block_network import BlockNetwork, Sequences
-from tillwise.llm.corpus import draw
+from tillwise.llm.corpus import draw_wide
 from tillwise.llm.html_blocks import Block, blocks_of
 from tillwise.llm.page_examples import Example, PageComposer, self_labelled
 from tillwise.llm.tasks import per_text
@@ -83,9 +83,9 @@ def fit_block_labeller(
     Their text also fills `composed_pages` pages of other layouts, which are enough to learn from
     if `pages` has no rows.
     """
-    short = pages.where(F.octet_length("html") <= sample_page_bytes)
-    drawn = draw(short.select(F.make_valid_utf8("html").alias("html")), "html", sample_pages)
-    sample = [self_labelled(html) for html in sorted({row.html for row in drawn.collect()})]
+    short = F.when(F.octet_length("html") <= sample_page_bytes, F.make_valid_utf8("html"))
+    drawn = draw_wide(pages.select("page_id", short.alias("html")), "page_id", sample_pages)
+    sample = [self_labelled(html) for html in sorted({row.html or "" for row in drawn.collect()})]
     prose = " ".join(block.text for blocks, _ in sample for block in blocks if not block.link_share)
     composer = PageComposer(prose.split(maxsplit=FILLER_WORDS)[:FILLER_WORDS])
     examples = [example for example in sample if example[0]]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.binary_codes import MultiIndex, Quantiser
-from tillwise.llm.corpus import draw
+from tillwise.llm.corpus import draw_wide
 from tillwise.operators.skew import shuffle_partitions
 from tillwise.scratch import materialize
 
@@ -64,9 +64,9 @@ def nearest_neighbours(
         return _ranked(vectors.sparkSession.createDataFrame([], _MATCHES), k)
     width = max(row_width, query_width)
 
-    sample = _matrix(draw(vectors, "vec_id", plan.training_rows).toArrow(), width)
+    sample = _matrix(draw_wide(vectors, "vec_id", plan.training_rows).toArrow(), width)
     quantiser = Quantiser.fit(sample, plan.substrings * plan.substring_bits)
-    trial = draw(queries, "vec_id", plan.calibration_queries).toArrow()
+    trial = draw_wide(queries, "vec_id", plan.calibration_queries).toArrow()
     radius = _calibrate(vectors, trial, quantiser, k, plan.recall)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
