@@ -139,14 +139,21 @@ def _prefix_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.withColumn("size", F.size("shingles"))
     # From a plain explode Spark would infer a filter, and for it shingle all items below the join.
     held = sets.select("item", "root", "size", F.explode_outer("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").count().where("count > 1")
-    remaining = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
+    holders = F.bit_xor(F.xxhash64("item")).alias("holders")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("count"), holders).where("count > 1")
+    # Shingles that exactly the same sets hold would all propose the same pairs, so they are one.
+    stretches = (
+        lookup(held, counts, "shingle")
+        .repartition("item")
+        .groupBy("item", "root", "size", "count", F.col("holders").alias("shingle"))
+        .agg(F.count("*").alias("length"))
+    )
+    remaining = F.sum("length").over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
     share, whole = similarity.threshold.as_integer_ratio()
     prefixes = materialize(
-        lookup(held, counts, "shingle")
-        .withColumn("reach", similarity.reach(F.col("size"), remaining))
+        stretches.withColumn("reach", similarity.reach(F.col("size"), remaining))
         .where(F.col("reach") * whole >= F.col("size").cast("bigint") * share)
-        .drop("count"),
+        .drop("count", "length"),
         "prefixes",
     )
 
