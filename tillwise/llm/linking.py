@@ -28,6 +28,7 @@ from tillwise.scratch import materialize
 
 # Up to this many comparisons for each member cost less than ordering its shingles by rarity.
 FEW_OUTSIDERS = 8
+_ENDS = ["low", "high"]
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,10 @@ class Similarity:
     screen: Callable[[DataFrame], DataFrame] | None = None
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs whose whole sets reach the threshold, in integer arithmetic.
+        """The pairs whose whole sets reach the threshold, in integer arithmetic.
 
         `b` should be the end that recurs: its set is made once, before it meets its partners.
         """
-        ends = F.greatest("a", "b"), F.least("a", "b")
-        other_end = ends[0].bitwiseXOR(ends[1]).bitwiseXOR(F.min("b"))
-        pairs = pairs.groupBy(*ends).agg(other_end.alias("a"), F.min("b").alias("b"))
         pairs = pairs.select("a", "b")
         pairs = materialize(pairs if self.screen is None else self.screen(pairs), "pairs")
         recurring = lookup(self.contents, pairs.select(F.col("b").alias("item")).distinct(), "item")
@@ -91,7 +89,7 @@ def link_components(
 ) -> DataFrame:
     """The `union_find` roots of the items, joining all similar ones that share a bucket."""
     members = materialize(_with_hubs(members).where("item != hub"), "spokes")
-    spokes = members.select(F.col("item").alias("a"), F.col("hub").alias("b"))
+    spokes = _distinct(members.select(F.col("item").alias("a"), F.col("hub").alias("b")))
     roots = union_find(similarity.confirm(spokes))
 
     members = with_roots(with_roots(members, "item", roots, "root"), "hub", roots, "hub_root")
@@ -103,9 +101,17 @@ def link_components(
     is_crowded = F.col("outsiders") > few_outsiders
     crowd = unsettled.where(is_crowded).select("item", "root").distinct()
     pairs = _outsider_pairs(unsettled.where(~is_crowded)).union(_prefix_pairs(crowd, similarity))
+    pairs = lookup(_distinct(pairs), spokes.select(*_ENDS), _ENDS, "left_anti")
     return union_find(similarity.confirm(pairs), roots)
 
 
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """Each pair once, in one of the directions that it came in, and with its ends in order."""
+    ends = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+    once = pairs.groupBy(*ends).agg(F.min("b").alias("b"))
+    return once.withColumn("a", F.expr("if(b = low, high, low)"))
+
+
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Add each bucket's `hub`: the member that meets the most others, over all of its buckets.
 
