@@ -32,7 +32,7 @@ class LineMinHash:
     band_rows: int = 3
 
     def shingles(self, line: Column) -> Column:
-        """64-bit hashes of the distinct runs of `shingle_chars` characters, or of a shorter line.
+        """64-bit hashes of all runs of `shingle_chars` characters, or of a shorter line.
 
         In UTF-32 every character has four bytes, so a run is found without walking along the line.
         """
@@ -43,7 +43,7 @@ class LineMinHash:
             return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
         # As a lambda's argument the bytes are encoded once, and not copied for each shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
     def sign(self, lines: DataFrame) -> DataFrame:
         """The distinct rows of `lines`, with `line` replaced by its band keys, `buckets`.

@@ -36,8 +36,8 @@ class Similarity:
     """When two items are linked.
 
     `contents` has one row (`item`, `content`) for each item, and `shingles` turns a content into
-    an array of distinct values. `screen` may discard hopeless pairs (`a`, `b`) before their
-    contents are fetched.
+    an array of values, which may repeat. `screen` may discard hopeless pairs (`a`, `b`) before
+    their contents are fetched.
     """
 
     contents: DataFrame
@@ -53,15 +53,25 @@ class Similarity:
         pairs = pairs.select("a", "b")
         pairs = materialize(pairs if self.screen is None else self.screen(pairs), "pairs")
         recurring = lookup(self.contents, pairs.select(F.col("b").alias("item")).distinct(), "item")
-        right_sets = recurring.withColumn("content", self.shingles(F.col("content")))
+        right_sets = recurring.withColumn("content", self.set_of(F.col("content")))
         sets = lookup_roles(pairs, self.contents, {"a": "left"})
         sets = lookup_roles(sets, right_sets, {"b": "right"})
         sets = sets.withColumn("left", self.shingles(F.col("left")))
-        common = F.size(F.array_intersect("left", "right"))
-        linked = F.size("right") <= self.reach(F.size("left"), common)
+        sets = sets.withColumn("common", F.size(F.array_intersect("left", "right")))
+        reach = self.reach(F.size("right"), F.col("common"))
+        # The left set's size lies between these two, which settles most pairs without finding it.
+        linked = (
+            F.when(F.size("left") <= reach, True)
+            .when(F.col("common") > reach, False)
+            .otherwise(F.size(F.array_distinct("left")) <= reach)
+        )
         verdicts = computed_once(sets.select("a", "b", linked.alias("linked")), "linked")
         return verdicts.where("linked").drop("linked")
 
+    def set_of(self, content: Column) -> Column:
+        """The distinct shingles."""
+        return F.array_distinct(self.shingles(content))
+
     def reach(self, size: Column, common: Column) -> Column:
         """The largest set that is linked to one of `size` if they have `common` shingles."""
         share, whole = self.threshold.as_integer_ratio()
@@ -141,7 +151,7 @@ def _prefix_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
     shelves of one size and root, so that a large component is dismissed without being listed.
     """
     sets = lookup(items, similarity.contents, "item")
-    sets = sets.select("item", "root", similarity.shingles(F.col("content")).alias("shingles"))
+    sets = sets.select("item", "root", similarity.set_of(F.col("content")).alias("shingles"))
     sets = sets.withColumn("size", F.size("shingles"))
     # From a plain explode Spark would infer a filter, and for it shingle all items below the join.
     held = sets.select("item", "root", "size", F.explode_outer("shingles").alias("shingle"))
