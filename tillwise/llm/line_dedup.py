@@ -17,8 +17,8 @@ from tillwise.scratch import materialize
 
 # A row carries this many shingles, which share one visit to the aggregation buffer.
 _SHINGLES_PER_ROW = 16
-# The golden ratio in 64 bits. Its multiples are spread as evenly as can be.
-_GOLDEN_STEP = 0x9E3779B97F4A7C15
+# The golden ratio in 32 bits. Its multiples are spread as evenly as can be.
+_GOLDEN_STEP = 0x9E3779B9
 _DOCUMENT = ["doc_id", "version"]
 
 
@@ -58,11 +58,12 @@ class LineMinHash:
         starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
 
         def shingle_hash(index: int) -> Column:
-            return F.xxhash64(F.substring("wide", F.least(F.col("start") + 2 * index, last), width))
+            start = F.least(F.col("start") + 2 * index, last)
+            return F.shiftright(F.xxhash64(F.substring("wide", start, width)), 32).cast("int")
 
         def minimum(index: int) -> Column:
-            flips = index * _GOLDEN_STEP % 2**64 - 2**63
-            return F.expr(f"min(least({', '.join(f'{name} ^ {flips}L' for name in hashes)}))")
+            flips = index * _GOLDEN_STEP % 2**32 - 2**31
+            return F.expr(f"min(least({', '.join(f'{name} ^ {flips}' for name in hashes)}))")
 
         hashes = {f"hash_{index}": shingle_hash(index) for index in range(_SHINGLES_PER_ROW)}
         minima = list(map(minimum, range(self.bands * self.band_rows)))
