@@ -47,6 +47,16 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """The table, marked so that its next join sorts and merges partitions, which can spill.
+
+    Spark guesses a table's size from its compressed files, and does not count the rows that an
+    `explode` adds. A few megabytes of narrow rows can so pass for small, and then take a hundred
+    times that as a hash table, on the driver and on every executor.
+    """
+    return table.hint("merge")
+
+
 def lookup_roles(facts: DataFrame, table: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Look several id columns up in one table of a unique id and a value; null if not found.
 

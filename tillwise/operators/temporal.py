@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillwise.functions.times import day_of
-from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
 from tillwise.operators.skew import route_by_load
 
 
@@ -203,12 +203,12 @@ def covered_days(
     """One row per key and `date` within the `days` days that begin at any of its `start` dates.
 
     `open_intervals` counts the anchor rows that cover the date, and `days_since_start` is its
-    distance from the latest of them.
+    distance from the latest of them. The result outgrows `anchors`, so it is never broadcast.
     """
     if days < 1:
         raise ValueError("An interval lasts at least one day")
     offset = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
-    return (
+    return never_broadcast(
         without_nulls(anchors, *keys, start)
         .select(*keys, start, offset.alias("_offset"))
         .groupBy(*keys, F.date_add(start, "_offset").alias(date))

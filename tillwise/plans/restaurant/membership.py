@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import month_start, months_apart
-from tillwise.operators.joins import lookup, stack, without_nulls
+from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
 from tillwise.operators.ranking import first_per_group, last_per_group
 from tillwise.operators.temporal import Side, Total, running_aggregates
 from tillwise.plans.restaurant.purchases import first_purchase, on_menu
@@ -19,7 +19,7 @@ from tillwise.plans.restaurant.purchases import first_purchase, on_menu
 
 def enrolment_spans(members: DataFrame) -> DataFrame:
     """One row per member with a dated enrolment: the earliest `join_date` and the latest."""
-    return (
+    return never_broadcast(
         without_nulls(members, "customer_id", "join_date")
         .groupBy("customer_id")
         .agg(F.min("join_date").alias("join_date"), F.max("join_date").alias("last_join_date"))
@@ -48,7 +48,7 @@ def last_premember_purchases(sales: DataFrame, members: DataFrame, menu: DataFra
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("order_date"))
     )
-    bought = lookup(sales, last_days, ["customer_id", "order_date"])
+    bought = lookup(never_broadcast(sales), last_days, ["customer_id", "order_date"])
     return lookup(bought, menu, "product_id").select("customer_id", "product_name")
 
 
@@ -64,7 +64,7 @@ def last_premember_purchase_one(
     )
     last = last_per_group(_before_last_enrolment(dishes, members), ["customer_id"], ["order_date"])
     followed = (
-        lookup(members, last, "customer_id")
+        lookup(never_broadcast(members), last, "customer_id")
         .where(F.col("join_date") > F.col("order_date"))
         .groupBy("customer_id", "order_date", "product_id")
         .agg(F.min("join_date").alias("join_date"))

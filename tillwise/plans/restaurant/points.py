@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import date_literal
-from tillwise.operators.joins import lookup, without_nulls
+from tillwise.operators.joins import lookup, never_broadcast, without_nulls
 from tillwise.operators.temporal import covered_days
 from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.plans.restaurant.purchases import on_menu
@@ -76,7 +76,7 @@ def member_statement(
         .groupBy("customer_id")
         .agg(F.sum(scheme.promoted_points()).alias("points"))
     )
-    return balances.join(members.select("customer_id").distinct(), "customer_id")
+    return balances.join(never_broadcast(members.select("customer_id").distinct()), "customer_id")
 
 
 def points_after_lapses(
