@@ -124,6 +124,14 @@ def test_running_totals_spread_a_hot_key(skewed):
     assert largest_task_share(running) < 0.1
 
 
+def test_running_totals_take_more_tasks_for_more_events(session_with):
+    rows = session_with({"spark.sql.shuffle.partitions": "2"}).range(1_200_000)
+    second = F.timestamp_seconds("id").cast("timestamp_ntz")
+    events = rows.withColumns({"key": F.col("id") % 1000, "time": second})
+    running = running_aggregates(events, ["key"], "time", {"sum": Total("id", Side.UP_TO)})
+    assert largest_task_share(running) < 0.3
+
+
 def runs_of(skewed):
     pickup = F.timestamp_seconds("id").cast("string").alias("pickup_time")
     blanks = (F.lit("").alias(name) for name in ("distance", "duration"))

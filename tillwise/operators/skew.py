@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 HOT_TASK_ROWS_SETTING = "spark.tillwise.hotTaskRows"
 DEFAULT_HOT_TASK_ROWS = 50_000
 OVERLOAD_FACTOR = 2
+# A step that holds all its rows in memory gets enough tasks for this to be a fair share.
+TASK_ROWS_SETTING = "spark.tillwise.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -21,12 +25,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Count the rows, and return a number of tasks whose share does not grow with them.
+
+    Adaptive execution sizes tasks by compressed bytes, which leaves millions of narrow rows in one.
+    """
+    share = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(shuffle_partitions(rows), math.ceil(rows.count() / share))
+
+
 def route_by_load(
     rows: DataFrame,
     keys: Sequence[str],
     usual: Transform,
     hot: Transform,
     sized_by: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Send whole groups through `usual`, which puts a group in one task, or through `hot`.
 
@@ -34,8 +48,9 @@ def route_by_load(
     first counts the rows that each task would get, which shuffles only one number per task.
     Only the groups of overloaded tasks pay for `hot`, and without any the plan is just `usual`.
     If `rows` are costly to compute, `sized_by` gives the table they come from to count instead.
+    `tasks` is the number that `usual` deals its rows to, if that is not the session's.
     """
-    tasks = shuffle_partitions(rows)
+    tasks = tasks or shuffle_partitions(rows)
     task = F.pmod(F.hash(*keys), F.lit(tasks))
     loads = dict((rows if sized_by is None else sized_by).groupBy(task).count().collect())
     limit = max(_hot_task_rows(rows), OVERLOAD_FACTOR * sum(loads.values()) / tasks)

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from tillwise.functions.times import day_of
 from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
-from tillwise.operators.skew import route_by_load
+from tillwise.operators.skew import route_by_load, tasks_to_hold
 
 
 class Side(Enum):
@@ -107,8 +107,8 @@ def running_aggregates(
     The columns in `tallies` are summed over the moment alone. Null keys and times are left out.
 
     Events are first reduced to moments. If `time` is a date, that leaves even a hot key no more
-    rows than the calendar has days. With timestamps, each day of a hot key is scanned by a task
-    of its own and then merged with a summary of the other days.
+    rows than the calendar has days. With timestamps, the number of tasks grows with the events, and
+    each day of a hot key is scanned on its own and then merged with a summary of the other days.
     """
 
     def moments(rows: DataFrame) -> DataFrame:
@@ -118,11 +118,13 @@ def running_aggregates(
     timed = without_nulls(events, *keys, time)
     if isinstance(events.schema[time].dataType, DateType):
         return _scan(moments(timed), keys, time, measures)
+    tasks = tasks_to_hold(timed)
     return route_by_load(
         timed,
         keys,
-        usual=lambda rows: _scan(moments(rows.repartition(*keys)), keys, time, measures),
+        usual=lambda rows: _scan(moments(rows.repartition(tasks, *keys)), keys, time, measures),
         hot=lambda rows: _scan_by_day(moments(rows), keys, time, measures),
+        tasks=tasks,
     )
 
 
