@@ -26,3 +26,7 @@ def test_the_loyalty_report_broadcasts_neither_sales_nor_members(spark, awkward_
 
 def test_an_interval_join_does_not_broadcast_the_covered_days(spark, awkward_dir):
     assert joins_of("first_week_sales", spark, awkward_dir) == {"SortMergeJoin"}
+
+
+def test_legacy_points_do_not_broadcast_the_promotion_days(spark, awkward_dir):
+    assert joins_of("legacy_promo_points", spark, awkward_dir) == {"SortMergeJoin"}
