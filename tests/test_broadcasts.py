@@ -30,3 +30,7 @@ def test_an_interval_join_does_not_broadcast_the_covered_days(spark, awkward_dir
 
 def test_legacy_points_do_not_broadcast_the_promotion_days(spark, awkward_dir):
     assert joins_of("legacy_promo_points", spark, awkward_dir) == {"SortMergeJoin"}
+
+
+def test_flagging_sales_broadcasts_neither_enrolments_nor_their_days(spark, awkward_dir):
+    assert joins_of("flag_promo_week_sales", spark, awkward_dir) == {"SortMergeJoin"}
