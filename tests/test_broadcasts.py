@@ -34,3 +34,7 @@ def test_legacy_points_do_not_broadcast_the_promotion_days(spark, awkward_dir):
 
 def test_flagging_sales_broadcasts_neither_enrolments_nor_their_days(spark, awkward_dir):
     assert joins_of("flag_promo_week_sales", spark, awkward_dir) == {"SortMergeJoin"}
+
+
+def test_the_statement_broadcasts_neither_members_nor_their_days(spark, awkward_dir):
+    assert joins_of("member_statement", spark, awkward_dir) == {"SortMergeJoin"}
