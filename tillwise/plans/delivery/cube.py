@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import month_start
-from tillwise.operators.joins import lookup, merge_summaries
+from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
 from tillwise.plans.delivery.pricing import DEFAULT_PRICES, PriceList
 from tillwise.plans.delivery.runs import is_delivered
 from tillwise.scratch import materialize
@@ -16,6 +18,10 @@ DIMENSIONS = {"month": "order_month", "pizza": "pizza_id", "runner": "runner_id"
 MEASURES = ("items", "orders", "customers", "revenue")
 GRAND_TOTAL = "all"
 
+_CELL = ("order_month", "pizza_id")
+_LEVELS = {"cell": _CELL, "month": ("order_month",), "pizza": ("pizza_id",), "total": ()}
+_COUNTED = {"orders": "order_id", "customers": "customer_id"}
+
 
 def sales_cube(lines: DataFrame, runs: DataFrame, prices: PriceList = DEFAULT_PRICES) -> DataFrame:
     """Pizzas, exact distinct orders and customers, and list revenue for each subset of dimensions.
@@ -26,27 +32,62 @@ def sales_cube(lines: DataFrame, runs: DataFrame, prices: PriceList = DEFAULT_PR
     month = month_start("order_time").alias("order_month")
     ordered = lines.groupBy("order_id", "customer_id", month, "pizza_id").count()
     delivered = runs.where(is_delivered()).groupBy("order_id", "runner_id")
-    pairs = lookup(ordered, delivered.agg(F.count("*").alias("runs")), "order_id")
+    pairs = lookup(ordered, never_broadcast(delivered.agg(F.count("*").alias("runs"))), "order_id")
     pairs = pairs.withColumn("items", F.col("count") * F.col("runs")).drop("count", "runs")
     pairs = materialize(pairs, "delivered-cells")
 
-    # A cube multiplies its rows by eight, so the sums are reduced to their cells first.
-    cell = list(DIMENSIONS.values())
-    items = F.sum("items").alias("items")
-    sold = pairs.groupBy(*cell).agg(items).withColumn("price", prices.list_price())
-    revenue = F.sum(F.col("items") * F.col("price")).alias("revenue")
-    parts = [
-        _cube(sold, items, revenue),
-        _cube(pairs, F.count_distinct("order_id").alias("orders")),
-        _cube(pairs, F.count_distinct("customer_id").alias("customers")),
-        lines.sparkSession.range(1).select(F.lit(GRAND_TOTAL).alias("grouped_by")),
-    ]
-    merged = merge_summaries(["grouped_by", *cell], *parts)
-    return merged.select("grouped_by", *cell, *(or_zero(name).alias(name) for name in MEASURES))
-
-
-def _cube(rows: DataFrame, *measures: Column) -> DataFrame:
-    labels = (F.when(F.grouping(column) == 0, label) for label, column in DIMENSIONS.items())
-    cells = rows.cube(*DIMENSIONS.values())
-    totals = cells.agg(F.concat_ws(",", *labels).alias("grouped_by"), *measures)
-    return totals.replace("", GRAND_TOTAL, "grouped_by")
+    # Distinct counts over a plain cube would shuffle every pair eight times for each kind of id.
+    totals = []
+    for scope in (["runner_id"], []):
+        cells = materialize(_cells(pairs, scope), "cube-cells")
+        cells = cells.withColumn("revenue", F.col("items") * prices.list_price())
+        totals += [_subtotals(cells, scope, level) for level in _LEVELS]
+    measures = (or_zero(name).alias(name) for name in MEASURES)
+    return stack(*totals).select("grouped_by", *DIMENSIONS.values(), *measures)
+
+
+def _cells(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One row per `scope`, month and pizza, with counts that add up to those of each level."""
+    keys = [*scope, *_CELL]
+    rows = stack(pairs.select(*keys, "items"), *(_credits(pairs, scope, name) for name in _COUNTED))
+    return rows.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in rows.columns if n not in keys))
+
+
+def _credits(pairs: DataFrame, scope: Sequence[str], measure: str) -> DataFrame:
+    """Each id's cells in `scope`, with a 1 for every level at which that cell counts the id.
+
+    Of the cells that a subtotal adds up, only the id's first counts it. Ids travel once, with the
+    set of their cells, which even for a shared account is no larger than months times pizzas.
+    """
+    counted = _COUNTED[measure]
+    # Inside a struct, a null is found like any other value.
+    cell = F.struct(*(F.struct(name).alias(name) for name in _CELL))
+    ids = without_nulls(pairs, counted).groupBy(counted, *scope)
+    sets = ids.agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+    listed = sets.withColumns({name: F.col("cells")[name] for name in _CELL})
+    rows = listed.select(*scope, *_CELL, F.posexplode("cells").alias("place", "cell"))
+
+    def is_first_with(name: str) -> Column:
+        return F.array_position(name, F.col("cell")[name]) == F.col("place") + 1
+
+    counts_here = {
+        "cell": F.lit(True),
+        "month": is_first_with("order_month"),
+        "pizza": is_first_with("pizza_id"),
+        "total": F.col("place") == 0,
+    }
+    return rows.select(
+        *scope,
+        *(f"cell.{name}.{name}" for name in _CELL),
+        *(flag.cast("int").alias(f"{measure}_{level}") for level, flag in counts_here.items()),
+    )
+
+
+def _subtotals(cells: DataFrame, scope: Sequence[str], level: str) -> DataFrame:
+    keys = [*_LEVELS[level], *scope]
+    counts = (F.col(f"{name}_{level}").alias(name) for name in _COUNTED)
+    rows = cells.select(*keys, "items", "revenue", *counts)
+    if level != "cell":
+        rows = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    labels = ",".join(label for label, column in DIMENSIONS.items() if column in keys)
+    return rows.withColumn("grouped_by", F.lit(labels or GRAND_TOTAL))
