@@ -102,6 +102,20 @@ def test_a_crowded_bucket_takes_about_one_comparison_for_each_member(spark):
     assert sum(compared) < 2 * len(sets)
 
 
+def test_the_fringe_of_a_group_is_not_compared_with_all_its_members(spark):
+    inner = {item: {*range(10, 100), *range(100, 110), -item} for item in range(1, 201)}
+    fringe = {item: {*range(15, 100), *range(100, 115), -item} for item in range(201, 401)}
+    sets, compared = {**inner, **fringe, 401: set(range(100))}, []
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    roots = link_components(*one_bucket(spark, sets, counting))
+    assert dict(rows_of(roots)) == dict.fromkeys(range(2, 402), 1)
+    assert sum(compared) < 3 * len(sets)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_packed_bits_estimate_the_similarity(spark, bits):
     scheme = BitMinHash(bits=bits, minima=1024)

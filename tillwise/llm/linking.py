@@ -6,7 +6,9 @@ links. So the work is done in steps that together leave out no pair that could j
 1. Every member is compared with its bucket's hub. That connects the bulk of a group of copies.
 2. Where only a few members stay outside the hub's component, those meet all the others.
 3. The members of the remaining buckets go through an exact prefix filter, which pairs two sets
-   only if they share a shingle early enough, in order of rarity, to reach the threshold.
+   only if they share a shingle early enough, in order of rarity, to reach the threshold. Each set
+   first meets only the most promising holder of each such shingle. That connects the fringe of a
+   group of copies, which then need not be paired with the rest of the group.
 
 All of it is aggregates and joins that adaptive execution can split; no bucket is ever gathered.
 """
@@ -110,7 +112,12 @@ def link_components(
     unsettled = materialize(members.where("outsiders > 0 AND spokes > 1"), "open-buckets")
     is_crowded = F.col("outsiders") > few_outsiders
     crowd = unsettled.where(is_crowded).select("item", "root").distinct()
-    pairs = _outsider_pairs(unsettled.where(~is_crowded)).union(_prefix_pairs(crowd, similarity))
+    prefixes = _prefixes(crowd, similarity)
+    if not prefixes.isEmpty():
+        roots = union_find(similarity.confirm(_promising_pairs(prefixes)), roots)
+        prefixes = with_roots(prefixes.drop("root"), "item", roots, "root")
+        prefixes = materialize(prefixes, "prefixes")
+    pairs = _outsider_pairs(unsettled.where(~is_crowded)).union(_prefix_pairs(prefixes))
     pairs = lookup(_distinct(pairs), spokes.select(*_ENDS), _ENDS, "left_anti")
     return union_find(similarity.confirm(pairs), roots)
 
@@ -142,13 +149,12 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("root != other_root").select(F.col("item").alias("a"), "b")
 
 
-def _prefix_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """A superset of the links between items of different roots.
+def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
+    """(`item`, `root`, `size`, `shingle`, `reach`) for the shingles that could lead to a link.
 
     Two sets can have no more in common than what remains of either from their rarest common
     shingle on. That gives each shingle of a set a `reach`: the largest partner it could be the
-    rarest common shingle with. The larger set of a pair probes, and it meets the smaller ones in
-    shelves of one size and root, so that a large component is dismissed without being listed.
+    rarest common shingle with.
     """
     sets = lookup(items, similarity.contents, "item")
     sets = sets.select("item", "root", similarity.set_of(F.col("content")).alias("shingles"))
@@ -166,13 +172,31 @@ def _prefix_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
     )
     remaining = F.sum("length").over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
     share, whole = similarity.threshold.as_integer_ratio()
-    prefixes = materialize(
+    return materialize(
         stretches.withColumn("reach", similarity.reach(F.col("size"), remaining))
         .where(F.col("reach") * whole >= F.col("size").cast("bigint") * share)
         .drop("count", "length"),
         "prefixes",
     )
 
+
+def _promising_pairs(prefixes: DataFrame) -> DataFrame:
+    """At most one partner for each row: the holder of its shingle with the most reach to spare."""
+    spare = F.col("reach") - F.col("size")
+    promise = F.struct(spare, -F.col("size"), "item", "root", "size", "reach")
+    best = prefixes.where(spare >= 0).groupBy("shingle").agg(F.max(promise).alias("best"))
+    pairs = lookup(prefixes, best, "shingle").where(
+        "root != best.root AND best.size <= reach AND size <= best.reach"
+    )
+    return _distinct(pairs.select(F.col("item").alias("a"), F.col("best.item").alias("b")))
+
+
+def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
+    """A superset of the links between items of different roots.
+
+    The larger set of a pair probes, and it meets the smaller ones in shelves of one size and root,
+    so that a large component is dismissed without being listed.
+    """
     shelf = ["shingle", "other_size", "other_root"]
     smaller = prefixes.where("reach >= size").select("shingle", "size", "root", "reach", "item")
     smaller = smaller.toDF(*shelf, "other_reach", "b")
