@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import shares_of_keys, tasks_to_hold
+
 
 def _computed(name: str) -> Column:
     return F.greatest(name, name)
@@ -20,6 +22,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join facts, in which a key may be hot, to a table with few rows per key.
 
@@ -34,6 +37,8 @@ def lookup(
 
     If `table` is small but made from joins or from large inputs, `materialize` it first. Spark
     would otherwise learn its size only after it had shuffled the facts.
+
+    `tasks` fixes the number of tasks. Spark then splits none of them; see `lookup_in_shares`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_lookup_{key}" for key in keys}
@@ -44,9 +49,36 @@ def lookup(
         table = without_nulls(table, *keys)
         if how in ("inner", "left_semi"):
             facts = without_nulls(facts, *keys)
+    if tasks:
+        facts, table = (side.repartition(tasks, *map(_computed, keys)) for side in (facts, table))
     return facts.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def lookup_in_shares(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` in a large table, such that the facts which one task sorts do not grow with them.
+
+    Adaptive execution sizes and splits tasks by compressed bytes, which leaves millions of narrow
+    rows in one. Here the facts are counted instead. Those of a hot key are cut into parts by all
+    their columns, and each part meets its own copy of the key's rows in `table`.
+    If `facts` are costly to compute, `sized_by` gives the table they come from to count instead.
+    """
+    counted = facts if sized_by is None else sized_by
+    tasks = tasks_to_hold(counted)
+    shares = shares_of_keys(counted, keys, tasks)
+    # Both sides must hash a key alike to agree on its parts, so they need the same types.
+    if len({tuple(side.select(*keys).dtypes) for side in (facts, table)}) > 1:
+        shares = F.lit(1)
+    facts = facts.withColumn("_share", F.pmod(F.xxhash64(F.struct("*")), shares))
+    table = table.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
+    return lookup(facts, table, [*keys, "_share"], how, tasks=tasks).drop("_share")
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """The table, marked so that its next join sorts and merges partitions, which can spill.
 

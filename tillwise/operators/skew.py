@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A task is overloaded if it would get more rows than this setting, and more than
@@ -30,8 +30,28 @@ def tasks_to_hold(rows: DataFrame) -> int:
 
     Adaptive execution sizes tasks by compressed bytes, which leaves millions of narrow rows in one.
     """
-    share = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(shuffle_partitions(rows), math.ceil(rows.count() / share))
+    return max(shuffle_partitions(rows), math.ceil(rows.count() / _task_rows(rows)))
+
+
+def group_in_shares(rows: DataFrame, *keys: str) -> GroupedData:
+    """`groupBy` for many small groups, of which a task's share does not grow with the rows.
+
+    Spark would otherwise aggregate before the shuffle, and hold all the groups of a file split.
+    """
+    return rows.repartition(tasks_to_hold(rows), *keys).groupBy(*keys)
+
+
+def shares_of_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """Into how many parts the rows of a key must be cut so that none overloads one of `tasks`.
+
+    Only one number per task is gathered, so a key that shares its task with a hot one is cut too.
+    """
+    task, share = _task_of(keys, tasks), _task_rows(rows)
+    loads = rows.groupBy(task).count().where(F.col("count") > OVERLOAD_FACTOR * share).collect()
+    if not loads:
+        return F.lit(1)
+    entries = (F.lit(each) for index, load in loads for each in (index, math.ceil(load / share)))
+    return F.coalesce(F.try_element_at(F.create_map(*entries), task), F.lit(1))
 
 
 def route_by_load(
@@ -51,7 +71,7 @@ def route_by_load(
     `tasks` is the number that `usual` deals its rows to, if that is not the session's.
     """
     tasks = tasks or shuffle_partitions(rows)
-    task = F.pmod(F.hash(*keys), F.lit(tasks))
+    task = _task_of(keys, tasks)
     loads = dict((rows if sized_by is None else sized_by).groupBy(task).count().collect())
     limit = max(_hot_task_rows(rows), OVERLOAD_FACTOR * sum(loads.values()) / tasks)
     overloaded = [index for index, load in loads.items() if load > limit]
@@ -79,5 +99,13 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     return bounded.withColumn(count, F.explode(F.sequence(F.lit(1), total))).drop(count)
 
 
+def _task_of(keys: Sequence[str], tasks: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(tasks))
+
+
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _hot_task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_TASK_ROWS_SETTING, str(DEFAULT_HOT_TASK_ROWS)))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillwise.functions.times import day_of
-from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
-from tillwise.operators.skew import route_by_load, tasks_to_hold
+from tillwise.operators.joins import lookup, lookup_in_shares, never_broadcast, stack, without_nulls
+from tillwise.operators.skew import group_in_shares, route_by_load, tasks_to_hold
 
 
 class Side(Enum):
@@ -210,12 +210,13 @@ def covered_days(
     if days < 1:
         raise ValueError("An interval lasts at least one day")
     offset = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
-    return never_broadcast(
+    covered = (
         without_nulls(anchors, *keys, start)
         .select(*keys, start, offset.alias("_offset"))
-        .groupBy(*keys, F.date_add(start, "_offset").alias(date))
-        .agg(F.count("*").alias("open_intervals"), F.min("_offset").alias("days_since_start"))
+        .select(*keys, F.date_add(start, "_offset").alias(date), "_offset")
     )
+    measures = F.count("*").alias("open_intervals"), F.min("_offset").alias("days_since_start")
+    return never_broadcast(group_in_shares(covered, *keys, date).agg(*measures))
 
 
 def interval_join(
@@ -231,4 +232,5 @@ def interval_join(
 
     An event appears once, however many intervals overlap on its date.
     """
-    return lookup(events, covered_days(anchors, keys, start, days, date), [*keys, date], how)
+    covered = covered_days(anchors, keys, start, days, date)
+    return lookup_in_shares(events, covered, [*keys, date], how)

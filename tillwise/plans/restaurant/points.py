@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import date_literal
-from tillwise.operators.joins import lookup, never_broadcast, without_nulls
+from tillwise.operators.joins import lookup, lookup_in_shares, never_broadcast, without_nulls
 from tillwise.operators.temporal import covered_days
 from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.plans.restaurant.purchases import on_menu
@@ -50,10 +50,13 @@ def promotion_days(members: DataFrame, scheme: PointsScheme = DEFAULT_SCHEME) ->
     return covered_days(members, ["customer_id"], "join_date", scheme.promo_days, "order_date")
 
 
-def mark_promotions(rows: DataFrame, days: DataFrame) -> DataFrame:
+def mark_promotions(
+    rows: DataFrame, days: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add `in_promo`, `promo_day` and the number of running `promotions` from `promotion_days`."""
     names = {"days_since_start": "promo_day", "open_intervals": "promotions"}
-    marked = lookup(rows, days.withColumnsRenamed(names), ["customer_id", "order_date"], "left")
+    days = days.withColumnsRenamed(names)
+    marked = lookup_in_shares(rows, days, ["customer_id", "order_date"], "left", sized_by)
     return marked.withColumn("in_promo", F.isnotnull("promo_day"))
 
 
@@ -113,19 +116,22 @@ def legacy_promo_points(
     members: DataFrame,
     excluded_customer: str = EXCLUDED_CUSTOMER,
     scheme: PointsScheme = DEFAULT_SCHEME,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Points by the rule that older statements used, for reconciling with them.
 
     It differs from `member_statement` in four ways. On a promotion day each sale counts once per
     sale of that day and running promotion. A dish without a name earns the bonus. There is no
     cut-off date. Everyone but `excluded_customer` is listed, member or not.
+
+    Unless the visits are stored, give their sales as `sized_by`, which are cheaper to count.
     """
     repeats = F.col("sales") * F.col("promotions")
     promoted = repeats * scheme.points(F.col("spent"))
     regular = scheme.points(or_zero("bonus_spent") + or_zero("unnamed_spent"))
     listed = on_menu(visits).where(F.col("customer_id") != excluded_customer)
     return (
-        mark_promotions(listed, promotion_days(members, scheme))
+        mark_promotions(listed, promotion_days(members, scheme), sized_by)
         .groupBy("customer_id")
         .agg(F.sum(F.when(F.col("in_promo"), promoted).otherwise(regular)).alias("promotion"))
     )

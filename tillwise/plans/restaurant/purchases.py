@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup, without_nulls
 from tillwise.operators.ranking import first_per_group, groupwise_max, top_k
+from tillwise.operators.skew import group_in_shares
 
 BONUS_DISH = "ember roll"
 
@@ -43,7 +44,7 @@ def to_visits(purchases: DataFrame) -> DataFrame:
 
     After this step even a card that all walk-in guests share has only one row per date.
     """
-    return purchases.groupBy("customer_id", "order_date").agg(
+    return group_in_shares(purchases, "customer_id", "order_date").agg(
         F.min("dish_id").alias("dish_id"), *(F.sum(name).alias(name) for name in _AMOUNTS)
     )
 

@@ -108,7 +108,7 @@ def legacy_promo_points(
     """Points by the old rule, in which the n sales of a promotion day each count n times."""
     sales, menu, members = read_tables(spark, data_dir, SALES, MENU, MEMBERS)
     visits = to_visits(priced_sales(sales, menu, bonus_dish))
-    return points.legacy_promo_points(visits, members, excluded_customer, scheme)
+    return points.legacy_promo_points(visits, members, excluded_customer, scheme, sized_by=sales)
 
 
 def member_statement(
