@@ -13,6 +13,7 @@ from tests.support.tables import bag, date, write_dataset
 from tillwise.operators.joins import lookup_in_shares, never_broadcast
 from tillwise.operators.skew import TASK_ROWS_SETTING
 from tillwise.plans.restaurant import queries
+from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.sources.schemas import MEMBERS, MENU, SALES
 
 ROWS = 6000
@@ -53,3 +54,12 @@ def test_a_lookup_in_shares_equals_a_plain_join(session, how, key_type):
     table = table.toDF("key", "value")
     joined = lookup_in_shares(facts, never_broadcast(table), ["key"], how)
     assert bag(joined) == bag(facts.join(table, "key", how))
+
+
+def test_flagging_takes_more_tasks_for_more_sales_and_cuts_up_a_hot_card(session, data):
+    plan = executed_plan_of(queries.flag_promo_week_sales(session, data))
+    assert min(task_counts(plan, "customer_id")) >= 1000 / TASK_ROWS
+    assert min(task_counts(plan, r"greatest\(customer_id")) >= ROWS / TASK_ROWS
+    sales, members = (session.read.parquet(f"{data}/{name}.parquet") for name in (SALES, MEMBERS))
+    enrolled = lookup_in_shares(sales, enrolment_spans(members), ["customer_id"], "left")
+    assert largest_task_share(enrolled) < 0.15

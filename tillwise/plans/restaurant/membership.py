@@ -13,17 +13,16 @@ from tillwise.functions.columns import or_zero
 from tillwise.functions.times import month_start, months_apart
 from tillwise.operators.joins import lookup, never_broadcast, stack, without_nulls
 from tillwise.operators.ranking import first_per_group, last_per_group
+from tillwise.operators.skew import group_in_shares
 from tillwise.operators.temporal import Side, Total, running_aggregates
 from tillwise.plans.restaurant.purchases import first_purchase, on_menu
 
 
 def enrolment_spans(members: DataFrame) -> DataFrame:
     """One row per member with a dated enrolment: the earliest `join_date` and the latest."""
-    return never_broadcast(
-        without_nulls(members, "customer_id", "join_date")
-        .groupBy("customer_id")
-        .agg(F.min("join_date").alias("join_date"), F.max("join_date").alias("last_join_date"))
-    )
+    dated = without_nulls(members, "customer_id", "join_date")
+    span = F.min("join_date").alias("join_date"), F.max("join_date").alias("last_join_date")
+    return never_broadcast(group_in_shares(dated, "customer_id").agg(*span))
 
 
 def first_member_purchase(visits: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:

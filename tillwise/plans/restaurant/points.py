@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import date_literal
-from tillwise.operators.joins import lookup, lookup_in_shares, never_broadcast, without_nulls
+from tillwise.operators.joins import lookup_in_shares, never_broadcast, without_nulls
 from tillwise.operators.temporal import covered_days
 from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.plans.restaurant.purchases import on_menu
@@ -141,9 +141,9 @@ def flag_promo_week_sales(
     sales: DataFrame, members: DataFrame, scheme: PointsScheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """Every sale once, with whether its customer had joined by then and the day of promotion."""
-    enrolled = lookup(sales, enrolment_spans(members), "customer_id", "left")
+    enrolled = lookup_in_shares(sales, enrolment_spans(members), ["customer_id"], "left")
     is_member = (F.col("join_date") <= F.col("order_date")).eqNullSafe(True)
     flagged = enrolled.select(*sales.columns, is_member.alias("is_member"))
-    return mark_promotions(flagged, promotion_days(members, scheme)).select(
+    return mark_promotions(flagged, promotion_days(members, scheme), sized_by=sales).select(
         *flagged.columns, "in_promo", "promo_day"
     )
