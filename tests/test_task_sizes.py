@@ -63,3 +63,10 @@ def test_flagging_takes_more_tasks_for_more_sales_and_cuts_up_a_hot_card(session
     sales, members = (session.read.parquet(f"{data}/{name}.parquet") for name in (SALES, MEMBERS))
     enrolled = lookup_in_shares(sales, enrolment_spans(members), ["customer_id"], "left")
     assert largest_task_share(enrolled) < 0.15
+
+
+def test_the_statement_takes_more_tasks_for_more_sales_and_members(session, data):
+    plan = executed_plan_of(queries.member_statement(session, data))
+    assert min(task_counts(plan, "order_date")) >= ROWS / TASK_ROWS
+    assert 1000 / TASK_ROWS in task_counts(plan, "customer_id")
+    assert not re.search(r"Exchange .*\n.*HashAggregate\(keys=\[customer_id.*functions=\[\]", plan)

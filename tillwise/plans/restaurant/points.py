@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_zero
 from tillwise.functions.times import date_literal
 from tillwise.operators.joins import lookup_in_shares, never_broadcast, without_nulls
+from tillwise.operators.skew import tasks_to_hold
 from tillwise.operators.temporal import covered_days
 from tillwise.plans.restaurant.membership import enrolment_spans
 from tillwise.plans.restaurant.purchases import on_menu
@@ -79,7 +80,9 @@ def member_statement(
         .groupBy("customer_id")
         .agg(F.sum(scheme.promoted_points()).alias("points"))
     )
-    return balances.join(never_broadcast(members.select("customer_id").distinct()), "customer_id")
+    cards = without_nulls(members, "customer_id").select("customer_id")
+    cards = cards.repartition(tasks_to_hold(cards), "customer_id").distinct()
+    return balances.join(never_broadcast(cards), "customer_id")
 
 
 def points_after_lapses(
