@@ -77,6 +77,15 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark):
     assert not any(buckets[n, 109] & buckets[n + 1, 109] for n in range(999))
 
 
+def test_lines_with_the_same_shingles_get_the_same_bands_however_long(spark):
+    starts = ("a", "la la ", "語 🍕 ", prose(3, 12))
+    lines = [(f"{start}{end}", start, end) for start in starts for end in ("", "and that is all")]
+    rows = [(key, n, part * (n or 900) + end) for key, part, end in lines for n in (12, 90, None)]
+    signed = rows_of(SCHEME.sign(frame(spark, "name string, n int, line string", rows)))
+    assert bag([row[:2] for row in signed]) == bag([row[:2] for row in rows])
+    assert len({(name, *keys) for name, _, keys in signed}) == len(lines)
+
+
 def test_the_sample_keeps_no_line_twice_and_needs_no_python(spark, sample, sample_table):
     with written_plans() as plans:
         result = queries.deduplicated_lines(spark, sample)

@@ -116,6 +116,20 @@ def test_the_fringe_of_a_group_is_not_compared_with_all_its_members(spark):
     assert sum(compared) < 3 * len(sets)
 
 
+def test_sets_that_are_all_alike_but_unlinked_are_not_all_compared(spark):
+    dice, compared = random.Random(4), []
+    sets = {item: set(dice.sample(range(300), 240)) for item in range(150)}
+    sets[150] = set(sorted(sets[7])[:192])
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    roots = link_components(*one_bucket(spark, sets, counting))
+    assert rows_of(roots) == [(150, 7)]
+    assert compared[-1] < len(sets)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_packed_bits_estimate_the_similarity(spark, bits):
     scheme = BitMinHash(bits=bits, minima=1024)

@@ -16,7 +16,12 @@ from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 
 # A row carries this many shingles, which share one visit to the aggregation buffer.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
+# So few lines are signed twice that compiling long code for them would not pay.
+_SHINGLES_PER_RETRIED_ROW = 4
+# This many hashes of a line are expected below its ceiling; one minimum in 22,000 is above it.
+_BELOW_CEILING = 10
+_INT_MAX = 2**31 - 1
 # The golden ratio in 32 bits. Its multiples are spread as evenly as can be.
 _GOLDEN_STEP = 0x9E3779B9
 _DOCUMENT = ["doc_id", "version"]
@@ -51,11 +56,28 @@ class LineMinHash:
         Every shingle is hashed once, and each minimum is taken with other bits of the hashes
         flipped. Shingles are cut from UTF-16 here, which halves the bytes to hash; the rare
         character that takes two units there only makes its shingles shorter.
+
+        A minimum is found much faster if few values improve on it, so the search starts from a
+        low ceiling. The few lines with a minimum above theirs are signed again without one.
+        The result is stored.
         """
         keys = [name for name in lines.columns if name != "line"]
-        width = 2 * self.shingle_chars
-        last = _last_start(F.col("wide"), width)
-        starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
+        signed = materialize(self._sign(lines, keys, with_ceiling=True), "line-signatures")
+        missed = signed.where("buckets IS NULL").select(*keys, F.xxhash64(*keys).alias("_row"))
+        missed = materialize(missed, "unsigned-lines")
+        # A sieve on the leading key alone can run before the lines are cut from their texts.
+        likely = Sieve(missed, keys[0]).passing(lines, keys[0])
+        likely = Sieve(missed, "_row").passing(likely, F.xxhash64(*keys))
+        again = self._sign(likely, keys, with_ceiling=False)
+        again = materialize(lookup(again, missed, keys, "left_semi", match_nulls=True), "re-signed")
+        return signed.where("buckets IS NOT NULL").union(again)
+
+    def _sign(self, lines: DataFrame, keys: list[str], with_ceiling: bool) -> DataFrame:
+        """`keys` and `buckets`, which are null if a minimum is not below the line's ceiling."""
+        width, last = 2 * self.shingle_chars, F.col("last")
+        per_row = _SHINGLES_PER_ROW if with_ceiling else _SHINGLES_PER_RETRIED_ROW
+        starts = F.sequence(F.lit(1), last, F.lit(2 * per_row))
+        ceiling = _ceiling(F.col("wide"), last, width) if with_ceiling else F.lit(_INT_MAX)
 
         def shingle_hash(index: int) -> Column:
             start = F.least(F.col("start") + 2 * index, last)
@@ -63,20 +85,26 @@ class LineMinHash:
 
         def minimum(index: int) -> Column:
             flips = index * _GOLDEN_STEP % 2**32 - 2**31
-            return F.expr(f"min(least({', '.join(f'{name} ^ {flips}' for name in hashes)}))")
+            flipped = ", ".join(f"{name} ^ {flips}" for name in hashes)
+            return F.expr(f"min(least(ceiling, {flipped}))")
 
-        hashes = {f"hash_{index}": shingle_hash(index) for index in range(_SHINGLES_PER_ROW)}
+        hashes = {f"hash_{index}": shingle_hash(index) for index in range(per_row)}
         minima = list(map(minimum, range(self.bands * self.band_rows)))
+        names = [f"minimum_{index}" for index in range(len(minima))]
         buckets = [
-            F.xxhash64(*minima[first : first + self.band_rows])
-            for first in range(0, len(minima), self.band_rows)
+            F.xxhash64(*names[first : first + self.band_rows])
+            for first in range(0, len(names), self.band_rows)
         ]
+        found = F.array_max(F.array(*names)) < F.col("ceiling") if with_ceiling else F.lit(True)
         return (
             lines.select(*keys, F.encode("line", "UTF-16BE").alias("wide"))
+            .withColumn("last", _last_start(F.col("wide"), width))
+            .withColumn("ceiling", ceiling)
             .select("*", F.explode(starts).alias("start"))
             .withColumns(hashes)
             .groupBy(*keys)
-            .agg(F.array(*buckets).alias("buckets"))
+            .agg(F.min("ceiling").alias("ceiling"), *(m.alias(n) for m, n in zip(minima, names)))
+            .select(*keys, F.when(found, F.array(*buckets)).alias("buckets"))
         )
 
 
@@ -118,7 +146,7 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
     that stays is `keep_doc_id`, `keep_line_no`.
     """
     lines = _lines(documents)
-    signed = materialize(scheme.sign(lines), "line-signatures")
+    signed = scheme.sign(lines)
     members = shared_buckets(signed)
 
     candidates = Sieve(members, "item").passing(lines, "item").groupBy("item")
@@ -147,6 +175,16 @@ def _last_start(data: Column, width: int) -> Column:
     return F.greatest(F.length(data) - width + 1, F.lit(1))
 
 
+def _ceiling(wide: Column, last: Column, width: int) -> Column:
+    """A value that all minima of a line are very likely below, given the start of its last shingle.
+
+    A line whose end occurs in it twice may have few distinct shingles, and gets the highest.
+    """
+    repeats = F.contains(F.substring(wide, 1, last + width - 3), F.substring(wide, last, width))
+    likely = F.least(_BELOW_CEILING * 2**33 / (last + 1) - 2**31, F.lit(_INT_MAX))
+    return F.when(repeats, _INT_MAX).otherwise(likely.cast("int"))
+
+
 def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
