@@ -94,7 +94,9 @@ def accumulate_stream(
     joins. `combine` merges a value with the stored one, which may be null. Each stored row names
     the last batch that it includes, so a batch that Spark repeats is not added twice.
     """
-    table, schema = output.table(name), summarise(rows).schema
+    # A summary may count its rows, which a stream does not allow, so it is tried on no rows.
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    table, schema = output.table(name), summarise(rows.sparkSession.range(0).select(*nulls)).schema
     key = [column for column in schema.names if column not in combine]
     stored_schema = StructType(list(schema)).add("batch_id", "long")
     earlier = {column: f"earlier_{column}" for column in combine}
