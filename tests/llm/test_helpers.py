@@ -86,6 +86,14 @@ def test_a_sieve_parts_the_rows_and_stops_no_wanted_one(spark, words):
     assert passing + stopped == bag(rows)
 
 
+def test_a_sieve_marks_exactly_the_rows_that_pass(spark):
+    rows = frame(spark, "id long", [(key,) for key in [None, 10, *range(300)]])
+    sieve = Sieve(rows.where("id IS NULL OR id % 10 = 0"), "id", 2)
+    marked = sieve.marking(rows, "id", "passes")
+    assert bag(marked.where("passes").drop("passes")) == bag(sieve.passing(rows, "id"))
+    assert bag(marked.where("NOT passes").drop("passes")) == bag(sieve.stopped(rows, "id"))
+
+
 def test_union_find_follows_a_long_chain_and_takes_further_links(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), (7, 9), (9, 7), (8, 9), (5, 5), (None, 3)]

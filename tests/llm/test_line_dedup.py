@@ -13,10 +13,10 @@ from tests.llm.support import (
     prose,
     with_clashes,
 )
-from tests.support.plans import plan_of, written_plans
+from tests.support.plans import plan_of, scans_of, written_plans
 from tests.support.tables import bag, frame, rows_of
 from tillwise.llm import queries
-from tillwise.llm.line_dedup import LineMinHash, drop_repeated_lines
+from tillwise.llm.line_dedup import LineMinHash, drop_repeated_lines, repeated_lines
 
 SCHEME = LineMinHash()
 
@@ -63,6 +63,11 @@ def test_odd_rows_and_other_columns(spark):
     )
 
 
+def test_a_document_given_twice_lists_each_repeat_once(spark):
+    repeats = repeated_lines(documents(spark, [(1, "a\nb\na")] * 2))
+    assert rows_of(repeats.drop("version")) == [(1, 2, 1, 0)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
 
@@ -86,6 +91,19 @@ def test_lines_with_the_same_shingles_get_the_same_bands_however_long(spark):
     assert len({(name, *keys) for name, _, keys in signed}) == len(lines)
 
 
+def test_copies_of_a_line_are_counted_and_get_one_signature(spark):
+    copies = {"a": 3, "b" * 41: 1, "c" * 42: 2, prose(4, 500): 5}
+    rows = [(line, line) for line, count in copies.items() for _ in range(count)]
+    signed = SCHEME.sign(frame(spark, "name string, line string", rows), count="copies")
+    assert bag(signed.select("name", "copies")) == bag(list(copies.items()))
+
+
+def test_repeats_are_found_in_two_passes_over_the_texts(spark, sample):
+    with written_plans() as plans:
+        queries.deduplicated_lines(spark, sample)
+    assert len(scans_of("documents", *plans)) == 2
+
+
 def test_the_sample_keeps_no_line_twice_and_needs_no_python(spark, sample, sample_table):
     with written_plans() as plans:
         result = queries.deduplicated_lines(spark, sample)

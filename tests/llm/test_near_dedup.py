@@ -130,6 +130,20 @@ def test_sets_that_are_all_alike_but_unlinked_are_not_all_compared(spark):
     assert compared[-1] < len(sets)
 
 
+def test_a_few_outsiders_are_not_compared_with_every_member_of_a_group(spark):
+    group = {item: {*range(100), -item} for item in range(100, 300)}
+    outsiders = {item: {*range(60), *range(item * 100, item * 100 + 40)} for item in range(3, 8)}
+    sets, compared = {**group, **outsiders, 1: set(range(72)), 2: set(range(90))}, []
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    roots = link_components(*one_bucket(spark, sets, counting))
+    assert dict(rows_of(roots)) == dict.fromkeys([2, *group], 1)
+    assert compared[-1] == 1
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_packed_bits_estimate_the_similarity(spark, bits):
     scheme = BitMinHash(bits=bits, minima=1024)

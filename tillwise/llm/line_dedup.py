@@ -14,14 +14,10 @@ from tillwise.llm.sieve import Sieve
 from tillwise.llm.union_find import with_roots
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
+from tillwise.session import HASH_JOIN_SETTINGS, filled_in
 
 # A row carries this many shingles, which share one visit to the aggregation buffer.
 _SHINGLES_PER_ROW = 32
-# So few lines are signed twice that compiling long code for them would not pay.
-_SHINGLES_PER_RETRIED_ROW = 4
-# This many hashes of a line are expected below its ceiling; one minimum in 22,000 is above it.
-_BELOW_CEILING = 10
-_INT_MAX = 2**31 - 1
 # The golden ratio in 32 bits. Its multiples are spread as evenly as can be.
 _GOLDEN_STEP = 0x9E3779B9
 _DOCUMENT = ["doc_id", "version"]
@@ -50,34 +46,18 @@ class LineMinHash:
         # As a lambda's argument the bytes are encoded once, and not copied for each shingle.
         return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
-    def sign(self, lines: DataFrame) -> DataFrame:
+    def sign(self, lines: DataFrame, count: str | None = None) -> DataFrame:
         """The distinct rows of `lines`, with `line` replaced by its band keys, `buckets`.
 
         Every shingle is hashed once, and each minimum is taken with other bits of the hashes
         flipped. Shingles are cut from UTF-16 here, which halves the bytes to hash; the rare
         character that takes two units there only makes its shingles shorter.
 
-        A minimum is found much faster if few values improve on it, so the search starts from a
-        low ceiling. The few lines with a minimum above theirs are signed again without one.
-        The result is stored.
+        `count` names a further column, for how often the row occurs. The result is stored.
         """
         keys = [name for name in lines.columns if name != "line"]
-        signed = materialize(self._sign(lines, keys, with_ceiling=True), "line-signatures")
-        missed = signed.where("buckets IS NULL").select(*keys, F.xxhash64(*keys).alias("_row"))
-        missed = materialize(missed, "unsigned-lines")
-        # A sieve on the leading key alone can run before the lines are cut from their texts.
-        likely = Sieve(missed, keys[0]).passing(lines, keys[0])
-        likely = Sieve(missed, "_row").passing(likely, F.xxhash64(*keys))
-        again = self._sign(likely, keys, with_ceiling=False)
-        again = materialize(lookup(again, missed, keys, "left_semi", match_nulls=True), "re-signed")
-        return signed.where("buckets IS NOT NULL").union(again)
-
-    def _sign(self, lines: DataFrame, keys: list[str], with_ceiling: bool) -> DataFrame:
-        """`keys` and `buckets`, which are null if a minimum is not below the line's ceiling."""
         width, last = 2 * self.shingle_chars, F.col("last")
-        per_row = _SHINGLES_PER_ROW if with_ceiling else _SHINGLES_PER_RETRIED_ROW
-        starts = F.sequence(F.lit(1), last, F.lit(2 * per_row))
-        ceiling = _ceiling(F.col("wide"), last, width) if with_ceiling else F.lit(_INT_MAX)
+        starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
 
         def shingle_hash(index: int) -> Column:
             start = F.least(F.col("start") + 2 * index, last)
@@ -86,26 +66,26 @@ class LineMinHash:
         def minimum(index: int) -> Column:
             flips = index * _GOLDEN_STEP % 2**32 - 2**31
             flipped = ", ".join(f"{name} ^ {flips}" for name in hashes)
-            return F.expr(f"min(least(ceiling, {flipped}))")
-
-        hashes = {f"hash_{index}": shingle_hash(index) for index in range(per_row)}
-        minima = list(map(minimum, range(self.bands * self.band_rows)))
-        names = [f"minimum_{index}" for index in range(len(minima))]
-        buckets = [
-            F.xxhash64(*names[first : first + self.band_rows])
-            for first in range(0, len(names), self.band_rows)
-        ]
-        found = F.array_max(F.array(*names)) < F.col("ceiling") if with_ceiling else F.lit(True)
-        return (
+            return F.expr(f"min(least({flipped}))")
+
+        def bucket(band: int) -> Column:
+            first = band * self.band_rows
+            return F.xxhash64(*map(minimum, range(first, first + self.band_rows)))
+
+        hashes = {f"hash_{index}": shingle_hash(index) for index in range(_SHINGLES_PER_ROW)}
+        buckets = {f"bucket_{band}": bucket(band) for band in range(self.bands)}
+        counts = {} if count is None else {count: F.count_if(F.col("start") == 1)}
+        signed = (
             lines.select(*keys, F.encode("line", "UTF-16BE").alias("wide"))
             .withColumn("last", _last_start(F.col("wide"), width))
-            .withColumn("ceiling", ceiling)
             .select("*", F.explode(starts).alias("start"))
             .withColumns(hashes)
             .groupBy(*keys)
-            .agg(F.min("ceiling").alias("ceiling"), *(m.alias(n) for m, n in zip(minima, names)))
-            .select(*keys, F.when(found, F.array(*buckets)).alias("buckets"))
+            .agg(*(column.alias(name) for name, column in (buckets | counts).items()))
         )
+        # Parquet writes and reads plain columns faster than an array.
+        signed = materialize(signed, "line-signatures")
+        return signed.select(*keys, F.array(*buckets).alias("buckets"), *counts)
 
 
 def drop_repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) -> DataFrame:
@@ -121,10 +101,12 @@ def drop_repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash(
     - Rows with the same id and text are one document, and each gets its result.
     - Other columns pass through, unless named like a result. No rows give no rows.
     """
-    repeats = repeated_lines(documents, scheme).groupBy(*_DOCUMENT)
-    drops = repeats.agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
+    with filled_in(documents.sparkSession, HASH_JOIN_SETTINGS):
+        repeats = repeated_lines(documents, scheme).groupBy(*_DOCUMENT)
+        drops = repeats.agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+        drops = materialize(drops, "line-drops")
     packed = pack(documents, "doc_id", _version())
-    joined = lookup(packed, materialize(drops, "line-drops"), _DOCUMENT, "left", match_nulls=True)
+    joined = lookup(packed, drops, _DOCUMENT, "left", match_nulls=True)
     split = joined.select(
         "packed",
         F.split("packed.text", "\n").alias("lines"),
@@ -146,10 +128,11 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
     that stays is `keep_doc_id`, `keep_line_no`.
     """
     lines = _lines(documents)
-    signed = scheme.sign(lines)
+    signed = scheme.sign(lines.select("item", "proof", "line"), count="copies")
     members = shared_buckets(signed)
+    recurring = _recurring(lines, signed.where("copies > 1"), members)
 
-    candidates = Sieve(members, "item").passing(lines, "item").groupBy("item")
+    candidates = recurring.where("line IS NOT NULL").groupBy("item")
     texts = candidates.agg(F.min(F.struct("proof", F.col("line").alias("content"))).alias("own"))
     texts = materialize(texts.select("item", "own.*"), "candidate-lines")
     threshold = as_threshold(scheme.threshold)
@@ -157,9 +140,7 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
 
     rooted = with_roots(texts.drop("content"), "item", roots, "root")
     family = {"item": F.coalesce("root", "item"), "proof": F.nvl2("root", F.lit(0), "proof")}
-    copied = signed.groupBy("item").count().where("count > 1").select("item")
-    recurring = Sieve(copied.union(texts.select("item")), "item").passing(signed, "item")
-    placed = lookup(recurring.drop("buckets"), rooted, list(family), "left").withColumns(family)
+    placed = lookup(recurring.drop("line"), rooted, list(family), "left").withColumns(family)
     placed = placed.withColumn("place", nulls_last_key("doc_id", "line_no", "version"))
     firsts = placed.groupBy(*family).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     repeats = lookup(placed, firsts.where("lines > 1"), list(family)).where("place != first")
@@ -168,21 +149,19 @@ def repeated_lines(documents: DataFrame, scheme: LineMinHash = LineMinHash()) ->
         "line_no",
         F.col("first.doc_id").alias("keep_doc_id"),
         F.col("first.line_no").alias("keep_line_no"),
-    )
+    ).distinct()
 
 
 def _last_start(data: Column, width: int) -> Column:
     return F.greatest(F.length(data) - width + 1, F.lit(1))
 
 
-def _ceiling(wide: Column, last: Column, width: int) -> Column:
-    """A value that all minima of a line are very likely below, given the start of its last shingle.
-
-    A line whose end occurs in it twice may have few distinct shingles, and gets the highest.
-    """
-    repeats = F.contains(F.substring(wide, 1, last + width - 3), F.substring(wide, last, width))
-    likely = F.least(_BELOW_CEILING * 2**33 / (last + 1) - 2**31, F.lit(_INT_MAX))
-    return F.when(repeats, _INT_MAX).otherwise(likely.cast("int"))
+def _recurring(lines: DataFrame, copied: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines that may have a copy or share a bucket. Only the latter need to keep their text."""
+    either = Sieve(copied.select("item").union(members.select("item")), "item")
+    marked = Sieve(members, "item").marking(either.passing(lines, "item"), "item", "compared")
+    kept = marked.withColumn("line", F.when(F.col("compared"), F.col("line")))
+    return materialize(kept.drop("compared"), "recurring-lines")
 
 
 def _version() -> Column:

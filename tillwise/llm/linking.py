@@ -8,17 +8,21 @@ links. So the work is done in steps that together leave out no pair that could j
 3. The members of the remaining buckets go through an exact prefix filter, which pairs two sets
    only if they share a shingle early enough, in order of rarity, to reach the threshold. Each set
    first meets only the most promising holder of each such shingle. That connects the fringe of a
-   group of copies, which then need not be paired with the rest of the group. A sketch of each set,
-   which never overstates a difference, rules out most other pairs before they are listed.
+   group of copies, which then need not be paired with the rest of the group.
+
+In the last two steps a set has many partners, and few of them are links. A sketch of each set,
+which never overstates a difference, rules out most of those pairs before their sets are compared.
 
 All of it is aggregates and joins that adaptive execution can split; no bucket is ever gathered.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +90,9 @@ class Similarity:
     def sketches(self, items: DataFrame) -> DataFrame:
         """(`item`, `sketch`) for distinct items: the set's size, and a bit flipped per shingle."""
         sets = lookup(items, self.contents, "item")
-        held = sets.select("item", F.explode_outer(self.set_of(F.col("content"))).alias("shingle"))
+        # The sets are made in a step of their own, or their lambdas would leave the explode slow.
+        sets = sets.select("item", self.set_of(F.col("content")).alias("shingles"))
+        held = sets.select("item", F.explode_outer("shingles").alias("shingle"))
         flips = held.withColumn("hash", F.xxhash64("shingle")).selectExpr(
             "item",
             "shingle",
@@ -103,8 +109,8 @@ class Similarity:
         A common shingle flips the same bit in both, so each differing bit has a differing shingle.
         """
         share, whole = self.threshold.as_integer_ratio()
-        bits = F.zip_with(one["words"], other["words"], lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        differences = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
+        words = (one["words"][n].bitwiseXOR(other["words"][n]) for n in range(_SKETCH_WORDS))
+        differences = reduce(operator.add, map(F.bit_count, words))
         return differences * (whole + share) <= (one["size"] + other["size"]) * (whole - share)
 
 
@@ -138,15 +144,22 @@ def link_components(
         members, ["bucket"], F.count_if("outside").alias("outsiders"), F.count("*").alias("spokes")
     )
     unsettled = materialize(members.where("outsiders > 0 AND spokes > 1"), "open-buckets")
+    # Every later step shuffles the contents, and needs only those of the open buckets.
+    contents = lookup(similarity.contents, unsettled.select("item").distinct(), "item", "left_semi")
+    similarity = replace(similarity, contents=materialize(contents, "open-contents"))
     is_crowded = F.col("outsiders") > few_outsiders
     crowd = unsettled.where(is_crowded).select("item", "root").distinct()
     prefixes = _prefixes(crowd, similarity)
-    pairs = _outsider_pairs(unsettled.where(~is_crowded))
+    sparse = unsettled.where(~is_crowded)
+    sketches = similarity.sketches(sparse.select("item").union(prefixes.select("item")).distinct())
+    pairs = _outsider_pairs(sparse)
     if not prefixes.isEmpty():
         roots = union_find(similarity.confirm(_promising_pairs(prefixes)), roots)
         prefixes = with_roots(prefixes.drop("root"), "item", roots, "root")
-        pairs = pairs.union(_prefix_pairs(materialize(prefixes, "prefixes"), similarity))
+        pairs = pairs.union(_prefix_pairs(materialize(prefixes, "prefixes"), sketches, similarity))
     pairs = lookup(_distinct(pairs), spokes.select(*_ENDS), _ENDS, "left_anti")
+    pairs = lookup_roles(pairs, sketches, {"a": "left", "b": "right"})
+    pairs = pairs.where(similarity.may_link(F.col("left"), F.col("right")))
     return union_find(similarity.confirm(pairs), roots)
 
 
@@ -163,10 +176,8 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     In a group of edited copies that is the one nearest to the original, and so to all the rest.
     """
     sized = with_group_aggregates(members, ["bucket"], F.count("*").alias("company"))
-    items = sized.groupBy("item").agg(
-        F.sum("company").alias("company"), F.collect_list("bucket").alias("buckets")
-    )
-    ranked = items.select("item", "company", F.explode("buckets").alias("bucket"))
+    # An item has one row for each band at most, so this window is small.
+    ranked = sized.withColumn("company", F.sum("company").over(Window.partitionBy("item")))
     hubs = ranked.groupBy("bucket").agg(F.max_by("item", F.struct("company", "item")).alias("hub"))
     return lookup(members, hubs, "bucket")
 
@@ -196,7 +207,8 @@ def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
     delegates = materialize(counts.groupBy("count", "holders").agg(*merged), "stretches")
     stretches = lookup(Sieve(delegates, "shingle").passing(held, "shingle"), delegates, "shingle")
     stretches = stretches.drop("shingle").withColumnRenamed("holders", "shingle")
-    remaining = F.sum("length").over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "shingle")
+    remaining = F.sum("length").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
     share, whole = similarity.threshold.as_integer_ratio()
     return materialize(
         stretches.withColumn("reach", similarity.reach(F.col("size"), remaining))
@@ -217,7 +229,7 @@ def _promising_pairs(prefixes: DataFrame) -> DataFrame:
     return _distinct(pairs.select(F.col("item").alias("a"), F.col("best.item").alias("b")))
 
 
-def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_pairs(prefixes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """A superset of the links between items of different roots.
 
     The larger set of a pair probes, and it meets the smaller ones in shelves of one size and root,
@@ -230,7 +242,6 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     visits = lookup(prefixes, shelves, "shingle").where(
         "root != other_root AND other_size <= least(size, reach) AND size <= shelf_reach"
     )
-    sketches = similarity.sketches(prefixes.select("item").distinct())
     visits = lookup_roles(visits, sketches, {"item": "left"})
     smaller = lookup_roles(smaller, sketches, {"b": "right"})
     pairs = lookup(visits, smaller, shelf).where("size <= other_reach")

@@ -33,6 +33,11 @@ class Sieve:
         """All other rows. None of them has one of the keys."""
         return self._sift(rows, key, "left_anti")
 
+    def marking(self, rows: DataFrame, key: ColumnOrName, flag: str) -> DataFrame:
+        """All rows, with the column `flag`: whether the row passes."""
+        marked = self._sift(rows, key, "left").withColumn(flag, F.isnotnull("_sieve_bits"))
+        return marked.drop(*self._bitmap.columns)
+
     def _sift(self, rows: DataFrame, key: ColumnOrName, how: str) -> DataFrame:
         word, bit = self._place(key)
         is_set = self._bitmap["_sieve_bits"].bitwiseAND(bit) != 0

@@ -11,6 +11,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Where every partition of the smaller side fits in this, a join need not sort the larger one.
+HASH_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 # These apply only where the cluster and the caller have set nothing.
 DEFAULT_SQL_SETTINGS = {
     # Joins rely on adaptive execution to broadcast small sides and to split hot keys.
@@ -19,8 +22,7 @@ DEFAULT_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These rows are narrow, so the default of 256m would leave tens of millions in one task.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Where every partition of the smaller side fits in this, a join need not sort the larger one.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **HASH_JOIN_SETTINGS,
 }
 
 # These must be known before Spark starts, so only the caller's `settings` can override them.
